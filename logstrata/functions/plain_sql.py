@@ -1,0 +1,82 @@
+"""DuckDB fragments shared by the ``*_SQL`` constants that the tests check results against."""
+
+from logstrata.functions.log_format import LINE_GROUPS, LINE_PATTERN
+from logstrata.functions.urls import REQUEST_PUNCTUATION
+
+
+def log_time(text: str) -> str:
+    """The strictly read time before the text's first space."""
+    shape = "^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]( |$)"
+    time = f"try_strptime(left({text}, 20), '%d/%b/%Y:%H:%M:%S')"
+    return f"(CASE WHEN regexp_matches({text}, '{shape}') THEN {time} END)"
+
+
+def offset_minutes(text: str) -> str:
+    """The valid UTC offset after the text's first space."""
+    minutes = f"(try_cast({text}[-4:-3] AS INT) * 60 + try_cast({text}[-2:] AS INT))"
+    valid = f"regexp_full_match({text}, '[^ ]* [+-][0-9][0-9][0-5][0-9]') AND {minutes} <= 1080"
+    return f"(CASE WHEN {valid} THEN if({text}[-5] = '-', -1, 1) * {minutes} END)"
+
+
+def day_hour(time: str) -> str:
+    """The hourly reports' label."""
+    return f"(CAST({time} AS DATE) || ' ' || hour({time}))"
+
+
+def tidy(text: str) -> str:
+    """The text without outer white space, null if empty."""
+    white_space = " || ".join(f"chr({code})" for code in (32, 9, 10, 11, 12, 13))
+    return f"nullif(trim({text}, {white_space}), '')"
+
+
+def dash_to_na(text: str) -> str:
+    """NA for a dash."""
+    return f"if({text} = '-', 'NA', {text})"
+
+
+def strip_punctuation(url: str) -> str:
+    """The URL as the layers store it."""
+    return f"regexp_replace({url}, '{REQUEST_PUNCTUATION}', '', 'g')"
+
+
+def sessions(rows: str, gap: int = 1800) -> str:
+    """A subquery of the rows that have a client and a time, each with its ``session_no``."""
+    return f"""(
+        SELECT *, CAST(sum(starts) OVER (PARTITION BY client_ip ORDER BY datetime, row_id)
+                       AS BIGINT) AS session_no
+        FROM (SELECT *, CAST(coalesce(date_diff('second', lag(datetime) OVER (
+                  PARTITION BY client_ip ORDER BY datetime, row_id), datetime) > {gap}, true)
+                  AS INT) AS starts
+              FROM {rows} WHERE client_ip IS NOT NULL AND datetime IS NOT NULL))"""
+
+
+_GROUPS = ", ".join(
+    f"regexp_extract(value, '{LINE_PATTERN}', {number}) AS {name}"
+    for number, name in enumerate(LINE_GROUPS, start=1)
+)
+PARSED_LINES = f"(SELECT *, {_GROUPS} FROM access_lines)"
+MATCHED_LINES = f"(SELECT * FROM {PARSED_LINES} WHERE regexp_matches(value, '{LINE_PATTERN}'))"
+
+LOGGED_LINES = rf"""(
+    SELECT *, {log_time("stamp")} - to_minutes({offset_minutes("stamp")}) AS logged_at
+    FROM (SELECT *, regexp_extract(value, '^[^\[]*\[([^\]]*)\]', 1) AS stamp FROM access_lines)
+    WHERE logged_at IS NOT NULL)"""
+
+SIZE_IN_KB = """(CASE WHEN isfinite(try_cast(size AS DOUBLE))
+    THEN round(try_cast(size AS DOUBLE) / 1024, 2) END)"""
+TOTAL_KB = "CAST(coalesce(sum(CAST(size_in_kb AS DECIMAL(18, 2))), 0) AS DOUBLE)"
+SECTION = "(CASE WHEN starts_with(request, '/') THEN split_part(request, '/', 2) END)"
+
+METHOD_COUNTS = """count(*) FILTER (method = 'GET') AS no_get,
+    count(*) FILTER (method = 'POST') AS no_post,
+    count(*) FILTER (method = 'HEAD') AS no_head"""
+
+PAGE_VIEWS = """(SELECT * FROM cleansed_requests
+    WHERE NOT starts_with(request, '/static/') AND NOT starts_with(request, '/image/'))"""
+
+HOURLY_SERIES = """(
+    SELECT hour_start, count(datetime) AS request_count
+    FROM (SELECT unnest(generate_series(date_trunc('hour', min(datetime)), max(datetime),
+                                        INTERVAL 1 HOUR)) AS hour_start FROM cleansed_requests)
+    LEFT JOIN cleansed_requests ON date_trunc('hour', datetime) = hour_start
+    GROUP BY hour_start)"""
