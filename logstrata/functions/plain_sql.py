@@ -8,7 +8,7 @@ def log_time(text: str) -> str:
     """The strictly read time before the text's first space."""
     shape = "^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]( |$)"
     time = f"try_strptime(left({text}, 20), '%d/%b/%Y:%H:%M:%S')"
-    return f"(CASE WHEN regexp_matches({text}, '{shape}') THEN {time} END)"
+    return f"(CASE WHEN regexp_matches({text}, '{shape}') AND year({time}) > 0 THEN {time} END)"
 
 
 def offset_minutes(text: str) -> str:

@@ -16,11 +16,11 @@ DAY = 24 * HOUR
 HOURS_PER_WEEK = 7 * 24
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-# dd/MMM/yyyy:HH:mm:ss, up to the first space.
-_STRICT_TIME = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9](?: |\z)"
+# dd/MMM/yyyy:HH:mm:ss, up to the first space. Spark would accept the year 0, which never was.
+_STRICT_TIME = r"^[0-9]{2}/[A-Za-z]{3}/(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9](?: |\z)"
 _LENIENT_TIME = (
     r"^(?:[0-9]{1,2}/[A-Za-z]{3}|[A-Za-z]{3}/[0-9]{1,2})"
-    r"/[0-9]{4}:[0-9]{1,3}:[0-9]{2}:[0-5][0-9](?: |\z)"
+    r"/(?!0000)[0-9]{4}:[0-9]{1,3}:[0-9]{2}:[0-5][0-9](?: |\z)"
 )
 _OFFSET = r"[^ ]*+ [+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
 

@@ -32,10 +32,15 @@ def without_known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
     The stored keys are first cut down to those of the batch. When Spark finds the batch small
     enough to broadcast, the stored rows are therefore only scanned, never shuffled.
     """
-    known = same_key(stored.select(*keys), batch.select(*keys), keys, "left_semi")
+    known = same_key(stored.select(*keys).distinct(), batch.select(*keys), keys, "left_semi")
     return same_key(batch, known, keys, "left_anti")
 
 
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the changes put in: a known key is replaced, a new one added."""
+    return same_key(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
 ) -> DataFrame:

@@ -12,9 +12,10 @@ from logstrata.schemas import CLEANSED_REQUESTS, REQUEST_KEY
 
 
 def as_raw_rows(requests: DataFrame, first_id: int = 0) -> DataFrame:
-    """Put a unique ``row_id``, with gaps, before cleaned requests and make every column text."""
-    numbered = requests.select((F.monotonically_increasing_id() + first_id).alias("row_id"), "*")
-    return numbered.select(*(F.col(name).cast("string") for name in numbered.columns))
+    """Put a unique ``row_id``, with gaps, before cleaned requests; it and the size are text."""
+    row_id = (F.monotonically_increasing_id() + first_id).cast("string")
+    numbered = requests.select(row_id.alias("row_id"), "*")
+    return numbered.withColumn("size_in_kb", F.col("size_in_kb").cast("string"))
 
 
 def to_raw(lines: DataFrame, keys: Sequence[str] = REQUEST_KEY) -> DataFrame:

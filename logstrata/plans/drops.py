@@ -1,18 +1,21 @@
 """Load drops of log files into a growing raw table, each file and each request only once."""
 
 import logging
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions.times import parse_log_time
 from logstrata.operators.cleaning import clean_fields
 from logstrata.operators.dedup import one_per_key
+from logstrata.operators.joins import without_known_keys
 from logstrata.operators.layers import as_raw_rows
 from logstrata.operators.parsing import LINE_FIELDS, parse_lines
-from logstrata.plans.running_report import unseen_requests
 from logstrata.plans.steps import step
+from logstrata.schemas import REQUEST_KEY, TEXT_LINES
 from logstrata.sources.layer_csv import with_plain_names, with_published_names
 from logstrata.sources.log_files import stream_lines
 from logstrata.sources.scratch import materialize_measured
@@ -30,6 +33,7 @@ class Loaded(NamedTuple):
     rows_total: int
 
 
+@dataclass
 class DropLoader(StreamJob):
     """The raw table in a folder, and the record of the files already loaded into it.
 
@@ -37,45 +41,54 @@ class DropLoader(StreamJob):
     ended. A file that comes again under another name is read, but its requests aren't added.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    input_schema = TEXT_LINES
+
+    def __post_init__(self) -> None:
         self.raw = self.table("raw", day_label(parse_log_time(F.col("datetime"))))
 
     def load(self, inbox: str) -> Loaded:
         """Load the plain or compressed text files in the inbox that no earlier run has loaded."""
-        lines_before, rows_before = self._total("lines"), self._total("rows")
+        lines_before, rows_before = self._totals()
         with step("load the new log files"):
             self.catch_up(stream_lines(self.spark, inbox))
-        rows = self._total("rows")
-        loaded = Loaded(self._total("lines") - lines_before, rows - rows_before, rows)
+        lines, rows = self._totals()
+        loaded = Loaded(lines - lines_before, rows - rows_before, rows)
         log.info("%d lines read, %d rows added, %d rows in all", *loaded)
         return loaded
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Clean before deduplicating, since the stored keys are cleaned ones."""
+        fields = clean_fields(parse_lines(stream).select(*LINE_FIELDS))
+        return fields.writeStream.foreachBatch(self.apply)
+
+    def apply(self, fields: DataFrame, batch_id: int) -> None:
+        """Append the requests that the table lacks, looking only into their own days.
+
+        Ids are stored before any further shuffle, so a retried task can't deal them out anew.
+        """
         if is_applied(self.raw, batch_id):
             return
-        fields = clean_fields(parse_lines(batch).select(*LINE_FIELDS))
-        requests, read = materialize_measured(
-            one_per_key(fields, copies="lines"), lines=F.sum("lines")
-        )
-        # Ids are stored before the table's shuffle, so a retried task can't deal them out anew.
-        new = unseen_requests(requests.drop("lines"), self.raw)
-        first_id = self.raw.head.facts.get("next_row_id", 0)
-        rows, added = materialize_measured(
-            as_raw_rows(new, first_id), next_row_id=F.max(F.col("row_id").cast("long")) + 1
+        first_id = self.raw.facts.get("next_row_id", 0)
+        requests, measured = materialize_measured(
+            as_raw_rows(one_per_key(fields, copies="lines"), first_id),
+            lines=F.sum("lines"),
+            next_row_id=F.max(F.col("row_id").cast("long")) + 1,
+            days=F.collect_set(self.raw.partition),
         )
+        if self.raw.exists:
+            stored = with_plain_names(self.raw.read(set(measured["days"])))
+            requests = without_known_keys(requests, stored, REQUEST_KEY)
         self.raw.append(
-            with_published_names(rows),
+            with_published_names(requests.drop("lines")),
             batch_id=batch_id,
-            total_lines=self._total("lines") + (read["lines"] or 0),
-            total_rows=self._total("rows") + added["rows"],
-            next_row_id=added["next_row_id"] or first_id,
+            lines_read=self.raw.facts.get("lines_read", 0) + (measured["lines"] or 0),
+            next_row_id=measured["next_row_id"] or first_id,
         )
 
     def result(self) -> DataFrame:
         """The rows of the raw table."""
         return with_plain_names(self.raw.read())
 
-    def _total(self, of: str) -> int:
-        return self.raw.head.facts.get(f"total_{of}", 0)
+    def _totals(self) -> tuple[int, int]:
+        """The lines read and the rows added by all runs so far."""
+        return self.raw.facts.get("lines_read", 0), self.raw.facts.get("rows_appended", 0)

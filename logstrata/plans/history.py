@@ -37,7 +37,7 @@ def client_agent_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the versioned history of the software that each client address used."""
-    folder = f"{output_folder(spark, out_dir, 'history')}/{HISTORY_TABLE}"
+    folder = f"{output_folder(spark, out_dir, 'history')}/agent_versions"
     with step(f"replace table {HISTORY_TABLE}"):
         return replace_table(agent_versions(read_requests(spark, data_dir)), HISTORY_TABLE, folder)
 

@@ -46,6 +46,7 @@ class Lake:
         self.root = Location(spark, root)
         self.database = database
         self._progress = self.root / "_progress.json"
+        self._published: dict[Output, DataFrame] = {}
 
     def csv_folder(self, output: Output) -> Location:
         """The folder of an output's CSV files."""
@@ -70,12 +71,13 @@ class Lake:
             earlier = {other.name for other in OUTPUTS[: OUTPUTS.index(output)]}
             finished = {name: facts for name, facts in self._finished().items() if name in earlier}
             self._progress.write_json(finished)
-        with step(f"replace table {self.table_name(output)}"):
-            folder = str(self.table_folder(output))
-            replace_table(with_published_names(rows), self.table_name(output), folder)
+        name, folder = self.table_name(output), str(self.table_folder(output))
+        with step(f"replace table {name}"):
+            table = replace_table(with_published_names(rows), name, folder)
+            self._published[output] = with_plain_names(table)
         with step(f"write CSV folder {output.folder}"):
             self.export_csv(output)
-        with step(f"count table {self.table_name(output)}"):
+        with step(f"count table {name}"):
             row_count = self.count(output)
             finished[output.name] = {"rows": row_count, "source": source}
             self._progress.write_json(finished)
@@ -109,6 +111,8 @@ class Lake:
 
         A catalog that lives only as long as its session learns of the table again here.
         """
+        if output in self._published:
+            return self._published[output]
         name, folder = self.table_name(output), self.table_folder(output)
         if not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, str(folder), "parquet")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from logstrata.functions import plain_sql as sql
 from logstrata.operators.dedup import one_per_key
-from logstrata.operators.hourly import count_across_devices
-from logstrata.operators.joins import same_key, without_known_keys
+from logstrata.operators.joins import same_key, upserted, without_known_keys
 from logstrata.plans.running_report import RunningReport
 from logstrata.plans.steps import step
 from logstrata.schemas import REQUEST_KEY
@@ -51,11 +50,17 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
     return one_per_key(requests.drop("referer"), REQUEST_KEY, _VERSION, last=True)
 
 
+def _with_days(rows: DataFrame, table: VersionedTable) -> tuple[DataFrame, list[str]]:
+    """The rows, computed once, and the table's partitions that they belong to."""
+    stored, measured = materialize_measured(rows, days=F.collect_set(table.partition))
+    return stored, sorted(measured["days"])
+
+
 def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     """Insert the batch's new keys, and replace a stored row wherever the batch's is newer."""
     version = F.struct(*_VERSION)
-    stored = table.read(table.partitions_of(batch)).select(*REQUEST_KEY, version.alias("stored"))
-    newest = newest_per_key(batch)
+    newest, days = _with_days(newest_per_key(batch), table)
+    stored = table.read(days).select(*REQUEST_KEY, version.alias("stored"))
     known = same_key(stored, newest.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
     compared = same_key(newest, known, REQUEST_KEY, "left")
     changes, measured = materialize_measured(
@@ -63,20 +68,16 @@ def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
         replaced=F.count("stored"),
         days=F.collect_set(table.partition),
     )
-    if days := list(measured["days"]):
-        kept = same_key(table.read(days), changes.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
-        table.replace(days, kept.unionByName(changes.drop("stored")))
+    if days := sorted(measured["days"]):
+        table.replace(days, upserted(table.read(days), changes.drop("stored"), REQUEST_KEY))
     return Merged(measured["rows"] - measured["replaced"], measured["replaced"])
 
 
 def backfill(table: VersionedTable, late: DataFrame) -> list[str]:
     """Add the newest late row of each key that the table lacks; return the rewritten days."""
-    stored = table.read(table.partitions_of(late)).select(*REQUEST_KEY).distinct()
-    missing, measured = materialize_measured(
-        without_known_keys(newest_per_key(late).drop("batch_no"), stored, REQUEST_KEY),
-        days=F.collect_set(table.partition),
-    )
-    if days := sorted(measured["days"]):
+    newest, days = _with_days(newest_per_key(late).drop("batch_no"), table)
+    missing, days = _with_days(without_known_keys(newest, table.read(days), REQUEST_KEY), table)
+    if days:
         table.replace(days, table.read(days).unionByName(missing))
     return days
 
@@ -123,7 +124,7 @@ def refresh_hourly_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored hourly report up to date with late batches, hour by touched hour."""
-    report = RunningReport(spark, output_folder(spark, out_dir, "refresh"), count_across_devices)
+    report = RunningReport(spark, output_folder(spark, out_dir, "refresh"))
     with step("store the starting report"):
         report.start(read_requests(spark, data_dir))
     for batch_no, batch in batches(read_table(spark, data_dir, "late_requests")):

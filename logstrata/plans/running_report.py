@@ -1,83 +1,62 @@
-"""An hourly report that is kept current as records keep coming, repeats and stragglers included."""
+"""The hourly report, kept current as batches of late requests come in."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.functions.times import day_of_label
+from logstrata.operators.hourly import count_across_devices
 from logstrata.operators.joins import without_known_keys
 from logstrata.schemas import REQUEST_KEY
-from logstrata.sources.layer_csv import with_plain_names
-from logstrata.sources.scratch import cached
 from logstrata.sources.versioned import VersionedTable, day_label
 
-_GROUP_COLUMNS = ("day_hour", "client_ip")
-
-
-def unseen_requests(batch: DataFrame, table: VersionedTable) -> DataFrame:
-    """The rows of a deduplicated batch whose key the table lacks; only their days are read."""
-    if not table.exists:
-        return batch
-    stored = with_plain_names(table.read(table.partitions_of(batch)))
-    return without_known_keys(batch, stored, REQUEST_KEY)
-
 
 class RunningReport:
-    """The keys counted so far, and the report of them, both partitioned by day.
+    """The request keys counted so far, and the across-device report, both partitioned by day.
 
-    New keys are committed first. The report notes up to which version of the keys it has counted,
-    and catches up from there. So a stop at any point, or a repeated batch, counts nothing twice.
-
-    ``count`` turns keys into report rows and ``time`` is the expression for a key's time.
+    A batch's new keys are stored first and then counted into the report. Each table notes which
+    batches it holds, so neither a stop between the two nor a repeated batch counts anything twice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        count: Callable[[DataFrame], DataFrame],
-        time: Column | str = "datetime",
-    ) -> None:
-        self.keys = VersionedTable(spark, f"{folder}/keys", day_label(time))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.keys = VersionedTable(spark, f"{folder}/keys", day_label("datetime"))
         self.report = VersionedTable(spark, f"{folder}/report", day_label(day_of_label("day_hour")))
-        self._count = count
 
     def start(self, records: DataFrame) -> None:
         """Begin with records that all count, repeats too, as batch 0; unless already begun."""
-        if self.report.exists:
+        if not self.keys.exists:
+            self.keys.append(_of_batch(records.select(*REQUEST_KEY), 0), batches=[0])
+        if not self.report.exists:
+            self.report.append(_counts(records, 0), batches=[0])
+
+    def add(self, batch: DataFrame, batch_no: int) -> None:
+        """Count the batch's keys that are new. Only the hours that they fall in change."""
+        counted, stored = self.report.facts["batches"], self.keys.facts["batches"]
+        if batch_no in counted:
             return
-        self.keys.replace(self.keys.head.partitions, records.select(*REQUEST_KEY).distinct())
-        self.report.append(self._counts(records, 0), keys_version=self.keys.head.version)
-
-    def add(self, records: DataFrame, batch_no: int) -> None:
-        """Count the batch's keys that are new. Only the days that they fall on are rewritten."""
-        self._catch_up()
-        with cached(records.select(*REQUEST_KEY).distinct()) as keys:
-            self.keys.append(unseen_requests(keys, self.keys), batch_no=batch_no)
-        self._catch_up()
+        days = self.keys.partitions_of(batch)
+        if batch_no not in stored:
+            keys = batch.select(*REQUEST_KEY).distinct()
+            new_keys = without_known_keys(keys, self.keys.read(days), REQUEST_KEY)
+            self.keys.append(_of_batch(new_keys, batch_no), batches=[*stored, batch_no])
+        gains = _counts(self.keys.read(days).where(F.col("batch_no") == batch_no), batch_no)
+        hours = _add_up(self.report.read(days).unionByName(gains))
+        self.report.replace(days, hours, batches=[*counted, batch_no])
 
     def read(self) -> DataFrame:
-        """The report, with the last batch that added to each row as ``last_batch_no``."""
+        """The report, with the last batch that added to each hour as ``last_batch_no``."""
         return self.report.read()
 
-    def _counts(self, records: DataFrame, batch_no: int) -> DataFrame:
-        return self._count(records).withColumn("last_batch_no", F.lit(batch_no).cast("long"))
 
-    def _catch_up(self) -> None:
-        counted = self.report.head.facts.get("keys_version", 0)
-        for commit in self.keys.commits_after(counted):
-            counts = self._counts(self.keys.read_appended(commit), commit.facts.get("batch_no", 0))
-            if self.report.exists:
-                counts = _add_up(self.report.read(commit.appended).unionByName(counts))
-            self.report.replace(commit.appended, counts, keys_version=commit.version)
+def _of_batch(keys: DataFrame, batch_no: int) -> DataFrame:
+    return keys.withColumn("batch_no", F.lit(batch_no).cast("long"))
+
+
+def _counts(records: DataFrame, batch_no: int) -> DataFrame:
+    return count_across_devices(records).withColumn("last_batch_no", F.lit(batch_no).cast("long"))
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    groups = [name for name in counts.columns if name in _GROUP_COLUMNS]
-    totals = (
-        (F.max if name == "last_batch_no" else F.sum)(name).alias(name)
-        for name in counts.columns
-        if name not in groups
+def _add_up(hours: DataFrame) -> DataFrame:
+    counts = hours.drop("day_hour", "last_batch_no").columns
+    return hours.groupBy("day_hour").agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("last_batch_no").alias("last_batch_no")
     )
-    return counts.groupBy(groups).agg(*totals)

@@ -25,6 +25,6 @@ def step(name: str) -> Iterator[None]:
     except StepFailed:
         raise
     except Exception as error:
-        log.error("step failed: %s: %s", name, error)
+        log.exception("step failed: %s", name)
         raise StepFailed(name) from error
     log.info("step done in %.1f s: %s", time.monotonic() - started, name)

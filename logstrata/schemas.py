@@ -10,6 +10,7 @@ def _struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+TEXT_LINES = _struct(value=_TEXT)
 ACCESS_LINES = _struct(line_id=_LONG, server=_TEXT, arrived_at=_TIME, value=_TEXT)
 
 RAW_REQUESTS = _struct(

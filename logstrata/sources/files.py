@@ -1,20 +1,24 @@
-"""Small control files and listings on any file system that Spark can reach."""
+"""Small control files and listings on any file system that Spark can reach.
+
+PySpark has no file API of its own, so this is the one module that calls Hadoop's through the JVM.
+"""
 
 import json
 import uuid
+from contextlib import closing
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on HDFS, an object store or the local disk, handled through Hadoop."""
+    """A path on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -22,6 +26,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last piece of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._system.exists(self._path)
@@ -30,9 +39,6 @@ class Location:
         """Whether the other location is this one or lies below it."""
         return other._as_prefix().startswith(self._as_prefix())
 
-    def _as_prefix(self) -> str:
-        return self._system.makeQualified(self._path).toString().rstrip("/") + "/"
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -41,19 +47,13 @@ class Location:
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, content: Any) -> None:
         """Create or overwrite a small JSON file."""
-        stream = self._system.create(self._path, True)
-        try:
+        with closing(self._system.create(self._path, True)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
 
     def create_json(self, content: Any) -> None:
         """Make a new JSON file appear whole or not at all; fail if the name is taken."""
@@ -71,5 +71,16 @@ class Location:
         folder = self / f"{label}-{uuid.uuid4().hex}"
         folder.make_folder()
         if not lasting:
-            self._system.deleteOnExit(folder._path)
+            folder._system.deleteOnExit(folder._path)
         return folder
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(self._text)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _as_prefix(self) -> str:
+        return self._system.makeQualified(self._path).toString().rstrip("/") + "/"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstrata.sources.tables import NEVER_TOO_OLD
+from logstrata.sources.tables import BYTES_PER_BATCH, arriving_files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -11,9 +11,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).text(path)
 
 
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, inbox: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in a folder."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD).text(inbox)
+    return arriving_files(spark, bytes_per_batch).text(inbox)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

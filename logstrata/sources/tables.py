@@ -5,13 +5,16 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logstrata import schemas
 from logstrata.sources.files import Location
 
 # By default a file stream skips files dated a week before the newest one that it has seen.
-NEVER_TOO_OLD = "36500d"
+_NEVER_TOO_OLD = "36500d"
+# A backlog is worked off in batches of this size, each of which saves its progress.
+BYTES_PER_BATCH = 2**40
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,14 +37,18 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cleansed_requests")
 
 
+def arriving_files(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """A reader of all files that arrive in and below a folder, oldest first, in bounded batches."""
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD, maxBytesPerTrigger=bytes_per_batch
+    )
+
+
 def stream_table(
-    spark: SparkSession, inbox: str, schema: StructType, bytes_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in and below a folder, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(inbox)
+    """The rows of the Parquet files that arrive in a folder, as a stream."""
+    return arriving_files(spark, bytes_per_batch).schema(schema).parquet(inbox)
 
 
 def replace_table(rows: DataFrame, name: str, folder: str, *partition_by: str) -> DataFrame:

@@ -1 +1,6 @@
-"""Structured Streaming jobs. All survive restarts and none drops a row for being late."""
+"""Structured Streaming jobs. All survive restarts, and none drops a row for being late.
+
+Log lines can be days late and must still count, so no job puts a watermark on the logged time.
+Keys and counts live in Spark's state store. Visits and retries, which a late row changes through
+its neighbours in time, live in tables partitioned by day, of which a batch reads only its own.
+"""

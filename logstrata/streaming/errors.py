@@ -1,49 +1,45 @@
 """Server errors in a stream of cleansed requests: alerts, and whether clients recovered."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions import times
 from logstrata.functions.http import status_in_class
 from logstrata.operators.asof import next_mark_second
+from logstrata.operators.joins import upserted
 from logstrata.operators.sessions import client_events
-from logstrata.session import setting
+from logstrata.schemas import CLEANSED_REQUESTS
 from logstrata.sources.scratch import cached
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
 
 RETRY_WITHIN = 5 * times.MINUTE
 
-_STATE_PARTITIONS = 4
 _ATTEMPT = ["client_ip", "method", "request"]
 
 
+@dataclass
 class ErrorAlerts(StreamJob):
-    """Alert on sliding hours with ``least_errors`` server errors that are one in ``one_in``.
+    """Alert on sliding hours in which many requests end in a server error.
 
-    The counts live in Spark's state store. They are two numbers per quarter of an hour whatever
-    the traffic, so they can be kept for ever, in a few partitions.
+    That takes ``least_errors`` errors which are one in ``one_in`` requests or more. The state is
+    two counts per quarter of an hour whatever the traffic, so it can be kept for ever.
     """
 
-    output_mode = "update"
+    input_schema = CLEANSED_REQUESTS
 
-    def __init__(
-        self, spark: SparkSession, folder: str, least_errors: int = 3, one_in: int = 10
-    ) -> None:
-        super().__init__(spark, folder)
-        self.least_errors = least_errors
-        self.one_in = one_in
-        self.alerts = self.table("alerts", day_label("window_start"))
+    least_errors: int = 3
+    one_in: int = 10
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with few state partitions; the query keeps its own copy of the setting."""
-        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-            return super().start(stream, interval)
+    def __post_init__(self) -> None:
+        self.alerts = self.table("alerts", day_label("window_start"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Count requests and errors per window."""
-        return (
+        windows = (
             stream.groupBy(F.window("datetime", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("requests"), F.count_if(status_in_class(5)).alias("errors"))
             .select(
@@ -54,92 +50,86 @@ class ErrorAlerts(StreamJob):
                 (F.col("errors") / F.col("requests")).alias("error_rate"),
             )
         )
+        return windows.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
         """Judge each changed window anew, which raises, updates or withdraws its alert."""
         errors = F.col("error_count")
         alarming = (errors >= self.least_errors) & (errors * self.one_in >= F.col("request_count"))
-        with cached(batch):
-            days, alerts = self.alerts.partitions_of(batch), batch.where(alarming)
-            if self.alerts.exists:
-                unchanged = self.alerts.read(days).join(batch, "window_start", "left_anti")
-                alerts = alerts.unionByName(unchanged)
-            self.alerts.replace(days, alerts)
+        with cached(changed):
+            days = self.alerts.partitions_of(changed)
+            windows = upserted(self.alerts.read(days, changed.schema), changed, ["window_start"])
+            self.alerts.replace(days, windows.where(alarming), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
         return self.alerts.read()
 
 
+@dataclass
 class ErrorRetries(StreamJob):
     """Match each server error with the same request's first success in the next five minutes.
 
     Rows may come in any order, so successes are kept too, for errors that arrive after them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    input_schema = CLEANSED_REQUESTS
+
+    def __post_init__(self) -> None:
         self.outcomes = self.table("outcomes", day_label("failed_at"))
         self.successes = self.table("successes", _day())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Keep the errors and successes whose client, time, method and URL are known."""
-        return (
+        attempts = (
             client_events(stream)
             .dropna(subset=_ATTEMPT)
             .where(status_in_class(5) | status_in_class(2, 3))
             .select("row_id", *_ATTEMPT, "second", status_in_class(5).alias("is_error"))
         )
+        return attempts.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Settle the new errors, and the stored ones that a new success may serve."""
-        if is_applied(self.successes, batch_id):
+        """Store the successes; then settle the new errors, and stored ones that those may serve."""
+        if is_applied(self.outcomes, batch_id):
             return
-        new_successes = batch.where(~F.col("is_error")).select(*_ATTEMPT, "second").distinct()
-        with cached(batch), cached(new_successes):
-            if not is_applied(self.outcomes, batch_id):
-                self.outcomes.replace(*self._settle(batch, new_successes), batch_id=batch_id)
-            self.successes.append(new_successes, batch_id=batch_id)
+        with cached(batch):
+            if not is_applied(self.successes, batch_id):
+                successes = batch.where(~F.col("is_error")).select(*_ATTEMPT, "second")
+                self.successes.append(successes, batch_id=batch_id)
+            days = _days_in_reach(batch)
+            self.outcomes.replace(days, self._settle(batch, days), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Every error, with ``recovered_at`` null while no retry has succeeded."""
         return self.outcomes.read()
 
-    def _settle(self, batch: DataFrame, successes: DataFrame) -> tuple[set[str], DataFrame]:
-        """The days whose outcomes may change, and all their outcomes."""
-        outcome_days, success_days = _days_in_reach(batch)
-        errors = batch.where("is_error").select(
+    def _settle(self, batch: DataFrame, days: list[str]) -> DataFrame:
+        """All outcomes of some days. An earlier success than the one found before replaces it."""
+        new_errors = batch.where("is_error").select(
             "row_id",
             *_ATTEMPT,
             times.from_epoch_seconds("second").alias("failed_at"),
             F.lit(None).cast("timestamp_ntz").alias("recovered_at"),
         )
-        if self.successes.exists:
-            errors = errors.unionByName(self.outcomes.read(outcome_days))
-            successes = successes.unionByName(self.successes.read(success_days))
+        errors = self.outcomes.read(days, new_errors.schema).unionByName(new_errors)
+        failing = errors.select(_ATTEMPT).distinct()
         matched = next_mark_second(
             errors.withColumn("second", times.epoch_seconds("failed_at")),
-            successes.join(errors.select(_ATTEMPT).distinct(), _ATTEMPT, "left_semi"),
-            _ATTEMPT,
-            (1, RETRY_WITHIN),
-            "row_id",
+            self.successes.read(days).join(failing, _ATTEMPT, "left_semi"),
+            keys=_ATTEMPT,
+            after=(1, RETRY_WITHIN),
+            spread_by="row_id",
         )
         recovered_at = F.least("recovered_at", times.from_epoch_seconds("mark_second"))
-        return outcome_days, matched.withColumn("recovered_at", recovered_at).select(errors.columns)
+        return matched.withColumn("recovered_at", recovered_at).select(errors.columns)
 
 
 def _day(shift: int = 0) -> Column:
     return day_label(times.from_epoch_seconds(F.col("second") + shift))
 
 
-def _days_in_reach(batch: DataFrame) -> tuple[set[str], set[str]]:
-    """The days of outcomes that a batch may change, and of successes that its errors need."""
-    outcome_days, success_days = set(), set()
-    reaches = batch.select("is_error", _day(-RETRY_WITHIN), _day(), _day(RETRY_WITHIN)).distinct()
-    for is_error, earlier, own, later in reaches.collect():
-        outcome_days.add(own)
-        if is_error:
-            success_days |= {own, later}
-        else:
-            outcome_days.add(earlier)
-    return outcome_days, success_days
+def _days_in_reach(batch: DataFrame) -> list[str]:
+    """The days of the batch, and of the errors and successes that could match one of its rows."""
+    other = F.when(F.col("is_error"), _day(RETRY_WITHIN)).otherwise(_day(-RETRY_WITHIN))
+    return [row[0] for row in batch.select(F.explode(F.array(_day(), other))).distinct().collect()]

@@ -1,53 +1,80 @@
-"""The two hourly reports, kept current from a stream: repeats removed, stragglers counted."""
+"""The two hourly reports, kept current from a stream: repeats removed, stragglers counted.
 
-from pyspark.sql import DataFrame, SparkSession
+The stream emits the new totals of the rows that a batch changes, so upserting a batch twice does
+no harm. See :func:`logstrata.streaming.repeats.drop_repeats` for ``remember_for``.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from logstrata.functions.times import parse_log_time
-from logstrata.operators.cleaning import parse_times, tidy_texts
+from logstrata.functions.times import day_of_label, parse_log_time
+from logstrata.operators.cleaning import tidy_texts
 from logstrata.operators.hourly import count_across_devices, count_per_device
-from logstrata.operators.parsing import parse_lines
-from logstrata.plans.running_report import RunningReport
-from logstrata.schemas import REQUEST_KEY
+from logstrata.operators.joins import upserted
+from logstrata.operators.parsing import parse_lines, with_column_once
+from logstrata.schemas import ACCESS_LINES, CLEANSED_REQUESTS, REQUEST_KEY
+from logstrata.sources.scratch import cached
+from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob
+from logstrata.streaming.repeats import drop_repeats
 
 
+@dataclass
 class _LiveReport(StreamJob):
-    counts: RunningReport
+    report_key: ClassVar[tuple[str, ...]]
+
+    remember_for: str | None = None
+
+    def __post_init__(self) -> None:
+        self.report = self.table("report", day_label(day_of_label("day_hour")))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the counts that the batch's new requests change."""
-        self.counts.add(batch, batch_id)
+    @abstractmethod
+    def count(self, stream: DataFrame) -> DataFrame:
+        """The report as a streaming aggregation."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Upsert the changed counts after each batch."""
+        return self.count(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Rewrite the days on which a count has changed."""
+        with cached(changed):
+            days = self.report.partitions_of(changed)
+            stored = self.report.read(days, changed.schema)
+            self.report.replace(days, upserted(stored, changed, self.report_key), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The report."""
-        return self.counts.read().drop("last_batch_no")
+        return self.report.read()
 
 
 class LiveHourlyReport(_LiveReport):
-    """The across-device report from arriving log lines."""
+    """Keep the across-device report current from arriving log lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.counts = RunningReport(spark, folder, self._count, parse_log_time(F.col("datetime")))
+    input_schema = ACCESS_LINES
+    report_key = ("day_hour",)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Reduce the well-formed lines with a valid time to their keys."""
+    def count(self, stream: DataFrame) -> DataFrame:
+        """Count each key of a well-formed line with a valid time once."""
         keys = parse_lines(stream, REQUEST_KEY).select(*REQUEST_KEY)
-        return keys.where(parse_log_time(F.col("datetime")).isNotNull())
-
-    @staticmethod
-    def _count(keys: DataFrame) -> DataFrame:
-        return count_across_devices(tidy_texts(parse_times(keys), ["client_ip"]))
+        timed = with_column_once(keys, "time", parse_log_time(F.col("datetime")))
+        records = drop_repeats(timed.dropna(subset="time"), REQUEST_KEY, self.remember_for)
+        details = tidy_texts(records, ["client_ip"]).withColumn("datetime", F.col("time"))
+        return count_across_devices(details)
 
 
 class LivePerDeviceReport(_LiveReport):
-    """The per-device report from arriving cleansed rows."""
+    """Keep the per-device report current from arriving cleansed rows."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.counts = RunningReport(spark, folder, count_per_device)
+    input_schema = CLEANSED_REQUESTS
+    report_key = ("day_hour", "client_ip")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Read nothing but the keys."""
-        return stream.select(*REQUEST_KEY)
+    def count(self, stream: DataFrame) -> DataFrame:
+        """Count each key once."""
+        keys = stream.select(*REQUEST_KEY)
+        return count_per_device(drop_repeats(keys, REQUEST_KEY, self.remember_for))

@@ -1,63 +1,66 @@
-"""The frame of every streaming job.
-
-Log lines can be days late and must still count, which rules out watermarks. Without one, Spark's
-state store would keep every key for ever. So state that grows with the traffic lives in day-
-partitioned tables instead, and a batch reads only the days that it touches.
-"""
+"""The frame of every streaming job: its folder, its checkpoint and its state store."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from logstrata.session import overridden
 from logstrata.sources.versioned import VersionedTable
 
-
-def is_applied(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table already holds this batch, which Spark replays after an untimely stop."""
-    last = table.head.facts.get("batch_id", -1)
-    if batch_id < last:
-        raise RuntimeError(f"{table.folder} is ahead of the stream; was its checkpoint lost?")
-    return batch_id == last
+# RocksDB keeps state off the heap, and a batch then saves only its changes to the checkpoint.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
+@dataclass
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables lie together in one folder."""
-
-    output_mode = "append"
+    """A streaming query whose checkpoint and outputs lie together in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+    State is spread over as many partitions as ``spark.sql.shuffle.partitions`` says at the first
+    start; the checkpoint keeps that number for good.
+    """
 
-    def table(self, name: str, partition: Column) -> VersionedTable:
-        """Open one of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", partition)
+    input_schema: ClassVar[StructType]
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is done on the stream, before it is cut into batches."""
-        return stream
+    spark: SparkSession
+    folder: str
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch of the prepared stream. Doing so again must change nothing."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on the stream, with its output mode and sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored output as of the last finished batch."""
 
+    def table(self, name: str, partition: Column) -> VersionedTable:
+        """Open one of the job's tables."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", partition)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self.apply)
-            .start()
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        with overridden(stream.sparkSession, _STATE_STORE):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
+
+
+def is_applied(table: VersionedTable, batch_id: int) -> bool:
+    """Whether the table already holds this batch, which Spark replays after an untimely stop."""
+    last = table.facts.get("batch_id", -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.folder} is ahead of the stream; was its checkpoint lost?")
+    return batch_id == last

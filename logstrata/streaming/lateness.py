@@ -1,11 +1,15 @@
 """Lines that arrive far behind their server's progress, so that closed hours can be reloaded."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions import times
 from logstrata.operators.joins import LookupTable, salt
 from logstrata.operators.parsing import with_logged_second
+from logstrata.schemas import ACCESS_LINES
 from logstrata.sources.scratch import cached
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
@@ -13,23 +17,27 @@ from logstrata.streaming.job import StreamJob, is_applied
 _ARRIVAL = ["server", "arrived_at"]
 
 
+@dataclass
 class LateLines(StreamJob):
-    """Set aside the lines logged more than ``allowed`` seconds before their mark.
+    """Set aside the lines that arrive far behind their server's progress.
 
-    A line's mark is the latest time logged by its server among lines that arrived strictly
-    earlier. Batches must come in the order of arrival, but may be cut anywhere, even between lines
-    that arrived together. The state is two rows per server.
+    A line is late if it was logged more than ``allowed`` seconds before its mark: the latest time
+    logged by its server among lines that arrived strictly earlier. Batches must come in the order
+    of arrival, but may be cut anywhere, even between lines that arrived together. The state is two
+    rows per server.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowed: int = times.HOUR) -> None:
-        super().__init__(spark, folder)
-        self.allowed = allowed
+    input_schema = ACCESS_LINES
+
+    allowed: int = times.HOUR
+
+    def __post_init__(self) -> None:
         self.late = self.table("late_lines", day_label("arrived_at"))
         self.progress = self.table("progress", F.lit("all"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Keep the lines that have a logged time."""
-        return with_logged_second(stream)
+        return with_logged_second(stream).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the late lines, and only then move the progress that they were judged by."""

@@ -1,12 +1,16 @@
 """Client visits from the live line stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions import times
 from logstrata.functions.log_format import first_token
 from logstrata.operators.parsing import with_logged_second
 from logstrata.operators.sessions import VISIT_GAP, activity_spans, merge_spans, span_times
+from logstrata.schemas import ACCESS_LINES
 from logstrata.sources.scratch import cached
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
@@ -16,6 +20,7 @@ def _day(second: str, shift: int) -> Column:
     return day_label(times.from_epoch_seconds(F.col(second) + shift))
 
 
+@dataclass
 class LiveSessions(StreamJob):
     """Keep every client's visits, extending or joining them when a late line calls for it.
 
@@ -23,16 +28,18 @@ class LiveSessions(StreamJob):
     whether a batch can touch any of its visits, even if one of them has lasted for weeks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    input_schema = ACCESS_LINES
+
+    def __post_init__(self) -> None:
         days = F.concat_ws("_", day_label("started_at"), day_label("ended_at"))
         self.sessions = self.table("sessions", days)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Reduce each line to its client and logged time."""
-        return with_logged_second(stream).select(
+        events = with_logged_second(stream).select(
             first_token(F.col("value")).alias("client_ip"), F.col("logged_second").alias("second")
         )
+        return events.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's activity with the stored visits in reach, and replace those."""
@@ -56,7 +63,7 @@ class LiveSessions(StreamJob):
     def _partitions_in_reach(self, spans: DataFrame) -> list[str]:
         ends = F.array(_day("first_second", -VISIT_GAP), _day("last_second", VISIT_GAP))
         days = [row[0] for row in spans.select(F.explode(ends)).distinct().collect()]
-        ranges = {label: label.split("_") for label in self.sessions.head.partitions}
+        ranges = {label: label.split("_") for label in self.sessions.partitions}
         return [
             label
             for label, (first, last) in ranges.items()
