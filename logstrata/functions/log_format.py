@@ -83,11 +83,6 @@ def full_line_fields(line: Column) -> Column:
     return leading_groups(line, _FULL_PATTERN, range(1, len(FULL_GROUPS) + 1))
 
 
-def bracketed_text(line: Column) -> Column:
-    """The text between a line's first ``[`` and the next ``]``; empty if there is none."""
-    return F.regexp_extract(line, r"^[^\[]*+\[([^\]]*+)\]", 1)
-
-
 def first_token(line: Column) -> Column:
     """A line's first run of characters other than spaces."""
     return F.substring_index(F.ltrim(line), " ", 1)

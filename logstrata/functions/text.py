@@ -1,7 +1,5 @@
 """Expressions on text fields."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +30,6 @@ def dash_to_na(text: Column) -> Column:
     return F.when(text == DASH, NOT_AVAILABLE).otherwise(text)
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and every other character untouched."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def digits_as(text: Column, whole_type: str) -> Column:
     """The text as an ``int`` or ``bigint``; null unless it is ASCII digits that fit the type."""
     return F.when(matches_whole(text, "[0-9]++"), text.try_cast(whole_type))

@@ -8,7 +8,7 @@ into a daylight-saving gap. The expressions here use interval arithmetic instead
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logstrata.functions.text import ascii_lower, matches_whole
+from logstrata.functions.text import matches_whole
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -16,13 +16,14 @@ DAY = 24 * HOUR
 HOURS_PER_WEEK = 7 * 24
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-# dd/MMM/yyyy:HH:mm:ss, up to the first space. Spark would accept the year 0, which never was.
-_STRICT_TIME = r"^[0-9]{2}/[A-Za-z]{3}/(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9](?: |\z)"
+# dd/MMM/yyyy:HH:mm:ss. Spark would accept the year 0, which never was.
+_STRICT_TIME = "[0-9]{2}/[A-Za-z]{3}/(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]"
 _LENIENT_TIME = (
     r"^(?:[0-9]{1,2}/[A-Za-z]{3}|[A-Za-z]{3}/[0-9]{1,2})"
     r"/(?!0000)[0-9]{4}:[0-9]{1,3}:[0-9]{2}:[0-5][0-9](?: |\z)"
 )
-_OFFSET = r"[^ ]*+ [+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
+_OFFSET = "[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
+_BRACKETED_LENGTH = len("[dd/MMM/yyyy:HH:mm:ss +hhmm]")
 
 
 def _epoch() -> Column:
@@ -66,25 +67,46 @@ def week_start(time: Column | str) -> Column:
 
 
 def _month_number(name: Column) -> Column:
-    return F.find_in_set(ascii_lower(name), F.lit(_MONTHS))
+    return F.find_in_set(F.lower(name), F.lit(_MONTHS))
 
 
 def _number_at(text: Column, position: int, length: int = 2) -> Column:
     return F.substring(text, position, length).try_cast("int")
 
 
+def _time_at(text: Column, start: int) -> Column:
+    """The time whose well-shaped text begins at a position; null if it doesn't exist."""
+    return F.try_make_timestamp_ntz(
+        _number_at(text, start + 7, 4),
+        _month_number(F.substring(text, start + 3, 3)),
+        *(_number_at(text, start + place) for place in (0, 12, 15, 18)),
+    )
+
+
+def _offset_at(text: Column, start: int) -> Column:
+    """The minutes of the UTC offset whose sign stands at a position."""
+    sign = F.when(F.substring(text, start, 1) == "-", -1).otherwise(1)
+    return sign * (_number_at(text, start + 1) * 60 + _number_at(text, start + 3))
+
+
 def parse_log_time(text: Column) -> Column:
     """The text before its first space, read strictly as ``dd/MMM/yyyy:HH:mm:ss``.
 
     The month is English, in any case. Any other shape, or a time that doesn't exist, gives null
     whatever the session's ANSI mode and parser policy. What follows the space is ignored.
     """
-    time = F.try_make_timestamp_ntz(
-        _number_at(text, 8, 4),
-        _month_number(F.substring(text, 4, 3)),
-        *(_number_at(text, position) for position in (1, 13, 16, 19)),
-    )
-    return F.when(text.rlike(_STRICT_TIME), time)
+    return F.when(text.rlike(rf"^{_STRICT_TIME}(?: |\z)"), _time_at(text, 1))
+
+
+def bracketed_stamp(line: Column) -> Column:
+    """The place of a line's logged time: from its first ``[`` to where the ``]`` belongs."""
+    return F.substring(line, F.instr(line, "["), _BRACKETED_LENGTH)
+
+
+def utc_second(stamp: Column) -> Column:
+    """The UTC epoch second of a :func:`bracketed_stamp`; null unless time and offset are valid."""
+    utc = epoch_seconds(_time_at(stamp, 2)) - _offset_at(stamp, 23) * MINUTE
+    return F.when(stamp.rlike(rf"^\[{_STRICT_TIME} {_OFFSET}\]"), utc)
 
 
 def lenient_time_parts(text: Column) -> Column:
@@ -105,9 +127,7 @@ def time_from_parts(parts: Column) -> Column:
 
 def offset_minutes(text: Column) -> Column:
     """The UTC offset, if all text after the first space is ``+hhmm`` or ``-hhmm`` within 18 h."""
-    sign = F.when(F.substring(text, -5, 1) == "-", -1).otherwise(1)
-    minutes = _number_at(text, -4) * 60 + _number_at(text, -2)
-    return F.when(matches_whole(text, _OFFSET), sign * minutes)
+    return F.when(matches_whole(text, f"[^ ]*+ {_OFFSET}"), _offset_at(text, -5))
 
 
 def to_utc(local_time: Column, offset: Column) -> Column:

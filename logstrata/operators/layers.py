@@ -35,4 +35,4 @@ def to_cleansed(raw: DataFrame) -> DataFrame:
 def to_curated(cleansed: DataFrame) -> DataFrame:
     """Give the cleansed columns their types, null where a text is no number; drop the referer."""
     typed = (F.col(c.name).try_cast(c.dataType).alias(c.name) for c in CLEANSED_REQUESTS)
-    return tidy_texts(cleansed).select(*typed).drop("referer")
+    return cleansed.select(*typed).drop("referer")

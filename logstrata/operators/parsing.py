@@ -39,12 +39,9 @@ def with_logged_second(lines: DataFrame) -> DataFrame:
 
     The rest of the line may be off the format.
     """
-    stamp = F.col("_stamp")
-    local = times.epoch_seconds(times.parse_log_time(stamp))
-    utc = local - times.offset_minutes(stamp) * times.MINUTE
-    stamped = lines.withColumn("_stamp", log_format.bracketed_text(F.col("value")))
-    logged = with_column_once(stamped, "logged_second", utc).drop("_stamp")
-    return logged.where(F.col("logged_second").isNotNull())
+    stamped = lines.withColumn("_stamp", times.bracketed_stamp(F.col("value")))
+    logged = with_column_once(stamped, "logged_second", times.utc_second(F.col("_stamp")))
+    return logged.where(F.col("logged_second").isNotNull()).drop("_stamp")
 
 
 def parse_full_lines(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS = 2_000_000
+# A slice has about this many rows, or more once the input would need over MOST_SLICES of them.
+SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 8
 MOST_SLICES = 8192
 
@@ -76,6 +77,7 @@ class KeySequences:
         sample = (
             self._rows.select(self._position.alias("position"))
             .sample(min(1.0, SAMPLES_PER_SLICE / SLICE_ROWS), seed=0)
+            .hint("rebalance")
             .orderBy(F.xxhash64("position"))
             .limit(MOST_SLICES * SAMPLES_PER_SLICE)
         )

@@ -26,4 +26,5 @@ def amplify_log(
 ) -> DataFrame:
     """Inflate the template log into a large one with varied methods, times and addresses."""
     template = read_table(spark, data_dir, "template_lines")
-    return write_amplified(template, output_folder(spark, out_dir, "logs"), thousands, seed)
+    log_folder = f"{output_folder(spark, out_dir, 'amplified')}/logs"
+    return write_amplified(template, log_folder, thousands, seed)

@@ -2,10 +2,14 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from logstrata.operators.cleaning import tidy_texts
 from logstrata.plans.steps import step
 from logstrata.sources.files import Location
 from logstrata.sources.layer_csv import with_plain_names, with_published_names, write_layer_csv
@@ -33,6 +37,13 @@ ACROSS_DEVICE = Output("across_device", "aggregations/across_device", "log_agg_a
 OUTPUTS = (RAW, CLEANSED, CURATED, PER_DEVICE, ACROSS_DEVICE)
 
 
+class Published(NamedTuple):
+    """What was found in a table after it was stored."""
+
+    row_count: int
+    measures: dict[str, Any]
+
+
 class Lake:
     """The outputs below one root folder, each as a Parquet catalog table and as header CSV.
 
@@ -60,11 +71,18 @@ class Lake:
         """An output's name in the catalog."""
         return f"{self.database}.{output.table}" if self.database else output.table
 
-    def publish(self, output: Output, rows: DataFrame, source: str | None = None) -> int:
-        """Replace an output's table and CSV folder, and return the table's row count.
-
-        The rows are computed once, into the table; the CSV is an export of that. ``source`` is
-        the outside path that they come from, if any.
+    def publish(
+        self,
+        output: Output,
+        rows: DataFrame,
+        source: str | None = None,
+        measures: Sequence[Column] = (),
+    ) -> Published:
+        """Replace an output's table and CSV folder.
+
+        The rows are computed once, into the table. One scan of that table then exports the CSV,
+        counts the rows and takes any further ``measures``. ``source`` is the outside path that the
+        rows come from, if any.
         """
         with step(f"prepare the {output.name} output"):
             self._refuse_to_overwrite(source, output)
@@ -76,16 +94,20 @@ class Lake:
             table = replace_table(with_published_names(rows), name, folder)
             self._published[output] = with_plain_names(table)
         with step(f"write CSV folder {output.folder}"):
-            self.export_csv(output)
-        with step(f"count table {name}"):
-            row_count = self.count(output)
-            finished[output.name] = {"rows": row_count, "source": source}
+            published = self.export_csv(output, measures)
+            finished[output.name] = {"rows": published.row_count, "source": source}
             self._progress.write_json(finished)
-        return row_count
-
-    def export_csv(self, output: Output) -> None:
-        """Overwrite the output's CSV folder with the rows of its table."""
-        write_layer_csv(self._table(output), str(self.csv_folder(output)))
+        log.info("table %s holds %d rows", name, published.row_count)
+        return published
+
+    def export_csv(self, output: Output, measures: Sequence[Column] = ()) -> Published:
+        """Overwrite the output's CSV folder with the rows of its table, measuring them."""
+        seen = Observation()
+        rows = self._table(output).observe(seen, F.count("*").alias("_rows"), *measures)
+        # The raw table keeps outer blanks and empty texts, which are not handed on.
+        write_layer_csv(tidy_texts(rows) if output == RAW else rows, str(self.csv_folder(output)))
+        measured = seen.get
+        return Published(measured.pop("_rows"), measured)
 
     def count(self, output: Output) -> int:
         """Count, and log, the rows of the output's catalog table."""

@@ -11,7 +11,7 @@ from logstrata import schemas
 from logstrata.functions import plain_sql as sql
 from logstrata.operators.hourly import count_across_devices, count_per_device, sum_over_devices
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw
-from logstrata.operators.profiling import count_missing
+from logstrata.operators.profiling import missing_counts
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, PER_DEVICE, RAW, Lake
 from logstrata.plans.steps import step
 from logstrata.sources.layer_csv import read_layer_csv
@@ -30,9 +30,8 @@ def load_raw(lake: Lake, log_folder: str) -> RowCounts:
         lines = read_lines(lake.spark, log_folder)
     with step("parse, deduplicate and clean the lines"):
         raw = to_raw(lines)
-    row_count = lake.publish(RAW, raw, log_folder)
-    with step("count missing values"):
-        log.info("missing values: %s", count_missing(lake.read(RAW)).first().asDict())
+    row_count, missing = lake.publish(RAW, raw, log_folder, missing_counts(raw))
+    log.info("missing values: %s", missing)
     return {RAW.name: row_count}
 
 
@@ -45,7 +44,7 @@ def load_cleansed(lake: Lake, raw_csv: str | None = None, *, line_breaks: bool =
             raw = lake.read(RAW)
     with step("read times and flag referers"):
         cleansed = to_cleansed(raw)
-    return {CLEANSED.name: lake.publish(CLEANSED, cleansed, raw_csv)}
+    return {CLEANSED.name: lake.publish(CLEANSED, cleansed, raw_csv).row_count}
 
 
 def load_curated_details(
@@ -55,23 +54,22 @@ def load_curated_details(
     with step("read the cleansed layer"):
         if cleansed_csv:
             cleansed = read_layer_csv(
-                lake.spark, cleansed_csv, schemas.CLEANSED_REQUESTS, line_breaks=line_breaks
+                lake.spark, cleansed_csv, schemas.CLEANSED_CSV, line_breaks=line_breaks
             )
         else:
             cleansed = lake.read(CLEANSED)
     with step("type the columns and drop the referer"):
         curated = to_curated(cleansed)
-    return {CURATED.name: lake.publish(CURATED, curated, cleansed_csv)}
+    return {CURATED.name: lake.publish(CURATED, curated, cleansed_csv).row_count}
 
 
 def publish_reports(lake: Lake) -> RowCounts:
     """Build both hourly reports with one scan of the curated details."""
     with step("read the curated details"):
         details = lake.read(CURATED)
-    return {
-        PER_DEVICE.name: lake.publish(PER_DEVICE, count_per_device(details)),
-        ACROSS_DEVICE.name: lake.publish(ACROSS_DEVICE, sum_over_devices(lake.read(PER_DEVICE))),
-    }
+    per_device = lake.publish(PER_DEVICE, count_per_device(details))
+    across_device = lake.publish(ACROSS_DEVICE, sum_over_devices(lake.read(PER_DEVICE)))
+    return {PER_DEVICE.name: per_device.row_count, ACROSS_DEVICE.name: across_device.row_count}
 
 
 def load_curated(

@@ -160,8 +160,8 @@ GROUP BY day, client_ip HAVING refused_paths >= 5 AND 2 * refused_count >= reque
 
 PERIODIC_POLLERS_SQL = """
 WITH gaps AS (
-    SELECT client_ip, request, date_diff('second',
-               lag(datetime) OVER (PARTITION BY client_ip, request ORDER BY datetime), datetime) AS gap
+    SELECT client_ip, request, date_diff('second', lag(datetime) OVER (
+               PARTITION BY client_ip, request ORDER BY datetime), datetime) AS gap
     FROM (SELECT DISTINCT client_ip, request, datetime FROM cleansed_requests
           WHERE client_ip IS NOT NULL AND request IS NOT NULL AND datetime IS NOT NULL))
 SELECT client_ip, request, count(*) AS gap_count,

@@ -111,6 +111,7 @@ def frequent_values(
     counters = F.lit(math.ceil(3.5 / (error / 2)))
     most_listed = F.lit(math.ceil(1 / (share - error)))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    listed = F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)
     return (
         rows.select(*fields)
         .unpivot([], list(fields), "field", "item")
@@ -123,7 +124,7 @@ def frequent_values(
         )
         .groupBy("field")
         .agg(F.sum("total").alias("total"), merged.alias("sketch"))
-        .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)))
+        .select("*", F.inline(listed))
         .where(F.col("count") >= (share - error / 2) * F.col("total"))
         .select("field", "item", F.col("count").alias("approx_count"))
     )
@@ -134,7 +135,9 @@ def approx_hourly_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_distinct_by_hour(read_requests(spark, data_dir))
 
 
-def approx_reach_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_reach_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store daily summaries of each section's clients; combine them into weekly and total reach."""
     folder = f"{output_folder(spark, out_dir, 'reach')}/daily_reach"
     summaries = daily_reach_summaries(read_requests(spark, data_dir))

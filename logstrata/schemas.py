@@ -38,6 +38,8 @@ _CLEANSED_FIELDS = {
 }
 CLEANSED_REQUESTS = _struct(row_id=_LONG, **_CLEANSED_FIELDS)
 LATE_REQUESTS = _struct(row_id=_LONG, batch_no=_LONG, **_CLEANSED_FIELDS)
+# The cleansed job hands on a status as it was logged, which need not be a number.
+CLEANSED_CSV = _struct(row_id=_LONG, **_CLEANSED_FIELDS | {"status_code": _TEXT})
 
 TABLES = {
     "access_lines": ACCESS_LINES,

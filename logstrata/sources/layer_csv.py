@@ -1,7 +1,7 @@
 """The header CSV in which one layer is handed to the next, and to other teams.
 
-In the hand-over texts lose their outer white space and empty texts become null. Every other
-character survives. Columns carry their published names in the files and plain names in frames.
+On reading, texts lose their outer white space and empty texts become null. Every other character
+survives. Columns carry their published names in the files and plain names in frames.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def with_plain_names(frame: DataFrame) -> DataFrame:
 
 def write_layer_csv(frame: DataFrame, folder: str) -> None:
     """Overwrite a folder with the frame, written by all tasks side by side."""
-    writer = with_published_names(tidy_texts(frame)).write.mode("overwrite")
+    writer = with_published_names(frame).write.mode("overwrite")
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder)
 
 
@@ -50,4 +50,4 @@ def read_layer_csv(
     reader = spark.read.schema(published).options(
         enforceSchema=False, mode="FAILFAST", multiLine=line_breaks, **_DIALECT
     )
-    return with_plain_names(reader.csv(folder))
+    return tidy_texts(with_plain_names(reader.csv(folder)))

@@ -1,18 +1,25 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+import traceback
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logstrata import schemas
+from logstrata.sources.tables import summary_frame
 
 # A Monday.
 START = datetime(2024, 3, 4)
@@ -79,6 +86,17 @@ def lines_frame(spark: SparkSession, values: Iterable[str]) -> DataFrame:
     return frame(spark, collected(values), schemas.ACCESS_LINES)
 
 
+def evaluate(
+    spark: SparkSession,
+    expression: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
+) -> dict:
+    """What an expression makes of each value."""
+    rows = summary_frame(spark, [(value,) for value in values], f"value {kind}").repartition(1)
+    return dict(rows.select("value", expression(rows.value)).collect())
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Write every input table into a folder, empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -135,3 +153,34 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     found, wanted = result.toArrow(), run_sql(statement, data_dir)
     assert [(c.name, c.type) for c in found.schema] == [(c.name, c.type) for c in wanted.schema]
     assert_rows(found, tuples(wanted))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path | str) -> dict[Path, int]:
+    """When each data file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+class Stopped(Exception):
+    """Stands for a run being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Stop the code in the block just before its n-th call of a method; it must then fail."""
+    real, calls = getattr(owner, method), itertools.count(1)
+
+    def stand_in(*arguments, **named):
+        if next(calls) == call:
+            raise Stopped
+        return real(*arguments, **named)
+
+    with mock.patch.object(owner, method, stand_in), pytest.raises(Exception) as failure:
+        yield
+    assert "Stopped" in "".join(traceback.format_exception(failure.value))
