@@ -60,7 +60,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     """Insert the batch's new keys, and replace a stored row wherever the batch's is newer."""
     version = F.struct(*_VERSION)
     newest, days = _with_days(newest_per_key(batch), table)
-    stored = table.read(days).select(*REQUEST_KEY, version.alias("stored"))
+    stored = table.read(days, newest.schema).select(*REQUEST_KEY, version.alias("stored"))
     known = same_key(stored, newest.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
     compared = same_key(newest, known, REQUEST_KEY, "left")
     changes, measured = materialize_measured(
@@ -69,7 +69,8 @@ def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
         days=F.collect_set(table.partition),
     )
     if days := sorted(measured["days"]):
-        table.replace(days, upserted(table.read(days), changes.drop("stored"), REQUEST_KEY))
+        before = table.read(days, newest.schema)
+        table.replace(days, upserted(before, changes.drop("stored"), REQUEST_KEY))
     return Merged(measured["rows"] - measured["replaced"], measured["replaced"])
 
 

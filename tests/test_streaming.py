@@ -57,7 +57,9 @@ class Feed:
 
     def replay_last_batch(self) -> None:
         """As if the job had been killed after its outputs were stored, but before Spark knew."""
-        max((self.folder / "checkpoint" / "commits").glob("[0-9]")).unlink()
+        commit = max((self.folder / "checkpoint" / "commits").glob("[0-9]"))
+        commit.unlink()
+        commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
         self.run()
 
     def deliver_in_thirds(self, rows: list[dict]) -> StreamJob:
