@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +14,13 @@ from logstrata.plans.amplifier import write_amplified
 from logstrata.plans.drops import DropLoader
 from logstrata.plans.lake import OUTPUTS, Lake
 from logstrata.plans.steps import StepFailed, step
+from logstrata.schemas import ACCESS_LINES
 from logstrata.session import build_session
 from logstrata.sources.layer_csv import with_published_names
-from logstrata.sources.log_files import read_numbered_lines
+from logstrata.sources.log_files import as_collected, read_numbered_lines, stream_lines
 from logstrata.sources.tables import BYTES_PER_BATCH, stream_table
+from logstrata.sources.versioned import VersionedTable, stored_partition
+from logstrata.website import Website
 
 _OUTPUTS = {output.name: output for output in OUTPUTS}
 
@@ -38,7 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    return Lake(spark, options.lake, options.database)
+    return Lake(spark, options.lake, options.database, options.compression)
+
+
+def _settings(job: Callable, options: Namespace) -> dict:
+    """The options that were given and that the job has an optional parameter for."""
+    optional = (p.name for p in inspect.signature(job).parameters.values() if p.default != p.empty)
+    return {name: value for name in optional if (value := getattr(options, name, None))}
 
 
 def _layers(spark: SparkSession, options: Namespace) -> None:
@@ -81,21 +91,40 @@ def _drops(spark: SparkSession, options: Namespace) -> None:
     DropLoader(spark, options.folder).load(options.logs)
 
 
+def _tables(spark: SparkSession, options: Namespace) -> None:
+    """Store log files and their layers as the input tables of the run command."""
+    layers.export_report_inputs(_lake(spark, options), options.logs, options.tables)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a report, model or upkeep job over a folder of tables, and save its result."""
     job = TABLE_JOBS[options.job]
-    own_outputs = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.tables, **own_outputs)
-    result.write.save(f"{options.out}/{options.job}", options.format, "overwrite", header=True)
+    result = job(spark, options.tables, **_settings(job, options))
+    result.write.save(f"{options.out_dir}/{options.job}", options.format, "overwrite", header=True)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Run a streaming job over the Parquet files that arrive in a folder."""
-    job = STREAM_JOBS[options.job](spark, options.folder)
-    stream = stream_table(spark, options.inbox, job.input_schema, options.batch_bytes)
+    """Run a streaming job over the files that arrive in a folder."""
+    kind = STREAM_JOBS[options.job]
+    if not options.text:
+        stream = stream_table(spark, options.inbox, kind.input_schema, options.batch_bytes)
+    elif kind.input_schema == ACCESS_LINES:
+        stream = as_collected(stream_lines(spark, options.inbox, options.batch_bytes))
+    else:
+        raise ValueError(f"{options.job} reads cleansed rows, not log lines")
+    job = kind(spark, options.folder, **_settings(kind, options))
     job.start(stream, options.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Gather the small files of a growing table, and print the folders it no longer uses."""
+    table = VersionedTable(spark, options.folder, stored_partition())
+    if not table.exists:
+        raise FileNotFoundError(f"{options.folder} holds no table")
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _summary(documented: Callable) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -120,6 +149,7 @@ def _parser() -> ArgumentParser:
     logs.add_argument("logs", help="a log file or a folder of them, plain or compressed")
     lake.add_argument("lake", help="the folder of the layers and hourly reports")
     lake.add_argument("--database", help="the catalog database of their tables")
+    lake.add_argument("--compression", default="none", help="of the CSV files, such as gzip")
     csv.add_argument("--csv", help="read the layer before from this CSV folder, not from the lake")
     csv.add_argument(
         "--no-line-breaks",
@@ -147,11 +177,16 @@ def _parser() -> ArgumentParser:
     drops = command("drops", _drops, logs)
     drops.add_argument("folder", help="the folder of the table and the record of loaded files")
 
+    tables = command("tables", _tables, logs, lake)
+    tables.add_argument("tables", help="the folder to write the tables into")
+
     run = command("run", _run)
     run.add_argument("job", choices=TABLE_JOBS, metavar="job", help="a name from the list command")
     run.add_argument("tables", help="the folder of the input tables, each as NAME.parquet")
-    run.add_argument("out", help="the folder to write below")
+    run.add_argument("out_dir", help="the folder to write below")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    run.add_argument("--site", type=Website.from_file, help="a JSON file that describes the site")
+    run.add_argument("--test-from", type=date.fromisoformat, help="hold out verdicts from this day")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -159,6 +194,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("folder", help="the folder of the job's checkpoint and outputs")
     stream.add_argument("--every", help="keep running at an interval, such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH)
+    stream.add_argument("--text", action="store_true", help="the files are logs, not Parquet")
+    stream.add_argument("--remember-for", help="forget request keys after, say, '30 days'")
+
+    compact = command("compact", _compact)
+    compact.add_argument("folder", help="the folder of a table whose job isn't running")
 
     commands.add_parser("list", help="Name and describe the jobs for run and stream.")
     return parser

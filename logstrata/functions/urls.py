@@ -39,7 +39,8 @@ def is_on_site(referer: Column, site: Website) -> Column:
 
 def is_outside_link(referer: Column, site: Website) -> Column:
     """Whether a referer is a URL other than the site's own, ignoring ASCII case."""
-    return referer.contains("://") & ~referer.rlike(rf"(?i)^{re.escape(site.origin)}(?:/|\z)")
+    in_any_case = referer.rlike(rf"(?i)^{re.escape(site.origin)}(?:/|\z)")
+    return ~is_on_site(referer, site) & referer.contains("://") & ~in_any_case
 
 
 def referring_page(referer: Column, site: Website) -> Column:

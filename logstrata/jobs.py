@@ -11,6 +11,8 @@ from logstrata.reports import (
     abuse,
     audience,
     delivery,
+    direct,
+    drift,
     estimates,
     links,
     orders,
@@ -53,6 +55,9 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         late.refresh_hourly_report,
         retention.anonymize_old_requests,
         history.client_agent_history,
+        direct.direct_hourly_report,
+        direct.utc_hourly_report,
+        drift.daily_field_drift,
         delivery.delivery_lag,
         delivery.server_silences,
         traffic.hourly_distinct_clients,
@@ -66,6 +71,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         rankings.top_clients_by_volume,
         audience.traffic_by_network,
         audience.agent_family_share,
+        audience.clients_behind_proxies,
         audience.daily_active_clients,
         audience.weekly_retention,
         audience.client_sample,

@@ -75,13 +75,17 @@ def _label_use(test_from: date) -> Column:
 
 
 def score_clients(
-    requests: DataFrame, labels: DataFrame, model_folder: str, test_from: date = TEST_FROM
+    requests: DataFrame,
+    labels: DataFrame,
+    model_folder: str,
+    test_from: date = TEST_FROM,
+    site: Website = SHOP,
 ) -> DataFrame:
     """Fit a logistic regression on the earlier verdicts, save it and score with the saved copy.
 
     With no verdict to learn from, nobody is suspected: every score is 0.
     """
-    labelled = client_behaviour(requests).join(labels, "client_ip", "left")
+    labelled = client_behaviour(requests, site).join(labels, "client_ip", "left")
     is_train = F.col("label_use") == "train"
     clients, found = materialize_measured(
         labelled.withColumn("label_use", _label_use(test_from)), train=F.count_if(is_train)
@@ -113,12 +117,18 @@ def held_out_quality(scored: DataFrame) -> Quality:
     return Quality(clients, robots, accuracy, auc)
 
 
-def bot_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bot_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test_from: date = TEST_FROM,
+    site: Website = SHOP,
+) -> DataFrame:
     """Learn to tell robots from people, log how well that works, and score every client."""
     folder = f"{output_folder(spark, out_dir, 'bots')}/bot_model"
     with step("learn and apply the robot model"):
         labels = read_table(spark, data_dir, "bot_labels")
-        scored = score_clients(read_requests(spark, data_dir), labels, folder)
+        scored = score_clients(read_requests(spark, data_dir), labels, folder, test_from, site)
     with step("test the robot model"):
         log.info("on held-out clients: %s", held_out_quality(scored))
     return scored.drop("is_bot")

@@ -11,6 +11,7 @@ from logstrata.operators.joins import LookupTable, salt
 from logstrata.reports.visits import page_moves
 from logstrata.sources.scratch import materialize, materialize_measured
 from logstrata.sources.tables import read_requests
+from logstrata.website import SHOP, Website
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +28,14 @@ class Prefetch(NamedTuple):
     covered_by_popular: int
 
 
-def propose_next_pages(requests: DataFrame, choices: int = 3, test_days: int = 7) -> Prefetch:
+def propose_next_pages(
+    requests: DataFrame, choices: int = 3, test_days: int = 7, site: Website = SHOP
+) -> Prefetch:
     """Learn from the moves before the last days, and test on the moves of those days."""
     last_day = requests.agg(F.to_date(F.max("datetime"))).scalar()
     is_test = F.datediff(last_day, F.to_date(times.from_epoch_seconds("to_second"))) < test_days
     moves, found = materialize_measured(
-        page_moves(requests)
+        page_moves(requests, site)
         .where(F.col("from_page") != F.col("to_page"))
         .select("from_page", "to_page", is_test)
         .toDF("page", "next_page", "is_test")
@@ -89,9 +92,9 @@ def _coverage(moves: DataFrame, proposals: DataFrame, popular: list[str]) -> lis
     return [total or 0 for total in totals.first()]
 
 
-def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_model(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Propose three pages to prefetch from each page, and log how they do on the latest week."""
-    proposals, test_moves, *covered = propose_next_pages(read_requests(spark, data_dir))
+    proposals, test_moves, *covered = propose_next_pages(read_requests(spark, data_dir), site=site)
     log.info(
         "of %d test moves the model covers %.1f%%, the most popular pages %.1f%%",
         test_moves,

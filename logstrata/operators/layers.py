@@ -32,7 +32,12 @@ def to_cleansed(raw: DataFrame) -> DataFrame:
     return flag_referers(parse_times(tidy_texts(raw)))
 
 
-def to_curated(cleansed: DataFrame) -> DataFrame:
-    """Give the cleansed columns their types, null where a text is no number; drop the referer."""
+def with_types(cleansed: DataFrame) -> DataFrame:
+    """Give the cleansed columns the types that the reports expect; a non-number becomes null."""
     typed = (F.col(c.name).try_cast(c.dataType).alias(c.name) for c in CLEANSED_REQUESTS)
-    return cleansed.select(*typed).drop("referer")
+    return cleansed.select(*typed)
+
+
+def to_curated(cleansed: DataFrame) -> DataFrame:
+    """Type the cleansed columns and drop the referer."""
+    return with_types(cleansed).drop("referer")

@@ -1,4 +1,4 @@
-"""``lead`` and running counts over each key's ordered rows, for keys too large for one task.
+"""``lead`` and runs of equal values over each key's rows, for keys too large for one task.
 
 A sample shows which keys are large and gives cut points among their rows. Cutting by rank rather
 than by the clock also splits a key whose rows all fall into one second. The row at a cut is shown
@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logstrata.sources.scratch import materialize
+
 # A slice has about this many rows, or more once the input would need over MOST_SLICES of them.
 SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 8
 MOST_SLICES = 8192
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
 
 class KeySequences:
     """The rows of each non-null key in an ``order`` of non-null numbers that has no ties."""
@@ -45,27 +49,48 @@ class KeySequences:
             .drop("_slice")
         )
 
-    def with_count_before(self, linked: DataFrame, name: str, flag: Column) -> DataFrame:
-        """Add to the result of :meth:`with_next` how many of the key's earlier rows have a flag."""
+    def runs(self, column: str) -> DataFrame:
+        """One row per unbroken run of a key's rows with the same non-null value in a column.
+
+        A run has its ``run_no`` from 1, its number of ``rows``, and its ``start`` and the
+        ``next_start`` in the first column of the order.
+        """
+        tick = self._order[0]
         piece = [*self._keys, "_seen_in"] if self.cuts else self._keys
-        earlier = Window.partitionBy(piece).orderBy(self._order)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        counted = linked.withColumn(name, F.count_if(flag).over(earlier))
-        if not self.cuts:
-            return counted
-        earlier_slices = Window.partitionBy(self._keys).orderBy("_seen_in")
-        earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
+        ends_run = F.col(f"next_{column}") != F.col(column)
+        earlier_rows = Window.partitionBy(piece).orderBy(self._order).rowsBetween(*_ALL_BEFORE)
+        runs = (
+            self.with_next(column, tick)
+            .withColumn("run_no", F.count_if(ends_run).over(earlier_rows) + 1)
+            .groupBy(*piece, "run_no", column)
+            .agg(
+                F.count("*").alias("rows"),
+                F.min(tick).alias("start"),
+                F.max(F.when(ends_run, F.col(f"next_{tick}"))).alias("next_start"),
+            )
+        )
+        return self._join_up(materialize(runs), column) if self.cuts else runs
+
+    def _join_up(self, runs: DataFrame, column: str) -> DataFrame:
+        """Number each slice's runs on from the slices before it, and merge those that were cut."""
+        piece = [*self._keys, "_seen_in"]
+        earlier = Window.partitionBy(self._keys).orderBy("_seen_in").rowsBetween(*_ALL_BEFORE)
         # Only a slice that follows a cut within its key has a carry: one row per cut at most.
         carries = (
-            linked.groupBy(piece)
-            .agg(F.count_if(flag).alias("_carry"))
-            .withColumn("_carry", F.sum("_carry").over(earlier_slices))
-            .where(F.col("_carry") > 0)
+            runs.groupBy(piece)
+            .agg(F.count("next_start").alias("ended"))
+            .select(*piece, F.sum("ended").over(earlier).alias("carry"))
+            .where(F.col("carry") > 0)
         )
         return (
-            counted.join(F.broadcast(carries), piece, "left")
-            .withColumn(name, F.col(name) + F.coalesce("_carry", F.lit(0)))
-            .drop("_carry")
+            runs.join(F.broadcast(carries), piece, "left")
+            .withColumn("run_no", F.col("run_no") + F.coalesce("carry", F.lit(0)))
+            .groupBy(*self._keys, "run_no", column)
+            .agg(
+                F.sum("rows").alias("rows"),
+                F.min("start").alias("start"),
+                F.max("next_start").alias("next_start"),
+            )
         )
 
     def _leads(self, columns: Sequence[str], partition: list[str]) -> dict[str, Column]:

@@ -19,17 +19,14 @@ def agent_versions(requests: DataFrame) -> DataFrame:
     A version is valid until the next one starts; the last has a null ``valid_to``.
     """
     events = client_events(requests).where(F.col("user_agent").isNotNull())
-    sequences = KeySequences(events, ["client_ip"], ["second", "row_id"])
-    ends_run = F.col("next_user_agent") != F.col("user_agent")
-    linked = sequences.with_next("user_agent", "second")
-    return (
-        sequences.with_count_before(linked, "runs_before", ends_run)
-        .groupBy("client_ip", (F.col("runs_before") + 1).alias("version_no"), "user_agent")
-        .agg(
-            from_epoch_seconds(F.min("second")).alias("valid_from"),
-            from_epoch_seconds(F.max(F.when(ends_run, F.col("next_second")))).alias("valid_to"),
-            F.count("*").alias("request_count"),
-        )
+    runs = KeySequences(events, ["client_ip"], ["second", "row_id"]).runs("user_agent")
+    return runs.select(
+        "client_ip",
+        F.col("run_no").alias("version_no"),
+        "user_agent",
+        from_epoch_seconds("start").alias("valid_from"),
+        from_epoch_seconds("next_start").alias("valid_to"),
+        F.col("rows").alias("request_count"),
     )
 
 

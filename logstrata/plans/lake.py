@@ -52,10 +52,16 @@ class Lake:
     So neither a half-written nor an outdated output ever counts as finished.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, compression: str = "none"
+    ) -> None:
+        """``compression`` is that of the CSV files. A missing ``database`` is created."""
+        if database:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database
+        self.compression = compression
         self._progress = self.root / "_progress.json"
         self._published: dict[Output, DataFrame] = {}
 
@@ -105,7 +111,8 @@ class Lake:
         seen = Observation()
         rows = self._table(output).observe(seen, F.count("*").alias("_rows"), *measures)
         # The raw table keeps outer blanks and empty texts, which are not handed on.
-        write_layer_csv(tidy_texts(rows) if output == RAW else rows, str(self.csv_folder(output)))
+        handed_on = tidy_texts(rows) if output == RAW else rows
+        write_layer_csv(handed_on, str(self.csv_folder(output)), self.compression)
         measured = seen.get
         return Published(measured.pop("_rows"), measured)
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from logstrata import schemas
 from logstrata.functions import plain_sql as sql
 from logstrata.operators.hourly import count_across_devices, count_per_device, sum_over_devices
-from logstrata.operators.layers import to_cleansed, to_curated, to_raw
+from logstrata.operators.layers import to_cleansed, to_curated, to_raw, with_types
 from logstrata.operators.profiling import missing_counts
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, PER_DEVICE, RAW, Lake
 from logstrata.plans.steps import step
 from logstrata.sources.layer_csv import read_layer_csv
-from logstrata.sources.log_files import read_lines
+from logstrata.sources.log_files import as_collected, read_lines
 from logstrata.sources.scratch import output_folder
-from logstrata.sources.tables import read_requests
+from logstrata.sources.tables import read_requests, table_path
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +99,18 @@ def run_layers(lake: Lake, log_folder: str, *, resume: bool = False) -> RowCount
     return counts
 
 
+def export_report_inputs(lake: Lake, log_folder: str, data_dir: str) -> None:
+    """Store log files and the layers built from them as the tables that the reports read."""
+    tables = {
+        "access_lines": as_collected(read_lines(lake.spark, log_folder)),
+        "raw_requests": lake.read(RAW),
+        "cleansed_requests": with_types(lake.read(CLEANSED)),
+    }
+    for name, rows in tables.items():
+        with step(f"write table {name}"):
+            rows.write.parquet(table_path(data_dir, name), mode="overwrite")
+
+
 def agg_per_device(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish request counts per hour and client address, split into GET, POST and HEAD."""
     lake = Lake(spark, output_folder(spark, out_dir, "lake"))

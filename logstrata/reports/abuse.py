@@ -11,6 +11,7 @@ from logstrata.operators.joins import salt, salted_lookup
 from logstrata.operators.sequences import KeySequences
 from logstrata.operators.series import with_lookback
 from logstrata.operators.sessions import activity_spans, client_events, merge_spans, span_times
+from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_requests
 from logstrata.website import SHOP, Website
 
@@ -40,8 +41,9 @@ def failed_login_bursts(
     requests: DataFrame, failures: int = 5, gap: int = 300, site: Website = SHOP
 ) -> DataFrame:
     """Runs of failed logins at most ``gap`` seconds apart, and a success within ``gap`` after."""
-    logins = client_events(requests).where(
-        (F.col("method") == "POST") & (F.col("request") == site.login)
+    is_login = (F.col("method") == "POST") & (F.col("request") == site.login)
+    logins = materialize(
+        client_events(requests).where(is_login).select("client_ip", "second", "status_code")
     )
     bursts = (
         merge_spans(activity_spans(logins.where(F.col("status_code") == 401), gap), gap)
@@ -64,24 +66,27 @@ def scanning_clients(requests: DataFrame, paths: int = 5) -> DataFrame:
     """
     keys = ["day", "client_ip"]
     refused = F.col("status_code").isin(403, 404)
-    events = client_events(requests).withColumn("day", F.to_date("datetime"))
-    mostly_refused = (
-        events.groupBy(keys)
-        .agg(F.count("*").alias("request_count"), F.count_if(refused).alias("refused_count"))
-        .where(F.col("refused_count") >= F.greatest(F.col("request_count") / 2, F.lit(paths)))
+    tallies = materialize(
+        client_events(requests)
+        .withColumns({"day": F.to_date("datetime"), "path": F.when(refused, F.col("request"))})
+        .groupBy(*keys, "path")
+        .agg(F.count("*").alias("requests"), F.count_if(refused).alias("refusals"))
     )
-    probes = events.where(refused & F.col("request").isNotNull()).select(*keys, "request")
-    served = requests.where(status_in_class(2, 3)).select("request", F.lit(True).alias("served"))
-    many_paths = (
-        salted_lookup(probes.distinct(), served.distinct(), ["request"], salt(*keys), "left")
+    served = requests.where(status_in_class(2, 3)).select(F.col("request").alias("path")).distinct()
+    probes = tallies.select(*keys, "path").dropna()
+    exist = salted_lookup(probes, served, ["path"], salt(*keys)).withColumnRenamed("path", "served")
+    return (
+        tallies.unionByName(exist, allowMissingColumns=True)
         .groupBy(keys)
         .agg(
-            F.count("*").alias("refused_paths"),
-            F.count_if(F.col("served").isNull()).alias("never_served_paths"),
+            F.sum("requests").alias("request_count"),
+            F.sum("refusals").alias("refused_count"),
+            F.count("path").alias("refused_paths"),
+            (F.count("path") - F.count("served")).alias("never_served_paths"),
         )
         .where(F.col("refused_paths") >= paths)
+        .where(2 * F.col("refused_count") >= F.col("request_count"))
     )
-    return mostly_refused.join(many_paths, keys)
 
 
 def polling_clients(requests: DataFrame, gaps: int = 8, regular: float = 0.75) -> DataFrame:
@@ -111,9 +116,9 @@ def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients_over_limit(read_requests(spark, data_dir))
 
 
-def login_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_guessing(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Find bursts of failed logins from one address, and whether a success followed."""
-    return failed_login_bursts(read_requests(spark, data_dir))
+    return failed_login_bursts(read_requests(spark, data_dir), site=site)
 
 
 def path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:

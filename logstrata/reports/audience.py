@@ -8,10 +8,11 @@ from logstrata.functions import times
 from logstrata.functions.addresses import DOTTED_QUAD
 from logstrata.functions.sizes import size_hundredths, total_kb
 from logstrata.operators.enrich import with_agent_family, with_ip_block
+from logstrata.operators.parsing import PARSE_FULL_FORMAT_SQL, parse_full_lines
 from logstrata.operators.series import fill_gaps
 from logstrata.operators.sessions import client_events
 from logstrata.sources.scratch import materialize
-from logstrata.sources.tables import read_requests, read_table
+from logstrata.sources.tables import read_access_lines, read_requests, read_table
 
 _DAYS_PER_WEEK = 7
 
@@ -46,6 +47,25 @@ def traffic_per_agent_family(requests: DataFrame, rules: DataFrame) -> DataFrame
     )
 
 
+def forwarding_addresses(lines: DataFrame) -> DataFrame:
+    """The addresses that pass on requests for others, and how many others hide behind each.
+
+    The origin of a line is the first address in its forwarded-for field, which may list a chain.
+    """
+    origin = F.nullif(F.trim(F.substring_index("forwarded_for", ",", 1)), F.lit(""))
+    return (
+        parse_full_lines(lines)
+        .where(F.col("client_ip").isNotNull())
+        .groupBy("client_ip")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(origin).alias("forwarded_lines"),
+            F.count_distinct(origin).alias("distinct_origins"),
+        )
+        .where(F.col("forwarded_lines") > 0)
+    )
+
+
 def active_clients_by_day(requests: DataFrame) -> DataFrame:
     """For every day: active, new and returning clients, and those active in the last seven days.
 
@@ -132,6 +152,11 @@ def agent_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_per_agent_family(read_requests(spark, data_dir), rules)
 
 
+def clients_behind_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the gateways that the per-device report takes for one client, and count their users."""
+    return forwarding_addresses(read_access_lines(spark, data_dir))
+
+
 def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active, new and returning clients per day, and those active in the last seven days."""
     return active_clients_by_day(read_requests(spark, data_dir))
@@ -173,6 +198,14 @@ FROM (SELECT CAST(datetime AS DATE) AS day, coalesce(agent_family, 'Unknown') AS
       WHERE datetime IS NOT NULL GROUP BY 1, 2, 3)
 """
 
+CLIENTS_BEHIND_PROXIES_SQL = f"""
+SELECT client_ip, count(*) AS line_count, count(origin) AS forwarded_lines,
+       count(DISTINCT origin) AS distinct_origins
+FROM (SELECT *, nullif(trim(split_part(forwarded_for, ',', 1), ' '), '') AS origin
+      FROM ({PARSE_FULL_FORMAT_SQL}))
+WHERE client_ip IS NOT NULL GROUP BY client_ip HAVING forwarded_lines > 0
+"""
+
 DAILY_ACTIVE_CLIENTS_SQL = """
 WITH seen AS (
     SELECT DISTINCT client_ip, CAST(datetime AS DATE) AS seen_on,

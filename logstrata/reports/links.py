@@ -57,19 +57,19 @@ def products_viewed_together(
     )
 
 
-def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rank(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Rank the site's pages by the flow of visitors along the links they really follow."""
-    return rank_pages(read_requests(spark, data_dir))
+    return rank_pages(read_requests(spark, data_dir), site=site)
 
 
-def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_depth(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Find how many clicks each page lies from the home page, and which can't be reached."""
-    return clicks_from_home(read_requests(spark, data_dir))
+    return clicks_from_home(read_requests(spark, data_dir), site=site)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Find the pairs and triples of product pages that clients often view on the same day."""
-    return products_viewed_together(read_requests(spark, data_dir))
+    return products_viewed_together(read_requests(spark, data_dir), site=site)
 
 
 _LINKS_SQL = f"""

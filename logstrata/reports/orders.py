@@ -15,6 +15,7 @@ from logstrata.operators.sessions import (
     number_sessions,
     slot,
 )
+from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_requests
 from logstrata.website import SHOP, Website
 
@@ -80,33 +81,36 @@ def funnel_by_day(requests: DataFrame, site: Website = SHOP) -> DataFrame:
 
 def attribute_orders(requests: DataFrame, days: int = 7, site: Website = SHOP) -> DataFrame:
     """Each order with its client's latest request from an outside link, up to some days before."""
-    events = client_events(requests)
     is_order = (
         (F.col("method") == "POST")
         & (F.col("request") == site.order)
         & (F.col("status_code") == 200)
     )
-    orders = events.where(is_order).select("row_id", "client_ip", "datetime", "second")
-    referrals = events.where(is_outside_link(F.col("referer"), site)).select(
-        "client_ip", "second", "row_id", "referer"
+    is_referral = is_outside_link(F.col("referer"), site)
+    events = materialize(
+        client_events(requests)
+        .where(is_order | is_referral)
+        .select("row_id", "client_ip", "second", "referer", is_order.alias("is_order"))
     )
+    orders = events.where("is_order").select("row_id", "client_ip", "second")
+    referrals = events.where(is_referral).select("client_ip", "second", "row_id", "referer")
     return latest_mark(orders, referrals, ["client_ip"], days * times.DAY, "row_id").select(
         "row_id",
         "client_ip",
-        F.col("datetime").alias("ordered_at"),
+        times.from_epoch_seconds("second").alias("ordered_at"),
         F.col("mark.referer").alias("source_referer"),
         times.from_epoch_seconds("mark.second").alias("referred_at"),
     )
 
 
-def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_funnel(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Count the visits that pass from a product page through cart and checkout to an order."""
-    return funnel_by_day(read_requests(spark, data_dir))
+    return funnel_by_day(read_requests(spark, data_dir), site=site)
 
 
-def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_attribution(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Credit each order to the outside link that last brought the client to the site."""
-    return attribute_orders(read_requests(spark, data_dir))
+    return attribute_orders(read_requests(spark, data_dir), site=site)
 
 
 ORDER_FUNNEL_SQL = f"""

@@ -52,9 +52,9 @@ def heaviest_clients(requests: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
-def top_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pages_per_day(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """List each day's ten most viewed pages."""
-    return most_viewed_pages(read_requests(spark, data_dir))
+    return most_viewed_pages(read_requests(spark, data_dir), site=site)
 
 
 def top_clients_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from logstrata.functions.text import NOT_AVAILABLE
 from logstrata.operators.dedup import KEY_WITH_URL
 from logstrata.operators.joins import salt, salted_lookup
 from logstrata.operators.parsing import parse_lines, with_column_once
+from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_access_lines, read_requests
 from logstrata.website import SHOP, Website
 
@@ -43,7 +44,7 @@ def links_to_missing_pages(requests: DataFrame, site: Website = SHOP) -> DataFra
     """Per link that met a 404 or 410: how often and when, and when its target last worked."""
     referer = F.col("referer")
     named = requests.where(F.col("request").isNotNull())
-    links = (
+    links = materialize(
         named.where(F.col("status_code").isin(404, 410) & (referer != NOT_AVAILABLE))
         .groupBy("referer", "request")
         .agg(
@@ -85,19 +86,19 @@ def count_search_terms(lines: DataFrame, site: Website = SHOP) -> DataFrame:
     )
 
 
-def referer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def referer_hosts(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Count the traffic that each outside host sends, and how much of it only borrows images."""
-    return traffic_by_outside_host(read_requests(spark, data_dir))
+    return traffic_by_outside_host(read_requests(spark, data_dir), site=site)
 
 
-def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_links(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """List the links that lead to missing pages, and whether their target ever worked."""
-    return links_to_missing_pages(read_requests(spark, data_dir))
+    return links_to_missing_pages(read_requests(spark, data_dir), site=site)
 
 
-def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_terms(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Count what visitors type into the site search."""
-    return count_search_terms(read_access_lines(spark, data_dir))
+    return count_search_terms(read_access_lines(spark, data_dir), site=site)
 
 
 REFERER_HOSTS_SQL = r"""

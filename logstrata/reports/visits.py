@@ -90,14 +90,14 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_requests(spark, data_dir))
 
 
-def landing_page_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_bounces(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Show per landing page how many visits start there, end at once, and how long they last."""
-    return bounces_by_landing_page(read_requests(spark, data_dir))
+    return bounces_by_landing_page(read_requests(spark, data_dir), site=site)
 
 
-def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_transitions(spark: SparkSession, data_dir: str, site: Website = SHOP) -> DataFrame:
     """Count where visitors go from each page, and where they leave."""
-    return moves_between_pages(read_requests(spark, data_dir))
+    return moves_between_pages(read_requests(spark, data_dir), site=site)
 
 
 CLIENT_SESSIONS_SQL = f"""

@@ -66,9 +66,9 @@ class Location:
         """Make sure that a folder lies here."""
         self._system.mkdirs(self._path)
 
-    def new_folder(self, label: str, *, lasting: bool = True) -> "Location":
+    def new_folder(self, label: str, *, lasting: bool = True) -> "OwnFolder":
         """Make a folder with a fresh name in this one; unless lasting, it goes when Spark ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder = OwnFolder(self._spark, f"{self}/{label}-{uuid.uuid4().hex}")
         folder.make_folder()
         if not lasting:
             folder._system.deleteOnExit(folder._path)
@@ -84,3 +84,11 @@ class Location:
 
     def _as_prefix(self) -> str:
         return self._system.makeQualified(self._path).toString().rstrip("/") + "/"
+
+
+class OwnFolder(Location):
+    """A folder that this run made through :meth:`Location.new_folder`; no other can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._path, True)

@@ -30,10 +30,10 @@ def with_plain_names(frame: DataFrame) -> DataFrame:
     return frame.withColumnsRenamed({stored: name for name, stored in PUBLISHED_NAMES.items()})
 
 
-def write_layer_csv(frame: DataFrame, folder: str) -> None:
+def write_layer_csv(frame: DataFrame, folder: str, compression: str = "none") -> None:
     """Overwrite a folder with the frame, written by all tasks side by side."""
     writer = with_published_names(frame).write.mode("overwrite")
-    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder)
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, compression=compression)
 
 
 def read_layer_csv(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logstrata.functions.times import from_epoch_seconds
 from logstrata.sources.tables import BYTES_PER_BATCH, arriving_files
 
 
@@ -18,6 +19,21 @@ def stream_lines(
     return arriving_files(spark, bytes_per_batch).text(inbox)
 
 
+def as_collected(lines: DataFrame) -> DataFrame:
+    """Give lines read or streamed from files the columns of the ``access_lines`` table.
+
+    The server is the name of a file's folder, and its lines arrived when it was last written.
+    Equal lines within one file share their ``line_id``.
+    """
+    path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return lines.select(
+        F.xxhash64(path, "value").alias("line_id"),
+        F.regexp_extract(path, "([^/]*)/[^/]*$", 1).alias("server"),
+        from_epoch_seconds(F.unix_seconds(written)).alias("arrived_at"),
+        "value",
+    )
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_lines` with each line's position in its file, from 0, as ``line_no``.
 

@@ -34,13 +34,18 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or str(shared_folder(spark).new_folder(label))
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return str(shared_folder(spark).new_folder("scratch", lasting=False))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table, which is removed when the application ends.
+    """Compute a frame once into a table in a :func:`scratch_folder`.
 
     This cuts the lineage, survives the loss of any executor and gives the planner real sizes.
     """
     spark = frame.sparkSession
-    folder = str(shared_folder(spark).new_folder("scratch", lasting=False))
+    folder = scratch_folder(spark)
     frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -1,6 +1,9 @@
 """What the reports need to know about the site whose logs they read."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -9,7 +12,7 @@ class Website:
 
     origin: str = "https://shop.example"
     home: str = "/"
-    asset_prefixes: tuple[str, ...] = ("/static/", "/image/")
+    asset_prefixes: Sequence[str] = ("/static/", "/image/")
     image_prefix: str = "/image/"
     product_prefix: str = "/product/"
     search_prefix: str = "/search/?"
@@ -19,6 +22,11 @@ class Website:
     checkout: str = "/checkout"
     order: str = "/order/confirm"
 
+    @classmethod
+    def from_file(cls, path: str) -> "Website":
+        """Read a JSON object with those of the fields that differ from the defaults."""
+        return cls(**json.loads(Path(path).read_text()))
+
     @property
     def host(self) -> str:
         """The origin without its scheme."""

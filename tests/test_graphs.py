@@ -30,7 +30,7 @@ def test_ranks_equal_a_power_iteration_with_dead_ends(spark):
 def test_hops_are_counted_down_a_deep_chain_with_links_back(spark):
     chain = [f"p{number:02d}" for number in range(13)]
     edges = [*itertools.pairwise(chain), *((page, "p01") for page in chain[2:]), ("apart", "p03")]
-    expected = [(page, depth, chain[depth - 1] if depth else None) for depth, page in enumerate(chain)]
+    expected = zip(chain, itertools.count(), [None, *chain])
     hops = shortest_hops(summary_frame(spark, edges, EDGES), "p00")
     assert_rows(hops, [*expected, ("apart", None, None)])
 

@@ -119,7 +119,8 @@ class TestForecast:
 
     @pytest.mark.parametrize(("hours", "forecasts"), [(0, 0), (335, 0), (336, 168)])
     def test_it_takes_two_weeks(self, spark, hours, forecasts):
-        assert forecast.backtest(self.hourly(spark, [1] * hours)).hours.dropna().count() == forecasts
+        test = forecast.backtest(self.hourly(spark, [1] * hours))
+        assert test.hours.dropna().count() == forecasts
 
 
 class TestNextPage:
@@ -199,7 +200,7 @@ class TestRoutes:
         }
 
     def test_paths_never_seen_find_their_route(self, spark):
-        counts = summary_frame(spark, list(Counter(self.PATHS).items()), "path string, count bigint")
+        counts = summary_frame(spark, list(Counter(self.PATHS).items()), "path string, count long")
         expected = {"/product/999/new": "/product/{number}/{name}", "/new/1": "/{name}/{number}"}
         unseen = summary_frame(spark, [(path,) for path in expected], "path string")
         learned = routes.learn_routes(counts, len(self.PATHS))
@@ -207,6 +208,6 @@ class TestRoutes:
 
     def test_every_logged_path_has_one_of_a_few_routes(self, spark, data_dir):
         lines = (naive.fields(row["value"]) for row in table_rows(data_dir, "access_lines"))
-        counts = [row["request_count"] for row in dicts(routes.learn_url_templates(spark, data_dir))]
+        counts = [row[1] for row in tuples(routes.learn_url_templates(spark, data_dir))]
         assert sum(counts) == sum(line["request"].startswith("/") for line in lines)
         assert len(counts) < 100

@@ -50,18 +50,22 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, as_if_huge, m
 
 
 @pytest.mark.parametrize("seconds", [[7], list(range(-50, 50))], ids=["one second", "spread"])
-def test_sliced_sequences_lose_no_neighbour(spark, as_if_huge, seconds):
-    events = random_events(1, 1500, seconds)
-    in_order = sequences.KeySequences(summary_frame(spark, events, EVENTS), ["key"], ["second", "id"])
-    counted = in_order.with_count_before(in_order.with_next("id"), "odd", F.col("id") % 2 == 1)
+def test_sliced_sequences_lose_no_neighbour_and_break_no_run(spark, as_if_huge, seconds):
+    events, neighbours, runs = random_events(1, 1500, seconds), [], []
+    for of_key in per_key(events):
+        neighbours += itertools.pairwise([*(event[2] for event in of_key), None])
+        groups = [(v, list(run)) for v, run in itertools.groupby(of_key, lambda e: e[2] % 700 < 9)]
+        starts = [*(run[0][1] for _, run in groups), None]
+        runs += [
+            (run[0][0], number + 1, value, len(run), *starts[number : number + 2])
+            for number, (value, run) in enumerate(groups)
+        ]
+    rows = summary_frame(spark, events, EVENTS).withColumn("value", F.col("id") % 700 < 9)
+    in_order = sequences.KeySequences(rows, ["key"], ["second", "id"])
 
     assert sum(cut["key"] == "hot" for cut in in_order.cuts) > 10
-    expected = [
-        (event[2], following and following[2], sum(earlier[2] % 2 for earlier in of_key[:place]))
-        for of_key in per_key(events)
-        for place, (event, following) in enumerate(itertools.pairwise([*of_key, None]))
-    ]
-    assert_rows(counted.select("id", "next_id", "odd"), expected)
+    assert_rows(in_order.with_next("id").select("id", "next_id"), neighbours)
+    assert_rows(in_order.runs("value"), runs)
 
 
 def test_the_number_of_cuts_is_bounded(spark, as_if_huge, monkeypatch):
@@ -85,7 +89,7 @@ def test_as_of_joins_reach_across_days_in_both_directions(spark, within):
     )
     assert_rows(
         next_mark_second(*frames, ["key"], (1, within), "id").select("id", "second", "mark_second"),
-        [(n, at, min(in_reach(key, at + 1, at + within), default=[None])[0]) for key, at, n in rows],
+        [(n, at, min(in_reach(k, at + 1, at + within), default=[None])[0]) for k, at, n in rows],
     )
 
 
@@ -140,7 +144,7 @@ def test_blocks_of_every_width_are_found_up_to_their_ends(spark):
 
     found = with_ip_block(
         summary_frame(spark, [(address,) for address in addresses], "client_ip string"),
-        summary_frame(spark, blocks, "block_id bigint, first_ip bigint, last_ip bigint, holder int"),
+        summary_frame(spark, blocks, "block_id long, first_ip long, last_ip long, holder int"),
     )
     assert_rows(found, [(address, narrowest(number)) for address, number in addresses.items()])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logstrata import schemas
 from logstrata.session import overridden
-from logstrata.sources import scratch
+from logstrata.sources import scratch, versioned
 from logstrata.sources.files import Location
 from logstrata.sources.layer_csv import read_layer_csv, write_layer_csv
 from logstrata.sources.log_files import read_numbered_lines
@@ -125,3 +125,13 @@ class TestVersionedTable:
         assert self.opened().compact() == ["2024-03-04"]
         assert self.opened().compact() == []
         assert self.ids() == [1, 2, 3, 4]
+
+    def test_a_writer_removes_only_its_own_long_replaced_writes(self, monkeypatch):
+        monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+        of_another_run, table = data_files(self.folder), self.opened()
+        table.replace(["none"], self.rows((4, None)))
+        for number in range(5, 9):
+            table.replace(["2024-03-04"], self.rows((number, MONDAY)))
+        assert self.ids() == [2, 4, 8]
+        assert of_another_run.items() <= data_files(self.folder).items()
+        assert len(list(self.folder.glob("rows-*"))) == 4

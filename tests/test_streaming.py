@@ -108,7 +108,8 @@ def test_each_line_is_curated_or_quarantined_exactly_once(feed, lines):
 def test_one_line_of_each_key_gets_through(feed, lines, remember_for):
     parsed = {line["line_id"]: naive.fields(line["value"]) for line in lines}
     keys = {naive.request_key(row) for row in parsed.values() if row["client_ip"]}
-    kept = dicts(feed(DistinctRequests, remember_for=remember_for).deliver_in_thirds(lines).result())
+    job = feed(DistinctRequests, remember_for=remember_for).deliver_in_thirds(lines)
+    kept = dicts(job.result())
 
     assert sorted(map(naive.request_key, kept)) == sorted(keys)
     assert all(parsed[row.pop("line_id")].items() >= row.items() for row in kept)
