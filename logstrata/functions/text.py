@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+_FIRST_VISIBLE = "!"
 
 # A log writes a dash for a field it has no value for; the layers write NA.
 DASH = "-"
@@ -15,14 +16,19 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^(?:{pattern})\z")
 
 
-def strip_white_space(text: Column) -> Column:
-    """The text without outer ASCII white space."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+def starts_visibly(text: Column) -> Column:
+    """Whether the text has a first character, and that is neither a space nor a control code."""
+    return text >= _FIRST_VISIBLE
 
 
 def tidy(text: Column) -> Column:
-    """The text without outer ASCII white space, or null if nothing else is left."""
-    return F.nullif(strip_white_space(text), F.lit(""))
+    """The text without outer ASCII white space, or null if nothing else is left.
+
+    Trimming copies a text several times, so it is skipped where both ends are visible.
+    """
+    ends_visibly = F.substring(text.cast("binary"), -1, 1) >= _FIRST_VISIBLE.encode()
+    trimmed = F.nullif(F.btrim(text, F.lit(ASCII_WHITE_SPACE)), F.lit(""))
+    return F.when(starts_visibly(text) & ends_visibly, text).otherwise(trimmed)
 
 
 def dash_to_na(text: Column) -> Column:

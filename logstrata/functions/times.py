@@ -76,11 +76,10 @@ def _number_at(text: Column, position: int, length: int = 2) -> Column:
 
 def _time_at(text: Column, start: int) -> Column:
     """The time whose well-shaped text begins at a position; null if it doesn't exist."""
-    return F.try_make_timestamp_ntz(
-        _number_at(text, start + 7, 4),
-        _month_number(F.substring(text, start + 3, 3)),
-        *(_number_at(text, start + place) for place in (0, 12, 15, 18)),
-    )
+    places = ((0, 2), (3, 3), (7, 4), (12, 8))
+    day, month, year, clock = (F.substring(text, start + at, length) for at, length in places)
+    date = F.concat_ws("-", year, _month_number(month).cast("string"), day)
+    return F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
 
 
 def _offset_at(text: Column, start: int) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logstrata import schemas
 from logstrata.functions import plain_sql as sql
-from logstrata.functions.text import ASCII_WHITE_SPACE, matches_whole
+from logstrata.functions.text import matches_whole, starts_visibly
 from logstrata.operators.hourly import with_report_columns
 from logstrata.sources.tables import read_requests, read_table
 
@@ -21,7 +21,7 @@ def missing_counts(frame: DataFrame) -> list[Column]:
     def is_missing(value: Column) -> Column:
         text = value.cast("string")
         # The first character settles nearly every value, far more cheaply than the pattern.
-        may_be_nan = F.lit(f"Nn{ASCII_WHITE_SPACE}").contains(F.substring(text, 1, 1))
+        may_be_nan = text.startswith("N") | text.startswith("n") | ~starts_visibly(text)
         return value.isNull() | (may_be_nan & matches_whole(text, r"(?i)\s*+nan\s*+"))
 
     return [F.count_if(is_missing(F.col(name))).alias(name) for name in frame.columns]

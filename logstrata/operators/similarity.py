@@ -3,11 +3,16 @@
 Sets that agree on a band of their MinHash signature share a bucket. A set needs only one twin, so
 it is first compared with a handful of its bucket. Only those still without a twin look at more of
 it, until they have seen it all. A huge group of copies thus costs linear work, not quadratic.
+
+A bucket can also be crowded with sets that merely share popular items, as all visitors of a site
+share its style sheets. Such a bucket is split by rare items, in a way that separates no twins.
 """
 
+import itertools
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.operators.joins import LookupTable, salt
@@ -17,8 +22,9 @@ from logstrata.sources.scratch import materialize, materialize_measured
 BANDS = 20
 HASHES_PER_BAND = 6
 
-_FIRST_CELL_SIZE = 4
-_CELL_GROWTH = 16
+# How many of its bucket a set is compared with, in turn, before the bucket counts as crowded.
+CELL_SIZES = (4, 32)
+_CELL_GROWTH = 8
 
 
 def find_twins(members: DataFrame, least_similarity: float, least_size: int) -> DataFrame:
@@ -27,31 +33,65 @@ def find_twins(members: DataFrame, least_similarity: float, least_size: int) ->
     The banding suits a ``least_similarity`` of 0.8 or more; below that, more twins are missed.
     """
     members = materialize(members.select("owner", "item").distinct())
-    seekers = buckets = materialize(_shared_buckets(members, least_size))
-    found, cell_size = [], _FIRST_CELL_SIZE
-    while True:
-        pairs = _candidates(seekers, buckets, cell_size, least_similarity)
-        found.append(materialize(_best_confirmed(pairs, members, least_similarity)))
-        unfinished = seekers.where(F.col("crowd") > cell_size)
-        seekers, left = materialize_measured(unfinished.join(found[-1], "owner", "left_anti"))
-        if not left["rows"]:
-            return reduce(DataFrame.union, found)
-        cell_size *= _CELL_GROWTH
-
-
-def _shared_buckets(members: DataFrame, least_size: int) -> DataFrame:
-    """Each ``owner`` and its ``size`` in every ``bucket`` that holds a ``crowd`` of two or more."""
+    found: list[DataFrame] = []
+
+    def search(seekers: DataFrame, buckets: DataFrame, sizes: Iterable[int]) -> DataFrame | None:
+        """Add to ``found``; return the seekers who have neither a twin nor seen their bucket."""
+        for cell_size in sizes:
+            pairs = _candidates(seekers, buckets, cell_size, least_similarity)
+            found.append(materialize(_best_confirmed(pairs, members, least_similarity)))
+            unfinished = seekers.where(F.col("crowd") > cell_size)
+            seekers, left = materialize_measured(unfinished.join(found[-1], "owner", "left_anti"))
+            if not left["rows"]:
+                return None
+        return seekers
+
+    buckets = _shared_buckets(_by_bands(members, least_size))
+    if (seekers := search(buckets, buckets, CELL_SIZES)) is not None:
+        crowded = buckets.where(F.col("crowd") > CELL_SIZES[-1])
+        finer = _shared_buckets(_by_rare_items(crowded, members, least_similarity))
+        growing = (CELL_SIZES[0] * _CELL_GROWTH**step for step in itertools.count())
+        search(finer.join(seekers, "owner", "left_semi"), finer, growing)
+    return reduce(DataFrame.union, found)
+
+
+def _by_bands(members: DataFrame, least_size: int) -> DataFrame:
+    """Each ``owner`` and its ``size`` in the ``bucket`` of each of its bands."""
     seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
     bands = (F.xxhash64(*(F.expr(f"min(xxhash64(code, {n}))") for n in band)) for band in seeds)
-    entries = materialize(
+    return (
         members.withColumn("code", F.xxhash64("item"))
         .groupBy("owner")
         .agg(F.count("*").alias("size"), F.array(*bands).alias("buckets"))
         .where(F.col("size") >= least_size)
         .select("owner", "size", F.explode("buckets").alias("bucket"))
     )
+
+
+def _by_rare_items(entries: DataFrame, members: DataFrame, least_similarity: float) -> DataFrame:
+    """Split each bucket by its owners' rarest items (the prefix filter of Chaudhuri and others).
+
+    A twin lacks at most a known share of a set. So if both list one more than that share of their
+    items, rarest first, the two lists have an item in common.
+    """
+    owned = materialize(members.join(entries.select("owner", "size").distinct(), "owner"))
+    popularity = LookupTable.scanned(owned.groupBy("item").count())
+    place = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))
+    rarest = (
+        popularity.join_to(owned, ["item"], salt("owner"))
+        .withColumn("share_from_here", (F.col("size") - place + 1) / F.col("size"))
+        .where(F.col("share_from_here") >= least_similarity)
+        .select("owner", "item")
+    )
+    bucket = F.xxhash64("bucket", "item").alias("bucket")
+    return entries.join(rarest, "owner").select("owner", "size", bucket)
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold a ``crowd`` of two or more."""
+    entries = materialize(entries)
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return LookupTable.stored(crowds).join_to(entries, ["bucket"], salt("owner"))
+    return materialize(LookupTable.stored(crowds).join_to(entries, ["bucket"], salt("owner")))
 
 
 def _candidates(

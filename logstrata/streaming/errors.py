@@ -96,7 +96,7 @@ class ErrorRetries(StreamJob):
         with cached(batch):
             if not is_applied(self.successes, batch_id):
                 successes = batch.where(~F.col("is_error")).select(*_ATTEMPT, "second")
-                self.successes.append(successes, batch_id=batch_id)
+                self.successes.append(successes.distinct(), batch_id=batch_id)
             days = _days_in_reach(batch)
             self.outcomes.replace(days, self._settle(batch, days), batch_id=batch_id)
 

@@ -72,7 +72,7 @@ def test_twins_are_found_in_crowds_of_copies_and_of_near_misses(spark, as_if_hug
     sets = {f"copy{number}": range(10) for number in range(60)}
     sets |= {f"few{number}": range(9) for number in range(2)}
     # All share 14 URLs, which isn't enough. Each shares 16 of 20 with just one other.
-    for number in range(160):
+    for number in range(400):
         own = [f"{name}{n}" for name in (f"pair{number // 2}-", f"own{number}-") for n in (0, 1)]
         sets[f"near{number}"] = [*range(100, 114), *own]
     rows = [hit(client, request=f"/{url}") for client, urls in sets.items() for url in urls]
