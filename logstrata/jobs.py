@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from logstrata.models import anomalies, bots, forecast, next_page, routes, segments
-from logstrata.operators import cleaning, dedup, parsing, profiling
 from logstrata.plans import amplifier, history, late, layers, quality, retention
 from logstrata.reports import (
     abuse,
@@ -14,10 +13,13 @@ from logstrata.reports import (
     direct,
     drift,
     estimates,
+    fields,
     links,
     orders,
+    profiles,
     rankings,
     referers,
+    repeats,
     rings,
     traffic,
     trends,
@@ -35,15 +37,15 @@ from logstrata.streaming.sessions import LiveSessions
 TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
-        parsing.extract_fields,
-        parsing.parse_full_format,
-        parsing.repair_timestamps,
-        cleaning.clean_line_fields,
-        dedup.dedup_with_request,
-        dedup.dedup_loss_audit,
-        profiling.raw_null_profile,
-        profiling.curated_null_profile,
-        profiling.infer_layer_types,
+        fields.extract_fields,
+        fields.parse_full_format,
+        fields.repair_timestamps,
+        fields.clean_line_fields,
+        repeats.dedup_with_request,
+        repeats.dedup_loss_audit,
+        profiles.raw_null_profile,
+        profiles.curated_null_profile,
+        profiles.infer_layer_types,
         layers.agg_per_device,
         layers.agg_across_device,
         amplifier.amplify_log,

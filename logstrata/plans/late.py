@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.operators.dedup import one_per_key
 from logstrata.operators.joins import same_key, upserted, without_known_keys
 from logstrata.plans.running_report import RunningReport

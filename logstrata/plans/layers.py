@@ -7,8 +7,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logstrata import plain_sql as sql
 from logstrata import schemas
-from logstrata.functions import plain_sql as sql
 from logstrata.operators.hourly import count_across_devices, count_per_device, sum_over_devices
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw, with_types
 from logstrata.operators.profiling import missing_counts

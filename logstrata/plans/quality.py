@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logstrata import plain_sql as sql
 from logstrata import schemas
-from logstrata.functions import plain_sql as sql
 from logstrata.functions import times
 from logstrata.functions.http import STANDARD_METHODS, status_in_class
 from logstrata.functions.text import NOT_AVAILABLE, matches_whole, tidy

@@ -15,7 +15,7 @@ from logstrata.functions.addresses import DOTTED_QUAD, mask_address
 from logstrata.plans.steps import step
 from logstrata.session import overridden
 from logstrata.sources.scratch import output_folder
-from logstrata.sources.tables import read_requests, replace_table
+from logstrata.sources.tables import OVERWRITE_MODE, read_requests, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def enforce_retention(
 
     if due:
         is_due = F.coalesce(F.col("day").isin(due), F.col("day").isNull() & F.lit(None in due))
-        with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with overridden(spark, {OVERWRITE_MODE: "dynamic"}):
             masked = mask(stored.where(is_due)).hint("rebalance", "day")
             masked.write.insertInto(table, overwrite=True)
     no_rows = f"SELECT {', '.join('NULL' for _ in stored.drop('day').columns)} WHERE false"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import times
 from logstrata.functions.http import status_in_class
 from logstrata.operators.asof import next_mark_second

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import times
 from logstrata.functions.addresses import DOTTED_QUAD
 from logstrata.functions.sizes import size_hundredths, total_kb
 from logstrata.operators.enrich import with_agent_family, with_ip_block
-from logstrata.operators.parsing import PARSE_FULL_FORMAT_SQL, parse_full_lines
+from logstrata.operators.parsing import parse_full_lines
 from logstrata.operators.series import fill_gaps
 from logstrata.operators.sessions import client_events
+from logstrata.reports.fields import PARSE_FULL_FORMAT_SQL
 from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_access_lines, read_requests, read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import times
 from logstrata.operators.parsing import with_logged_second
 from logstrata.operators.percentiles import percentile, rank_values

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.operators.cleaning import parse_times, tidy_texts
-from logstrata.operators.dedup import KEY_WITH_URL
 from logstrata.operators.hourly import count_across_devices
 from logstrata.operators.parsing import parse_lines
-from logstrata.schemas import REQUEST_KEY
+from logstrata.schemas import KEY_WITH_URL, REQUEST_KEY
 from logstrata.sources.tables import read_access_lines
 
 

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import urls
 from logstrata.operators.graphs import rank_nodes, shortest_hops
 from logstrata.operators.itemsets import frequent_sets

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions.sizes import size_hundredths
 from logstrata.functions.urls import is_page_view
 from logstrata.sources.tables import read_requests

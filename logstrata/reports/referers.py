@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from logstrata.functions import urls
 from logstrata.functions.http import status_in_class
 from logstrata.functions.text import NOT_AVAILABLE
-from logstrata.operators.dedup import KEY_WITH_URL
 from logstrata.operators.joins import salt, salted_lookup
 from logstrata.operators.parsing import parse_lines, with_column_once
+from logstrata.schemas import KEY_WITH_URL
 from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_access_lines, read_requests
 from logstrata.website import SHOP, Website

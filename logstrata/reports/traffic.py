@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import times
 from logstrata.functions.http import COUNTED_METHODS, status_in_class
 from logstrata.functions.sizes import size_hundredths, total_kb

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logstrata.functions import plain_sql as sql
+from logstrata import plain_sql as sql
 from logstrata.functions import times
 from logstrata.functions.sizes import size_hundredths
 from logstrata.functions.times import HOURS_PER_WEEK

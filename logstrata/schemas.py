@@ -38,8 +38,9 @@ _CLEANSED_FIELDS = {
 }
 CLEANSED_REQUESTS = _struct(row_id=_LONG, **_CLEANSED_FIELDS)
 LATE_REQUESTS = _struct(row_id=_LONG, batch_no=_LONG, **_CLEANSED_FIELDS)
-# The cleansed job hands on a status as it was logged, which need not be a number.
-CLEANSED_CSV = _struct(row_id=_LONG, **_CLEANSED_FIELDS | {"status_code": _TEXT})
+# In cleansed CSV a status need not be a number, and a time may carry a zone, which is ignored.
+# These two columns get their types after reading.
+CLEANSED_CSV = _struct(row_id=_LONG, **_CLEANSED_FIELDS | {"datetime": _TEXT, "status_code": _TEXT})
 
 TABLES = {
     "access_lines": ACCESS_LINES,
@@ -61,6 +62,7 @@ TABLES = {
 
 # What makes two rows the same request. The URL is deliberately no part of it.
 REQUEST_KEY = ("client_ip", "datetime", "method")
+KEY_WITH_URL = (*REQUEST_KEY, "request")
 
 # Columns that go by another name in published layer files and tables.
 PUBLISHED_NAMES = {

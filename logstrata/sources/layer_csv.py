@@ -7,7 +7,7 @@ survives. Columns carry their published names in the files and plain names in fr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from logstrata.operators.cleaning import tidy_texts
+from logstrata.functions.text import tidy
 from logstrata.schemas import PUBLISHED_NAMES
 
 # Quoted line breaks keep a file from being split, so files are kept to a task's worth of rows.
@@ -37,17 +37,20 @@ def write_layer_csv(frame: DataFrame, folder: str, compression: str = "none") ->
 
 
 def read_layer_csv(
-    spark: SparkSession, folder: str, schema: StructType, *, line_breaks: bool = True
+    spark: SparkSession, folder: str, schema: StructType | None, *, line_breaks: bool = True
 ) -> DataFrame:
     """All files of a folder. A wrong header or a value of the wrong type fails the read.
 
-    Pass ``line_breaks=False`` for huge files from elsewhere whose texts hold no line break;
-    Spark can then split them.
+    Without a ``schema`` the types are inferred, at the cost of a further pass. Pass
+    ``line_breaks=False`` for huge files from elsewhere whose texts hold no line break; Spark can
+    then split them.
     """
-    published = StructType(
-        [StructField(PUBLISHED_NAMES.get(c.name, c.name), c.dataType) for c in schema]
+    reader = spark.read.options(
+        inferSchema=True, enforceSchema=False, mode="FAILFAST", multiLine=line_breaks, **_DIALECT
     )
-    reader = spark.read.schema(published).options(
-        enforceSchema=False, mode="FAILFAST", multiLine=line_breaks, **_DIALECT
-    )
-    return tidy_texts(with_plain_names(reader.csv(folder)))
+    if schema:
+        published = [StructField(PUBLISHED_NAMES.get(c.name, c.name), c.dataType) for c in schema]
+        reader = reader.schema(StructType(published))
+    rows = with_plain_names(reader.csv(folder))
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns({name: tidy(rows[name]) for name in texts})

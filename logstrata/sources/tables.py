@@ -9,8 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logstrata import schemas
+from logstrata.session import overridden
 from logstrata.sources.files import Location
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 # By default a file stream skips files dated a week before the newest one that it has seen.
 _NEVER_TOO_OLD = "36500d"
 # A backlog is worked off in batches of this size, each of which saves its progress.
@@ -56,7 +59,8 @@ def replace_table(rows: DataFrame, name: str, folder: str, *partition_by: str) -
     writer = rows.write
     if partition_by:
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.saveAsTable(name, "parquet", "overwrite", path=folder)
+    with overridden(rows.sparkSession, {OVERWRITE_MODE: "static"}):
+        writer.saveAsTable(name, "parquet", "overwrite", path=folder)
     return rows.sparkSession.table(name)
 
 

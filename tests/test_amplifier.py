@@ -7,9 +7,10 @@ import pytest
 from logstrata import schemas
 from logstrata.operators.amplify import amplify
 from logstrata.plans.amplifier import amplify_log
+from logstrata.reports.direct import count_lines_by_hour
 from logstrata.sources.log_files import read_lines
 from tests import naive
-from tests.support import at, frame, log_line, numbered, tuples
+from tests.support import at, dicts, frame, log_line, numbered, tuples
 
 # The URL repeats the digits of the day and the octet, and the method, to show that it stays.
 URL = "/04/255/GET"
@@ -68,3 +69,12 @@ def test_each_run_appends_lines_that_the_raw_layer_can_read(spark, awkward_dir,
     written = tuples(read_lines(spark, str(tmp_path / "logs")))
     assert len(written) == 2 * 1000 * 40
     assert written == tuples(runs[0].union(runs[1]).select("value"))
+
+
+def test_amplified_lines_are_well_formed_and_fill_the_drawn_hours(spark):
+    lines = amplify(template(spark, [log_line()] * 110), 3000)
+    report = dicts(count_lines_by_hour(lines))
+    drawn = {f"2024-03-{day:02d} {hour}" for day in (4, *range(10, 32)) for hour in range(12)}
+    assert {row["day_hour"] for row in report} == drawn
+    for row in report:
+        assert row["no_of_clients"] == row["count_of_records"] == row["no_get"] + row["no_post"]

@@ -11,11 +11,12 @@ from pyspark import TaskContext
 
 from logstrata import schemas
 from logstrata.operators import cleaning, hourly
-from logstrata.operators.dedup import KEY_WITH_URL, one_per_key
+from logstrata.operators.dedup import one_per_key
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw
 from logstrata.plans import layers
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, OUTPUTS, PER_DEVICE, RAW, Lake
 from logstrata.plans.steps import StepFailed
+from logstrata.schemas import KEY_WITH_URL
 from logstrata.sources.tables import read_access_lines, read_requests
 from tests import naive
 from tests.support import (
@@ -180,11 +181,16 @@ def test_layers_can_be_handed_over_as_csv(spark, lake, logs, tmp_path):
     assert tuples(third.read(ACROSS_DEVICE)) == HOURS
 
 
-def test_a_cleansed_csv_with_a_status_that_is_no_number_is_accepted(spark, lake, tmp_path):
-    layers.load_raw(lake, write_logs(tmp_path / "logs", [log_line(status="-")]))
-    layers.load_cleansed(lake)
-    layers.load_curated_details(lake, str(lake.csv_folder(CLEANSED)))
-    assert tuples(lake.read(CURATED).select("status_code", "size_in_kb")) == [(None, 1.0)]
+def test_cleansed_csv_may_hold_zoned_times_and_a_status_that_is_no_number(lake, tmp_path):
+    header = (schemas.PUBLISHED_NAMES.get(name, name) for name in schemas.CLEANSED_REQUESTS.names)
+    (tmp_path / "cleansed.csv").write_text(
+        f"{','.join(header)}\n"
+        "0,10.0.0.1,2024-03-04T00:00:00.000Z,GET,/,NA,1.0,NA,a,N\n"
+        "8589934592,10.0.0.2,2024-03-04T00:00:00.000+03:30,GET,/,200,,NA,a,N\n"
+    )
+    layers.load_curated_details(lake, str(tmp_path / "cleansed.csv"))
+    curated = lake.read(CURATED).select("row_id", "datetime", "status_code")
+    assert tuples(curated) == [(0, START, None), (2**33, START, 200)]
 
 
 def test_a_restart_keeps_finished_layers_and_redoes_a_half_written_one(spark, lake, logs):

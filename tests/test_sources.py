@@ -45,6 +45,13 @@ def test_csv_keeps_every_mix_of_special_characters(spark, tmp_path, line_breaks)
     assert_rows(read.select(*rows[0]), (map(naive.tidy, row.values()) for row in rows))
 
 
+def test_csv_types_can_be_inferred(spark, tmp_path):
+    (tmp_path / "layer.csv").write_text("row_id,client/ip,size_in_KB\n1, a ,0.5\n2,,\n")
+    read = read_layer_csv(spark, str(tmp_path), None)
+    assert read.dtypes == [("row_id", "int"), ("client_ip", "string"), ("size_in_kb", "double")]
+    assert tuples(read) == [(1, "a", 0.5), (2, None, None)]
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("a,b,c,d,e,f,g,h,i\n1,2,3,4,5,6,7,8,9\n")
     with pytest.raises(Exception, match="header does not conform"):
