@@ -32,7 +32,8 @@ def find_twins(members: DataFrame, least_similarity: float, least_size: int) ->
 
     The banding suits a ``least_similarity`` of 0.8 or more; below that, more twins are missed.
     """
-    members = materialize(members.select("owner", "item").distinct())
+    # With an owner's items side by side, its long signature is shuffled once and not per item.
+    members = materialize(members.select("owner", "item").distinct().hint("rebalance", "owner"))
     found: list[DataFrame] = []
 
     def search(seekers: DataFrame, buckets: DataFrame, sizes: Iterable[int]) -> DataFrame | None:

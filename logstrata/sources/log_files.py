@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from logstrata.functions.times import from_epoch_seconds
 from logstrata.sources.tables import BYTES_PER_BATCH, arriving_files
 
+# A compressed file can only be read by one task.
+LINES_PER_COMPRESSED_FILE = 250_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` per line of a log file, or of all files in and below a folder."""
@@ -56,4 +59,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def append_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
     """Add the ``value`` of every row to a folder of text files."""
-    lines.select("value").write.mode("append").text(folder, compression=compression)
+    writer = lines.select("value").write.mode("append")
+    if compression != "none":
+        writer = writer.option("maxRecordsPerFile", LINES_PER_COMPRESSED_FILE)
+    writer.text(folder, compression=compression)

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from logstrata.functions import times
 from logstrata.functions.http import status_in_class
 from logstrata.operators.asof import next_mark_second
-from logstrata.operators.joins import upserted
-from logstrata.operators.sessions import client_events
+from logstrata.operators.joins import LookupTable, salt, upserted
+from logstrata.operators.sessions import client_events, slot
 from logstrata.schemas import CLEANSED_REQUESTS
-from logstrata.sources.scratch import cached
+from logstrata.sources.scratch import cached, materialize
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
 
@@ -112,17 +112,23 @@ class ErrorRetries(StreamJob):
             times.from_epoch_seconds("second").alias("failed_at"),
             F.lit(None).cast("timestamp_ntz").alias("recovered_at"),
         )
-        errors = self.outcomes.read(days, new_errors.schema).unionByName(new_errors)
-        failing = errors.select(_ATTEMPT).distinct()
-        matched = next_mark_second(
-            errors.withColumn("second", times.epoch_seconds("failed_at")),
-            self.successes.read(days).join(failing, _ATTEMPT, "left_semi"),
-            keys=_ATTEMPT,
-            after=(1, RETRY_WITHIN),
-            spread_by="row_id",
+        errors = materialize(
+            self.outcomes.read(days, new_errors.schema)
+            .unionByName(new_errors)
+            .withColumn("second", times.epoch_seconds("failed_at"))
         )
+        retries = _near_errors(self.successes.read(days), errors)
+        matched = next_mark_second(errors, retries, _ATTEMPT, (1, RETRY_WITHIN), "row_id")
         recovered_at = F.least("recovered_at", times.from_epoch_seconds("mark_second"))
-        return matched.withColumn("recovered_at", recovered_at).select(errors.columns)
+        return matched.withColumn("recovered_at", recovered_at).select(new_errors.columns)
+
+
+def _near_errors(successes: DataFrame, errors: DataFrame) -> DataFrame:
+    """The few successes in the same or the next five minutes of the clock as a like error."""
+    own = slot(RETRY_WITHIN)
+    watched = errors.select(*_ATTEMPT, F.explode(F.array(own, own + 1)).alias("slot")).distinct()
+    keys, slotted = watched.columns, successes.select("*", own)
+    return LookupTable.scanned(watched).join_to(slotted, keys, salt("second"))
 
 
 def _day(shift: int = 0) -> Column:

@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 from logstrata.session import overridden
 from logstrata.sources.versioned import VersionedTable
 
-# RocksDB keeps state off the heap, and a batch then saves only its changes to the checkpoint.
+# RocksDB keeps state off the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Saving only a log of changes makes batches quick, but every start has to replay that log. So it
+# suits a query that keeps running, and not one that is started for each backlog.
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass
@@ -50,7 +52,8 @@ class StreamJob(ABC):
         """Go on from the checkpoint: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with overridden(stream.sparkSession, _STATE_STORE):
+        settings = _STATE_STORE | {_LOG_CHANGES: "true" if interval else "false"}
+        with overridden(stream.sparkSession, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

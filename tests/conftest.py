@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The rest only makes thousands of tiny jobs start sooner.
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
             ),
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "5000",

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from logstrata.jobs import STREAM_JOBS
 from logstrata.session import overridden
@@ -46,12 +47,18 @@ class Feed:
     def job(self) -> StreamJob:
         return self.kind(self.spark, str(self.folder), **self.settings)
 
+    def stream(self) -> DataFrame:
+        return stream_table(self.spark, str(self.inbox), self.kind.input_schema)
+
     def run(self) -> None:
-        self.job().catch_up(stream_table(self.spark, str(self.inbox), self.kind.input_schema))
+        self.job().catch_up(self.stream())
 
-    def deliver(self, rows: list[dict]) -> StreamJob:
+    def drop(self, rows: list[dict]) -> None:
         table = arrow_table(rows, self.kind.input_schema)
         pq.write_table(table, self.inbox / f"{next(self._numbers)}.parquet")
+
+    def deliver(self, rows: list[dict]) -> StreamJob:
+        self.drop(rows)
         self.run()
         return self.job()
 
@@ -176,6 +183,16 @@ def test_late_successes_withdraw_an_alert(feed):
     assert alerts.deliver([hit()]).result().count() == 0
 
 
+def test_a_job_can_change_between_catching_up_and_running_on(feed):
+    alerts = feed(ErrorAlerts)
+    alerts.deliver([hit(status_code=500)])
+    alerts.drop([hit(status_code=501)])
+    running = alerts.job().start(alerts.stream(), "1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert alerts.deliver([hit(status_code=502)]).result().first().error_count == 3
+
+
 def test_retries_are_matched_in_any_order_of_arrival(feed, requests):
     attempts = naive.grouped(
         (row for row in requests if row["datetime"]),
