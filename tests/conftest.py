@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
             ),
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )

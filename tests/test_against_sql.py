@@ -1,6 +1,7 @@
 """Every job that has a ``*_SQL`` constant beside it returns what DuckDB makes of that."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -38,9 +39,31 @@ CONVERTING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_dir, awkward_dir, empty_dir) -> dict[tuple, Future]:
+    """The outcome of every selected case of the test below.
+
+    A case mostly waits for tiny Spark jobs, so they run side by side, each in a session and a
+    database of its own.
+    """
+    folders = {"shop": shop_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(tables: str, name: str) -> None:
+        session, folder = spark.newSession(), folders[tables]
+        session.sql(f"CREATE DATABASE {tables}_{name}")
+        session.catalog.setCurrentDatabase(f"{tables}_{name}")
+        assert_matches_sql(TABLE_JOBS[name](session, folder), STATEMENTS[name], folder)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(TABLE_JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["shop", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
