@@ -144,7 +144,7 @@ class Lake:
             return self._published[output]
         name, folder = self.table_name(output), self.table_folder(output)
         if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, str(folder), "parquet")
+            self.spark.catalog.createTable(name, folder.absolute, "parquet")
         elif not folder.holds(self._location_of(name)):
             return with_plain_names(self.spark.read.parquet(str(folder)))
         return with_plain_names(self.spark.table(name))

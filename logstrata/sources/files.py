@@ -31,6 +31,11 @@ class Location:
         """The last piece of the path."""
         return self._path.getName()
 
+    @property
+    def absolute(self) -> str:
+        """The full path and scheme. A catalog would resolve a relative one in its warehouse."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._system.exists(self._path)
@@ -83,7 +88,7 @@ class Location:
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def _as_prefix(self) -> str:
-        return self._system.makeQualified(self._path).toString().rstrip("/") + "/"
+        return self.absolute.rstrip("/") + "/"
 
 
 class OwnFolder(Location):

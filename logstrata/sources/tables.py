@@ -56,19 +56,20 @@ def stream_table(
 
 def replace_table(rows: DataFrame, name: str, folder: str, *partition_by: str) -> DataFrame:
     """Make the rows the content of a catalog table whose Parquet files lie in a folder."""
-    writer = rows.write
+    spark, writer = rows.sparkSession, rows.write
     if partition_by:
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    with overridden(rows.sparkSession, {OVERWRITE_MODE: "static"}):
-        writer.saveAsTable(name, "parquet", "overwrite", path=folder)
-    return rows.sparkSession.table(name)
+    with overridden(spark, {OVERWRITE_MODE: "static"}):
+        writer.saveAsTable(name, "parquet", "overwrite", path=Location(spark, folder).absolute)
+    return spark.table(name)
 
 
 def attach_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> DataFrame:
     """Replace a catalog table by one over the Parquet files already in a folder, if any."""
-    Location(spark, folder).make_folder()
+    location = Location(spark, folder)
+    location.make_folder()
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-    return spark.catalog.createTable(name, folder, "parquet", schema)
+    return spark.catalog.createTable(name, location.absolute, "parquet", schema)
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

@@ -60,6 +60,16 @@ def test_a_report_runs_on_the_layers_of_another_site(spark, run, logs, tmp_path)
     assert tuples(hosts.select("host", "request_count")) == [("b.example", "1")]
 
 
+def test_paths_may_be_relative_and_hold_spaces(spark, run, logs, tmp_path, awkward_dir):
+    lake = os.path.relpath(tmp_path / "my lake")
+    run("raw", os.path.relpath(logs), lake)
+    run("cleansed", lake)
+    spark.sql("DROP TABLE cleansed_log_details")
+    assert "3 rows" in run("show", lake, "cleansed")
+    run("run", "validate_cleansed_rows", os.path.relpath(awkward_dir), lake)
+    assert spark.table("validated_requests").count() > 0
+
+
 def test_log_files_can_be_streamed(spark, run, logs, tmp_path):
     os.utime(logs / "access.log", (0, START.replace(tzinfo=UTC).timestamp()))
     run("stream", "lines_to_curated", logs.parent, tmp_path / "job", "--text")
