@@ -55,10 +55,14 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create or overwrite a small file."""
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(content)
+
     def write_json(self, content: Any) -> None:
         """Create or overwrite a small JSON file."""
-        with closing(self._system.create(self._path, True)) as stream:
-            stream.write(json.dumps(content, indent=1).encode())
+        self.write_bytes(json.dumps(content, indent=1).encode())
 
     def create_json(self, content: Any) -> None:
         """Make a new JSON file appear whole or not at all; fail if the name is taken."""

@@ -5,14 +5,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.sources.files import Location
+from logstrata.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,9 +48,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor and gives the planner real sizes.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = shared_folder(spark).new_folder("scratch", lasting=False)
+    frame.write.mode("append").parquet(str(folder))
+    stored = spark.read.schema(frame.schema).parquet(str(folder))
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of frames that :func:`materialize` returned, once nothing will read them."""
+    for frame in stored:
+        _folder_of.pop(frame).remove()
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` a frame for the length of a ``with`` block."""
+    stored = materialize(frame)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
