@@ -37,6 +37,10 @@ class NeighbourVote:
     labels: np.ndarray
     neighbours: int
 
+    def place(self, texts: pa.Array) -> np.ndarray:
+        """Each text's direction in the latent space."""
+        return _on_grid(_unit(term_vectors(texts) @ self.basis))
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The similarity-weighted share of label 1 among each text's nearest examples.
 
@@ -46,7 +50,7 @@ class NeighbourVote:
         """
         if not len(self.labels):
             return np.ones(len(texts))
-        points = _on_grid(_unit(term_vectors(texts) @ self.basis))
+        points = self.place(texts)
         last_place = max(len(self.labels) - self.neighbours, 0)
         scores = np.zeros(len(texts))
         for start in range(0, len(points), _ROWS_PER_BLOCK):

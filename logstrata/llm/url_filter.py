@@ -172,3 +172,17 @@ def _probe(file: str, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray,
         askers, found = np.repeat(np.arange(len(keys)), counts), entries.take(ranges(first, counts))
         equal = pc.equal(found["rule"], keys.take(askers)).to_numpy(zero_copy_only=False)
         return askers[equal], found["verdict"].to_numpy(zero_copy_only=False)[equal]
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(domain, start, verdict) AS (VALUES {", ".join(map(repr, CRAWL_RULES))}),
+urls AS (
+    SELECT page_id, row_number() OVER () AS row_no,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
+"""

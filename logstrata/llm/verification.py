@@ -54,7 +54,7 @@ def confirmed_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     layout = store(_count_blocks(members))
     crowded = layout.frame.where(F.col("probe_blocks") > 2).select("circle")
     if layout.row_count and not crowded.isEmpty():
-        thinned = store(_without_hopeless(members, crowded, texts, likeness)).frame
+        thinned = store(without_hopeless(members, crowded, texts, likeness)).frame
         release(members, layout.frame)
         members, layout = thinned, store(_count_blocks(thinned))
     cells = _deal_to_cells(members, layout).join(texts, "id").drop("id")
@@ -91,7 +91,7 @@ def _deal_to_cells(members: DataFrame, layout: LookupTable) -> DataFrame:
     )
 
 
-def _without_hopeless(
+def without_hopeless(
     members: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Drop the members of crowded circles that can't reach the threshold with any other component.
