@@ -1,19 +1,29 @@
 """From banded signatures to groups of alike texts, without listing the pairs of a bucket."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstrata.llm.arrays import run_starts
 from logstrata.llm.runtime import as_lookup, store
 from logstrata.llm.union_find import components
 from logstrata.llm.verification import Likeness, confirmed_links
 from logstrata.operators.joins import LookupTable
 from logstrata.sources.scratch import release
 
+_TEXTS_PER_SHARE = 100_000
+_SHARES_PER_CORE = 64
+_BATCHES_AT_ONCE = 12
+
 
 def alike_groups(
-    sketches: DataFrame, fetch: Callable[[LookupTable], DataFrame], likeness: Likeness
+    sketches: LookupTable, fetch: Callable[[LookupTable], DataFrame], likeness: Likeness
 ) -> LookupTable:
     """The ``id`` and smallest ``component`` id of every text that is alike to another.
 
@@ -41,15 +51,43 @@ def alike_groups(
     return groups
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of every bucket that has several. Adaptive execution splits a hot bucket."""
-    entries = sketches.select("id", "size", F.explode("bands").alias("bucket"))
-    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
+def _shared_buckets(sketches: LookupTable) -> DataFrame:
+    """The members of every bucket that has several, and their ``count`` up to three.
+
+    Nearly all buckets have one member, so the keys are counted in packed arrays and not as rows.
+    Each task passes on at most three copies of a key, however hot it is.
+    """
+    cores = sketches.frame.sparkSession.sparkContext.defaultParallelism
+    shares = max(math.ceil(sketches.row_count / _TEXTS_PER_SHARE), _SHARES_PER_CORE * cores)
+    shared = store(
+        sketches.frame.select("bands")
+        .mapInArrow(partial(_deal_keys, shares), "share long, keys binary")
+        .groupBy("share")
+        .applyInArrow(_repeated_keys, "bucket long, count long")
+    )
+    entries = sketches.frame.select("id", "size", F.explode("bands").alias("bucket"))
     members = store(entries.join(as_lookup(shared), "bucket"))
     release(shared.frame)
     return members.frame
 
 
+def _deal_keys(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = np.uint64(2**64 // shares + 1)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        keys = np.concatenate([batch["bands"].flatten() for batch in some]).view(np.uint64)
+        keys.sort()
+        keys = np.concatenate([keys[:3], keys[3:][keys[3:] != keys[:-3]]])
+        starts = np.flatnonzero(run_starts(keys // width))
+        packed = [own.tobytes() for own in np.split(keys, starts[1:])]
+        yield pa.record_batch({"share": (keys[starts] // width).view(np.int64), "keys": packed})
+
+
+def _repeated_keys(share: pa.Table) -> pa.Table:
+    keys = np.frombuffer(b"".join(share["keys"].to_pylist()), np.int64)
+    buckets, counts = np.unique(keys, return_counts=True)
+    return pa.table({"bucket": buckets[counts > 1], "count": np.minimum(counts[counts > 1], 3)})
+
+
 def _around_smallest(members: DataFrame) -> DataFrame:
     """Among texts with a common core, the smallest has the least of its own and links the most."""
     smallest = F.min(F.struct("size", "id"))["id"].alias("circle")

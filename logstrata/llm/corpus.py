@@ -38,7 +38,8 @@ def document_key() -> Column:
     Rows without an id sort last. Joining on it is safe where ids are null or repeated.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_EVERY_ID))
-    return F.struct(rank.alias("rank"), F.xxhash64("doc_id", "text").alias("content"))
+    # With the very type that it has when read back from Parquet, joins reuse its partitioning.
+    return F.struct(rank, F.xxhash64("doc_id", "text")).cast("struct<rank: long, content: long>")
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:

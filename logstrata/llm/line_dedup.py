@@ -104,11 +104,11 @@ def _surviving_lines(docs: DataFrame, rule: FuzzyLines) -> DataFrame:
         .agg(F.min(F.struct("key", "line_no")).alias("place"))
         .select("place", F.octet_length("line").alias("size"), bands("line").alias("bands"))
         .withColumn("id", F.monotonically_increasing_id())
-    ).frame
+    )
 
     def fetch(ids: LookupTable) -> DataFrame:
         wanted = (
-            distinct.join(as_lookup(ids), "id")
+            distinct.frame.join(as_lookup(ids), "id")
             .groupBy("place.key")
             .agg(F.collect_list(F.struct("id", "place.line_no")).alias("wanted"))
         )
@@ -117,17 +117,19 @@ def _surviving_lines(docs: DataFrame, rule: FuzzyLines) -> DataFrame:
             texts = F.transform("wanted.line_no", lambda no: F.get(every, no))
             return F.arrays_zip("wanted.id", texts)
 
-        picked = F.inline(let(lines_of(F.col("text")), pick))
-        return keyed.dropDuplicates(["key"]).join(wanted, "key").select(picked).toDF("id", "text")
+        # There is at most one row for each id, and it is less than twice as wide.
+        holding = keyed.join(as_lookup(LookupTable(wanted, ids.row_count, 2 * ids.size)), "key")
+        picked = holding.select(F.inline(let(lines_of(F.col("text")), pick)))
+        return picked.toDF("id", "text").distinct()
 
     groups = alike_groups(distinct, fetch, rule.likeness)
     survivors = store(
-        distinct.join(as_lookup(groups), "id", "left")
+        distinct.frame.join(as_lookup(groups), "id", "left")
         .groupBy(F.coalesce("component", "id"))
         .agg(F.min("place").alias("place"))
         .select("place.*")
     )
-    release(distinct, groups.frame)
+    release(distinct.frame, groups.frame)
     return survivors.frame
 
 

@@ -74,21 +74,23 @@ def _judge(docs: DataFrame, rule: NearCopies) -> DataFrame:
         .groupBy("digest", "size")
         .agg(F.min(F.struct("key", "doc_id")).alias("first"), F.first("bands").alias("bands"))
         .withColumn("id", F.monotonically_increasing_id())
-    ).frame
+    )
 
     def fetch(ids: LookupTable) -> DataFrame:
-        wanted = store(classes.join(as_lookup(ids), "id").select("id", "first.key"))
-        return keyed.join(as_lookup(wanted), "key").select("id", "text")
+        wanted = classes.frame.join(as_lookup(ids), "id").select("id", "first.key")
+        # There is one row for each id, and it is less than twice as wide.
+        holding = keyed.join(as_lookup(LookupTable(wanted, ids.row_count, 2 * ids.size)), "key")
+        return holding.select("id", "text").distinct()
 
     groups = alike_groups(classes, fetch, rule.likeness)
-    grouped = classes.join(as_lookup(groups), "id", "left")
+    grouped = classes.frame.join(as_lookup(groups), "id", "left")
     leaders = store(
         grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("lead"))
     )
     grouped = grouped.withColumn("component", F.coalesce("component", "id"))
     led = leaders.join_to(grouped, ["component"], salt("id"), "left")
     by_digest = store(led.select("digest", F.coalesce("lead", "first").alias("lead")))
-    release(classes, groups.frame, leaders.frame)
+    release(classes.frame, groups.frame, leaders.frame)
 
     lead = F.coalesce("lead", F.struct("key", "doc_id"))
     distinct = sketched.drop("bands").distinct()

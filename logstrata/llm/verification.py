@@ -21,10 +21,12 @@ from logstrata.operators.joins import LookupTable, salt, salted_lookup
 from logstrata.sources.scratch import release
 
 SHINGLES_PER_BLOCK = 1_000_000
+# With more blocks of probes than this, weeding a circle out costs less than comparing it.
+CROWDED_BLOCKS = 8
 # Every member counts as so many shingles more, which bounds the members of a block too.
 _MEMBER_WEIGHT = 2_000
-_BYTES_AT_ONCE = 250_000
-_MEETINGS_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 60_000
+_MEETINGS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def confirmed_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     ship_library(members.sparkSession)
     members = store(members).frame
     layout = store(_count_blocks(members))
-    crowded = layout.frame.where(F.col("probe_blocks") > 2).select("circle")
+    crowded = layout.frame.where(F.col("probe_blocks") > CROWDED_BLOCKS).select("circle")
     if layout.row_count and not crowded.isEmpty():
         thinned = store(without_hopeless(members, crowded, texts, likeness)).frame
         release(members, layout.frame)
@@ -169,11 +171,11 @@ def _alike_rows(rows: pa.RecordBatch, likeness: Likeness) -> Iterator[tuple[np.n
     answers = holders.sizes[asked.values]
     meetings = np.add.reduceat(answers, asked.offsets[:-1])
 
-    for part in bounded_slices(meetings, _MEETINGS_AT_ONCE):
+    for part in bounded_slices(meetings + len(sets), _MEETINGS_AT_ONCE):
         span = slice(asked.offsets[part.start], asked.offsets[part.stop])
         met = holders.values[ranges(holders.offsets[asked.values[span]], answers[span])]
-        met += np.repeat(probes[part] * len(sets), meetings[part])
-        pairs, common = np.unique(met, return_counts=True)
-        one, other = np.divmod(pairs, len(sets))
+        met += np.repeat(np.arange(part.stop - part.start) * len(sets), meetings[part])
+        pairs = np.flatnonzero(counts := np.bincount(met))
+        one, other, common = probes[part][pairs // len(sets)], pairs % len(sets), counts[pairs]
         alike = 100 * common >= likeness.percent * (sizes[one] + sizes[other] - common)
         yield one[alike], other[alike]
