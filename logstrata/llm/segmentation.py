@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import Ragged, bounded_slices, code_points, offsets_of
-from logstrata.llm.corpus import read_documents
+from logstrata.llm.corpus import read_documents, with_fields
 from logstrata.llm.piece_lattice import NO_PIECE, Lattice, Vocabulary
 from logstrata.llm.runtime import in_slices, ship_library
 from logstrata.llm.tokens import vocabulary_path
