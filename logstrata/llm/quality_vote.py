@@ -17,12 +17,15 @@ from logstrata.sources.scratch import release
 
 ACCEPTED_FROM = 0.7
 MOST_EXAMPLES = 8192
-_WORD_TERMS, _SHAPE_TERMS = 512, 256
-_TERMS = _WORD_TERMS + _SHAPE_TERMS
+# A vote weighs its cosine to this power, so a few close examples outvote many distant ones.
+SHARPNESS = 8
+_WORD_TERMS, _SHAPE_TERMS, _REPETITION_TERMS = 512, 253, 3
+_TERMS = _WORD_TERMS + _SHAPE_TERMS + _REPETITION_TERMS
 # Shapes tell junk from prose in any language, so they count for more than the words themselves.
 _WORD_WEIGHT = 0.5
 _SLICE_BYTES = 4_000_000
 _ROWS_PER_BLOCK = 128
+_GRID = 4000
 
 # A word's shape: each run of capitals, other letters or digits as one letter, and signs as they are.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
@@ -57,10 +60,10 @@ class NeighbourVote:
             cosines = points[start : start + _ROWS_PER_BLOCK] @ self.examples.T
             least = np.maximum(np.partition(cosines, last_place, axis=1)[:, [last_place]], 1)
             rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = cosines[rows, voters].astype(np.float64)
+            weights = (cosines[rows, voters].astype(np.float64) / _GRID**2) ** SHARPNESS
             cast = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
-            scores[start : start + _ROWS_PER_BLOCK] = in_favour / np.maximum(cast, 1)
+            scores[start : start + _ROWS_PER_BLOCK] = in_favour / np.where(cast > 0, cast, 1)
         return scores
 
 
@@ -69,7 +72,7 @@ def fit_vote(
     labels: DataFrame,
     most_examples: int = MOST_EXAMPLES,
     dimensions: int = 32,
-    neighbours: int = 25,
+    neighbours: int = 10,
 ) -> NeighbourVote:
     """Learn the space by a truncated SVD of the labelled documents, and place them in it.
 
@@ -138,8 +141,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_vectors(texts: pa.Array) -> np.ndarray:
     """The root of each hashed term's share of a text, so that length doesn't matter.
 
-    Every word gives two terms: itself, and its shape together with whether it repeats the word
-    before it or ends a triple of words that the text has had before.
+    Every word gives three terms: itself, its shape, and whether it repeats the word before it or
+    ends a triple of words that the text has more than once.
     """
     vocabulary, words = split_words(texts)
     shapes = vocabulary.dictionary_encode()
@@ -157,8 +160,8 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
         counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
         return np.sqrt(counts / np.maximum(words.sizes, 1)[:, None]).astype(np.float32)
 
-    word_shares = _WORD_WEIGHT * shares(hashes, _WORD_TERMS)
-    return np.hstack([word_shares, shares(mix(shape_hashes + repetition), _SHAPE_TERMS)])
+    form = [shares(shape_hashes, _SHAPE_TERMS), shares(repetition, _REPETITION_TERMS)]
+    return np.hstack([_WORD_WEIGHT * shares(hashes, _WORD_TERMS), *form])
 
 
 def _repetition(words: np.ndarray) -> np.ndarray:
@@ -178,7 +181,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
     """Whole numbers whose products are exact in 32 bits, so no score depends on the batching."""
-    return np.rint(unit_vectors * 4000).astype(np.float32)
+    return np.rint(unit_vectors * _GRID).astype(np.float32)
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:

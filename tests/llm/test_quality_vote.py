@@ -48,7 +48,7 @@ def test_blocked_scores_equal_a_sort_of_all_cosines(vote):
     expected = []
     for point in vote.place(pa.array(mixed)).astype(float):
         cosines = sorted(zip(vote.examples.astype(float) @ point, vote.labels), reverse=True)
-        voters = [pair for pair in cosines if pair[0] >= cosines[vote.neighbours - 1][0]]
+        voters = [(c**8, label) for c, label in cosines if c >= cosines[vote.neighbours - 1][0]]
         expected.append(sum(c * label for c, label in voters) / sum(c for c, _ in voters))
     assert vote.scores(pa.array(mixed)).tolist() == pytest.approx(expected)
     assert 0 in expected and 1 in expected and any(0 < score < 1 for score in expected)
