@@ -58,7 +58,7 @@ def url_key(url: Column) -> Column:
 
 
 def capture_histories(captures: DataFrame) -> DataFrame:
-    """The captures with their ``url_key``, ``ordinal`` in the index and ``capture_no`` of their URL.
+    """The captures with ``url_key``, ``ordinal`` in the index and ``capture_no`` of their URL.
 
     Captures need a ``url`` and a ``timestamp`` of digits, and are ordered by key, then time, then
     their other columns as JSON. Both numbers count from 0 without gaps. A null URL is
@@ -131,7 +131,7 @@ def _sorted_runs(
     lines = chain.from_iterable(batch["line"].to_pylist() for batch in batches)
     while run := sorted(islice(lines, run_length)):
         cuts = [0, *(bisect_left(run, splitter) for splitter in splitters.value), len(run)]
-        pieces = {shard: run[low:high] for shard, (low, high) in enumerate(pairwise(cuts)) if low < high}
+        pieces = {no: run[low:high] for no, (low, high) in enumerate(pairwise(cuts)) if low < high}
         yield pa.record_batch({"shard": list(pieces), "lines": list(pieces.values())})
 
 
@@ -154,7 +154,10 @@ def _carried_over(merged: DataFrame) -> DataFrame:
     """For each shard, how many lines come before it, and how many of those have its first URL."""
     key = F.md5("url_key")
     shards = merged.groupBy("shard").agg(
-        F.count("*"), F.min_by(key, "position"), F.max_by(key, "position"), F.max_by("repeat", "position")
+        F.count("*"),
+        F.min_by(key, "position"),
+        F.max_by(key, "position"),
+        F.max_by("repeat", "position"),
     )
     rows, lines_before, open_key, open_repeats = [], 0, None, 0
     for shard, count, first_key, last_key, last_repeat in sorted(shards.collect()):

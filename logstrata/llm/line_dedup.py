@@ -22,7 +22,7 @@ _SLICE_BYTES = 80_000
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Lines are linked if their character shingles have a Jaccard similarity of ``percent`` or more.
+    """Lines are linked if the Jaccard similarity of their character shingles reaches ``percent``.
 
     With 16 bands of 5 slots, 99.8% of the pairs at exactly 80% share a bucket, and 99.99% at 85%.
     """
@@ -48,10 +48,8 @@ def dedup_lines(docs: DataFrame, rule: FuzzyLines = FuzzyLines()) -> DataFrame:
     documents without an id come last. An empty table gives no rows.
     """
     cut, lines, kept = _with_kept_lines(docs, rule)
-    counts = {
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_lines_removed": F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long"),
-    }
+    before, after = (F.coalesce(F.array_size(own), F.lit(0)).cast("long") for own in (lines, kept))
+    counts = {"n_lines": before, "n_lines_removed": before - after}
     return with_text(cut, F.array_join(kept, "\n")).withColumns(counts).drop(lines, kept)
 
 

@@ -60,7 +60,7 @@ def drop_near_copies(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep each group's first."""
+    """Group the documents that share 80% of their four-word shingles; keep each group's first."""
     return group_near_copies(read_documents(spark, data_dir), NearCopies(shingle_words=4))
 
 
@@ -68,7 +68,8 @@ def _judge(docs: DataFrame, rule: NearCopies) -> DataFrame:
     """Documents with equal sets form a class, and only the first of each class is searched for."""
     keyed = docs.select(document_key().alias("key"), "doc_id", or_empty().alias("text"))
     sketch = in_slices(partial(_sketch, rule), _SKETCH, _SLICE_BYTES)("text").alias("sketch")
-    sketched = store(keyed.select("key", "doc_id", sketch).select("key", "doc_id", "sketch.*")).frame
+    signed = keyed.select("key", "doc_id", sketch)
+    sketched = store(signed.select("key", "doc_id", "sketch.*")).frame
     classes = store(
         sketched.where(F.col("size") > 0)
         .groupBy("digest", "size")
@@ -85,7 +86,7 @@ def _judge(docs: DataFrame, rule: NearCopies) -> DataFrame:
     groups = alike_groups(classes, fetch, rule.likeness)
     grouped = classes.frame.join(as_lookup(groups), "id", "left")
     leaders = store(
-        grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("lead"))
+        grouped.dropna(subset="component").groupBy("component").agg(F.min("first").alias("lead"))
     )
     grouped = grouped.withColumn("component", F.coalesce("component", "id"))
     led = leaders.join_to(grouped, ["component"], salt("id"), "left")

@@ -97,7 +97,8 @@ def padded_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: in
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
-        .withColumns({"piece_offsets": F.col("pieces.offset"), "token_ids": F.concat(joined, padding)})
+        .withColumn("piece_offsets", F.col("pieces.offset"))
+        .withColumn("token_ids", F.concat(joined, padding))
         .drop("pieces")
     )
 

@@ -130,7 +130,8 @@ class Lattice:
         for low, high in pairwise((offsets_of(np.bincount(depth)) + 1).tolist()):
             arcs = slice(first_arc[low], first_arc[high])
             weight[arcs] += forward[origin[arcs]]
-            forward[low:high] = np.logaddexp.reduceat(weight[arcs], first_arc[low:high] - arcs.start)
+            starts = first_arc[low:high] - arcs.start
+            forward[low:high] = np.logaddexp.reduceat(weight[arcs], starts)
 
         # Whole numbers add up exactly, so a chunk's chances don't depend on the rest of the batch.
         running = offsets_of((np.exp(weight - forward[target]) * _CERTAIN).astype(np.int64))
@@ -138,7 +139,9 @@ class Lattice:
         bound[first_arc[2:] - 1] = _CERTAIN
         return cls(node_after[chunks.offsets[1:] - 1], first_arc, origin, length, piece, bound)
 
-    def sample_backward(self, chunks: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    def sample_backward(
+        self, chunks: np.ndarray, ends: np.ndarray, seeds: np.ndarray
+    ) -> np.ndarray:
         """Draw a path for each use of a chunk; give the piece that ends at each character, if any.
 
         Each draw is a hash of the use's seed and the position, so there is no generator state.

@@ -19,6 +19,7 @@ from logstrata.llm.weak_labels import WeakClassifier, fit_weak_classifier
 ACCEPTED_ABOVE = 0.6
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 _CONTEXT_CHARS = 32
+_GLUE = r"[\p{L}\p{N}/]"
 
 
 def fit_span_classifier(docs: DataFrame) -> WeakClassifier:
@@ -114,7 +115,7 @@ def _candidates(text: Column) -> Column:
         strides = F.transform(matches, lambda match, no: F.length(gaps[no]) + F.length(match))
         return F.transform(
             running_before(strides, lambda one, other: one + other),
-            lambda offset, no: _describe(found["kind"], offset, gaps[no], matches[no], gaps[no + 1]),
+            lambda start, no: _describe(found["kind"], start, gaps[no], matches[no], gaps[no + 1]),
         )
 
     return F.flatten(F.transform(F.array_compact(F.array(*map(search, KINDS))), locate))
@@ -126,7 +127,7 @@ def _describe(kind: Column, offset: Column, before: Column, span: Column, after:
     traits = {
         "length": F.least(F.floor(F.log2(F.length(span))), F.lit(6)),
         "assigned": context.rlike("""[:=]\\s*["']?\\z"""),
-        "glued": context.rlike(r"[\p{L}\p{N}/]\z") | F.left(after, F.lit(1)).rlike(r"[\p{L}\p{N}/]"),
+        "glued": context.rlike(rf"{_GLUE}\z") | F.left(after, F.lit(1)).rlike(_GLUE),
     }
 
     def with_votes(votes: Column) -> Column:
@@ -162,13 +163,15 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rewrite(ordered: Column, encoded: Column) -> Column:
         def up_to(span: Column, covered: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= covered, F.concat(cut(encoded, covered, span["start"]), tag))
+            gap = cut(encoded, covered, span["start"])
+            return F.when(span["start"] >= covered, F.concat(gap, tag))
 
         ends = ordered["end"]
         pieces = F.zip_with(ordered, running_before(ends, lambda a, b: F.greatest(a, b)), up_to)
         return F.concat(F.array_join(pieces, ""), cut(encoded, F.array_max(ends), F.length(text)))
 
-    by_start = F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in ("start", "end", "kind"))))
+    fields = ("start", "end", "kind")
+    by_start = F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in fields)))
     return let(
         F.sort_array(by_start),
         lambda ordered: let(F.encode(text, "UTF-32"), lambda encoded: rewrite(ordered, encoded)),

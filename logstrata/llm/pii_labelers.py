@@ -31,7 +31,7 @@ _GIVEN_NAMES = """
 _NOT_PEOPLE = "Avenue Bank City Company Das Der Die Inc Les Los New Road Street The University"
 # Words that introduce a person, and words that introduce a number which is nobody's.
 _TITLES = "Dear Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
-_IMPERSONAL = "build checksum commit doi hash invoice isbn md5 order release sha1 sha256 sku version"
+_IMPERSONAL = "build checksum commit doi hash invoice isbn md5 order release sha256 sku version"
 
 
 def _one_of(words: str) -> str:
@@ -111,6 +111,7 @@ def _looks_random(span: Column) -> Column:
 
 
 _MAILBOX_SIGN = "[A-Za-z0-9._%+-]"
+_LABEL = "[A-Za-z0-9-]++"
 _KEY_SIGN = "[A-Za-z0-9_-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
@@ -118,7 +119,7 @@ KINDS = (
     Kind(
         "email",
         trigger="@",
-        pattern=rf"(?:\G|(?<!{_MAILBOX_SIGN})){_MAILBOX_SIGN}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=rf"(?:\G|(?<!{_MAILBOX_SIGN})){_MAILBOX_SIGN}++@{_LABEL}(?:\.{_LABEL})++",
         well_formed=lambda span: F.lit(True),
         cues="contact correo courriel e-mail email mail mailto write",
         listed=rf"(?i)@{_one_of(_PROVIDERS)}[0-9]*\.",

@@ -70,9 +70,9 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    worded_lines = F.filter(lines_of(text), has_word)
+    worded = F.filter(lines_of(text), has_word)
     return with_fields(
-        docs, let(words_of(text), lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+        docs, let(words_of(text), lambda words: let(worded, lambda lines: counts(words, lines)))
     )
 
 
@@ -91,8 +91,9 @@ def adaptive_thresholds(
     A source with fewer than ``least_group`` texts in a language is too small to be its own
     yardstick, and gets the thresholds of that language's merged sketches.
     """
-    scopes = F.posexplode(F.array(_group("lang"), _group("lang", "source"))).alias("detail", "scope")
-    scoped = materialize(sketches.select("*", _group("lang", "source").alias("group"), scopes))
+    group = _group("lang", "source")
+    scopes = F.posexplode(F.array(_group("lang"), group)).alias("detail", "scope")
+    scoped = materialize(sketches.select("*", group.alias("group"), scopes))
     keys = ["scope", "metric"]
     quartiles = quantile_sketch.quantiles(
         quantile_sketch.merge(scoped, keys), keys, {"lower": 0.25, "upper": 0.75}
@@ -138,7 +139,8 @@ def apply_rules(
     words = F.col("n_words")
     failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
     outlying = F.array_compact(F.array(*map(if_outlying, metrics)))
-    verdict = {"base_failed": failed, "kept": ~failed & (F.size(outlying) == 0), "outlying": outlying}
+    kept = ~failed & (F.size(outlying) == 0)
+    verdict = {"base_failed": failed, "kept": kept, "outlying": outlying}
     return joined.withColumns(verdict).drop(*names.values())
 
 
@@ -180,14 +182,16 @@ def _words_in_repeated_triples(words: Column) -> Column:
     """Sorting a text's triples brings equal ones together, with no comparison of all pairs."""
 
     def triple(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("run"), at.alias("at"))
+        run = F.concat_ws(" ", word, words[at + 1], words[at + 2])
+        return F.struct(run.alias("run"), at.alias("at"))
 
     def covered(triples: Column) -> Column:
         def repeated(one: Column, no: Column) -> Column:
             before, after = F.get(triples, no - 1), F.get(triples, no + 1)
             return (one["run"] == before["run"]) | (one["run"] == after["run"])
 
-        places = F.transform(F.filter(triples, repeated)["at"], lambda at: F.array(at, at + 1, at + 2))
+        starts = F.filter(triples, repeated)["at"]
+        places = F.transform(starts, lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))

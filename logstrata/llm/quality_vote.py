@@ -27,7 +27,7 @@ _SLICE_BYTES = 4_000_000
 _ROWS_PER_BLOCK = 128
 _GRID = 4000
 
-# A word's shape: each run of capitals, other letters or digits as one letter, and signs as they are.
+# A word's shape: each run of capitals, other letters or digits as one letter, and all its signs.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
 
 

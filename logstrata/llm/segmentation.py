@@ -1,4 +1,4 @@
-"""Sampled SentencePiece segmentations for subword regularisation (Kudo, 2018), and their decoding."""
+"""Sampled SentencePiece segmentations for subword regularisation (Kudo, 2018), and decoding."""
 
 from functools import lru_cache, partial
 from pathlib import Path
@@ -51,7 +51,8 @@ def decoded(spark: SparkSession, piece_ids: Column, model: str) -> Column:
     """The text that the ids spell. Control ids spell nothing, and broken UTF-8 becomes U+FFFD."""
     ship_library(spark)
     shared = spark.sparkContext.broadcast(Path(model).read_bytes())
-    return F.arrow_udf(lambda ids: decode(_worker_vocabulary(shared.value), ids), "string")(piece_ids)
+    spell = F.arrow_udf(lambda ids: decode(_worker_vocabulary(shared.value), ids), "string")
+    return spell(piece_ids)
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def encode(vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: fl
     chunks_per_text = np.diff(np.searchsorted(cuts, characters.offsets))
     chunk_seeds = np.repeat(seeds - characters.offsets[:-1], chunks_per_text)
     lattice = Lattice.filter_forward(distinct, vocabulary, alpha)
-    return _spell_out(vocabulary, characters, lattice.sample_backward(chunks, cuts[1:], chunk_seeds))
+    pieces = lattice.sample_backward(chunks, cuts[1:], chunk_seeds)
+    return _spell_out(vocabulary, characters, pieces)
 
 
 def decode(vocabulary: Vocabulary, piece_ids: pa.Array) -> pa.Array:

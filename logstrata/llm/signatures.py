@@ -85,7 +85,7 @@ def superminhash(sets: Ragged, length: int) -> np.ndarray:
         offers = (draws & _LOW_HALF) | np.uint64(rank << 32)
         np.minimum.at(signatures.reshape(-1), owners * length + slots, offers)
         unfinished = (signatures.max(axis=1) == unset)[owners]
-        seeds, owners, order_starts = seeds[unfinished], owners[unfinished], order_starts[unfinished]
+        seeds, owners, order_starts = (own[unfinished] for own in (seeds, owners, order_starts))
     return signatures
 
 

@@ -106,4 +106,5 @@ def _ignores_spaces(definition: dict) -> bool:
 
     local = all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
     spaced = any(len(token["content"].split()) != 1 for token in definition["added_tokens"])
-    return local and not spaced and steps("pre_tokenizer", "pretokenizers")[:1] == [_SPLIT_AT_SPACES]
+    splits = steps("pre_tokenizer", "pretokenizers")[:1] == [_SPLIT_AT_SPACES]
+    return local and splits and not spaced

@@ -42,7 +42,7 @@ _SLICE_BYTES = 200_000
 
 @dataclass(frozen=True)
 class DigestTable:
-    """A stored rule list. File ``n`` holds the digests that leave the remainder ``n``, if any do."""
+    """A stored rule list. File ``n`` holds the digests that leave the remainder ``n``, if any."""
 
     folder: str
     files: list[str | None]
@@ -163,7 +163,7 @@ def _best_rules(table: DigestTable, default: str, hosts: pa.Array, paths: pa.Arr
 
 
 def _probe(file: str, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys the file holds, and their verdicts. Every entry with a key's digest is compared."""
+    """Which keys the file holds, and their verdicts. All entries of a digest are compared."""
     with pa.memory_map(SparkFiles.get(file)) as mapped:
         entries = pa.ipc.open_file(mapped).get_batch(0)
         stored = entries["digest"].to_numpy()

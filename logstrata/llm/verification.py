@@ -150,7 +150,9 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pending
 
 
-def _alike_rows(rows: pa.RecordBatch, likeness: Likeness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _alike_rows(
+    rows: pa.RecordBatch, likeness: Likeness
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of alike rows. A probe meets a row once in the holders of each common shingle."""
     sets = likeness.sets(rows["text"])
     sizes, owners = sets.sizes, sets.owners

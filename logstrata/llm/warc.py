@@ -85,7 +85,8 @@ def write_archives(
         .select("sha1", "bytes", "first.page_id", "first.uri", "first.date")
     ).renamed("sha1", "bytes", "first_page_id", "first_uri", "first_date")
     marked = originals.join_to(records, ["sha1", "bytes"], salt("page_id", "uri"), "left")
-    manifest = marked.mapInArrow(partial(_write_files, location.absolute, ARCHIVE_BYTES), _MANIFEST_COLUMNS)
+    write = partial(_write_files, location.absolute, ARCHIVE_BYTES)
+    manifest = marked.mapInArrow(write, _MANIFEST_COLUMNS)
     manifest.write.parquet(str(location / _MANIFEST))
 
 

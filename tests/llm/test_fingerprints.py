@@ -22,7 +22,8 @@ def test_likeness_estimates_the_overlap_of_the_phrase_sets(spark):
     found = dict(tuples(signed.select("b", likeness(F.col("one"), F.col("other")))))
     for other in others:
         overlap = len(phrases(text) & phrases(other)) / len(phrases(text) | phrases(other))
-        assert found[other] == pytest.approx(overlap, abs=3.5 * (overlap * (1 - overlap) / 128) ** 0.5)
+        error = (overlap * (1 - overlap) / 128) ** 0.5
+        assert found[other] == pytest.approx(overlap, abs=3.5 * error)
     assert tuples(signed.select(likeness(F.col("one"), F.lit(None).cast("binary"))))[0] == (None,)
 
 

@@ -22,7 +22,8 @@ from tests.support import table_rows, tuples
 
 def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
     sets = {id_: shingles(words(lower(text or "")), width) for id_, text in texts.items()}
-    return sorted((id_, len(sets[id_]), to, id_ == to) for id_, to in alike_components(sets).items())
+    leaders = alike_components(sets)
+    return sorted((id_, len(sets[id_]), leader, id_ == leader) for id_, leader in leaders.items())
 
 
 def counted(first: int, last: int, name: str) -> str:
@@ -49,11 +50,13 @@ def texts() -> list[str | None]:
 
 
 def test_groups_equal_brute_force(spark, texts):
-    assert tuples(group_near_copies(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 5)
+    groups = group_near_copies(documents(spark, texts))
+    assert tuples(groups) == brute_force(dict(enumerate(texts)), 5)
 
 
 def test_groups_too_large_for_a_task_give_the_same_rows(spark, texts, tiny_tasks):
-    assert tuples(group_near_copies(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 5)
+    groups = group_near_copies(documents(spark, texts))
+    assert tuples(groups) == brute_force(dict(enumerate(texts)), 5)
 
 
 def test_the_sample_corpus_equals_brute_force(spark, shop_dir):
@@ -65,7 +68,7 @@ def test_texts_that_only_share_a_passage_leave_a_crowded_circle(spark):
     passage = prose(0, 60)
     quoting = [f"{passage} {prose(seed, 20)}" for seed in range(1, 40)]
     texts = documents(spark, [passage, f"{passage} more", *quoting]).toDF("id", "text")
-    members = texts.selectExpr("0L AS circle", "id", "76 AS size", "id AS component", "true AS probe")
+    members = texts.selectExpr("0L circle", "id", "76 size", "id component", "true probe")
     crowded = summary_frame(spark, [(0,)], "circle long")
     left = verification.without_hopeless(members, crowded, texts, NearCopies().likeness)
     assert tuples(left.select("id")) == [(0,), (1,)]

@@ -75,7 +75,8 @@ def classifier(spark):
 def test_reliabilities_are_recovered_without_any_label():
     rng, real = np.random.default_rng(0), np.array([0.95, 0.8, 0.62])
     truth = rng.choice([-1, 1], (50_000, 1))
-    votes = np.where(rng.random((50_000, 3)) < real, truth, -truth) * (rng.random((50_000, 3)) < 0.7)
+    right, cast = rng.random((50_000, 3)) < real, rng.random((50_000, 3)) < 0.7
+    votes = np.where(right, truth, -truth) * cast
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(real, abs=0.025)
 
@@ -91,7 +92,7 @@ def test_the_vote_adds_spans_and_leaves_clean_texts_alone(spark, classifier):
 
 def test_certain_spans_equal_the_plain_patterns_on_noise(spark):
     rng = random.Random(0)
-    bits = [*"+@..-  (_a😀\n", "0", "00", "1", "25", "255", "256", "41111111", "11111111", "b.c", "1.1."]
+    bits = [*"+@..-  (_a😀\n", *"0 00 1 25 255 256 41111111 11111111 b.c 1.1.".split()]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(rng.choices(bits, k=40)) for _ in range(1500))]
     rows = dicts(pii.summarize_spans(pii.find_personal_data(documents(spark, texts))))
     assert len(rows) == len(texts)
@@ -112,7 +113,8 @@ def test_the_sample_corpus_is_searched_without_python_or_a_shuffle(spark, shop_d
 def test_very_long_and_crafted_texts_take_linear_time(spark, classifier):
     crafted = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000]
     texts = [*crafted, "a@b" + ".c" * 150_000, "é a@b.c " * 3000]
-    redacted = [row[1] for row in tuples(pii.redact_personal_data(documents(spark, texts), classifier))]
+    rows = tuples(pii.redact_personal_data(documents(spark, texts), classifier))
+    redacted = [text for _, text in rows]
     assert redacted == [*crafted, "[EMAIL]", "é [EMAIL] " * 3000]
 
 

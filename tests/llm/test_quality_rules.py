@@ -39,7 +39,8 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 4001).round(2)
     rows = [(no % 7, "all", value) for no, value in enumerate([*values.tolist(), None])]
     frame = summary_frame(spark, rows, "part int, whole string, value double")
-    merged = quantile_sketch.merge(quantile_sketch.sketch(frame, ["part", "whole"], "value"), ["whole"])
+    parts = quantile_sketch.sketch(frame, ["part", "whole"], "value")
+    merged = quantile_sketch.merge(parts, ["whole"])
     levels = {"lowest": 0.001, "middle": 0.5, "high": 0.99}
     ((_, count, *found),) = tuples(quantile_sketch.quantiles(merged, ["whole"], levels))
     exact = np.quantile(values, list(levels.values()), method="inverted_cdf")
@@ -76,11 +77,13 @@ def test_the_base_rules_hold_at_their_very_limits(spark):
 
 
 def test_the_sample_corpus_loses_its_junk_and_keeps_its_prose(spark, shop_dir):
-    judged = {row["doc_id"]: row for row in dicts(quality_rules.quality_rule_report(spark, shop_dir))}
+    report = quality_rules.quality_rule_report(spark, shop_dir)
+    judged = {row["doc_id"]: row for row in dicts(report)}
     for doc in table_rows(shop_dir, "documents"):
         assert tuple(judged[doc["doc_id"]][name] for name in COUNTS) == brute_force(doc["text"])
     verdicts = [(judged[row["doc_id"]], row["quality"]) for row in table_rows(shop_dir, "labels")]
-    assert np.mean([row["kept"] == (good and not row["base_failed"]) for row, good in verdicts]) > 0.99
+    right = [row["kept"] == (good and not row["base_failed"]) for row, good in verdicts]
+    assert np.mean(right) > 0.99
 
 
 def test_an_empty_table_stays_empty(spark):

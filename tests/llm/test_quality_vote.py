@@ -39,7 +39,8 @@ def test_held_out_labels_are_predicted(spark, busy_shop_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
     held_out = [r for r in table_rows(busy_shop_dir, "labels") if scored[r["doc_id"]]["held_out"]]
     for label, least in ((1, 0.99), (0, 0.9)):
-        right = [scored[r["doc_id"]]["predicted"] == label for r in held_out if r["quality"] == label]
+        own = (row["doc_id"] for row in held_out if row["quality"] == label)
+        right = [scored[id_]["predicted"] == label for id_ in own]
         assert np.mean(right) >= least
 
 

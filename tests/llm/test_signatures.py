@@ -17,7 +17,8 @@ def test_hashed_shingles_overlap_just_as_real_ones_do(texts, width):
     for hashed, cut in ((word_shingles, words), (character_shingles, list)):
         found = [set(row) for row in hashed(pa.array(texts, pa.string()), width).distinct()]
         real = [shingles(cut(lower(text)), width) for text in texts]
-        assert [len(a & b) for a in found for b in found] == [len(a & b) for a in real for b in real]
+        overlaps = [[len(a & b) for a in sets for b in sets] for sets in (found, real)]
+        assert overlaps[0] == overlaps[1]
 
 
 def whole_shuffles(elements: np.ndarray, length: int) -> list[int]:
@@ -43,7 +44,9 @@ def test_both_signatures_are_unbiased_and_correlated_ranks_vary_less():
     one, other = (
         Ragged.of_sizes(part.ravel(), np.full(2000, 45)) for part in (unions[:, 5:], unions[:, :-5])
     )
-    plain, correlated = ((sign(one, 160) == sign(other, 160)).mean(1) for sign in (minhash, superminhash))
+    plain, correlated = (
+        (sign(one, 160) == sign(other, 160)).mean(axis=1) for sign in (minhash, superminhash)
+    )
     assert [plain.mean(), correlated.mean()] == pytest.approx([0.8, 0.8], abs=0.003)
     assert plain.var() == pytest.approx(0.8 * 0.2 / 160, rel=0.15)
     assert correlated.var() < 0.65 * plain.var()

@@ -31,7 +31,7 @@ def pages(spark, urls):
 
 
 @pytest.mark.parametrize("digest_bits", [64, 3])
-def test_the_longest_rule_wins_even_if_most_digests_collide(spark, tmp_path, monkeypatch, digest_bits):
+def test_the_longest_rule_wins_even_if_digests_collide(spark, tmp_path, monkeypatch, digest_bits):
     monkeypatch.setattr(url_filter, "RULES_PER_FILE", 12)
     rng = random.Random(0)
 
@@ -41,7 +41,8 @@ def test_the_longest_rule_wins_even_if_most_digests_collide(spark, tmp_path, mon
 
     rules = [(*address(), rng.choice(["allow", "block"])) for _ in range(60)]
     urls = [f"http://{''.join(address())}{rng.choice(['', '?q=/x', '#/x'])}" for _ in range(1000)]
-    urls += [None, None, "", "a/x", "://", "HTTP://B.A/X", "x://É/x\n://b/", f"s://{'a.' * 50_000}b/x"]
+    urls += [None, None, "", "a/x", "://", "HTTP://B.A/X", "x://É/x\n://b/"]
+    urls.append(f"s://{'a.' * 50_000}b/x")
     build_digest_table(summary_frame(spark, rules * 2, RULE_COLUMNS), str(tmp_path), digest_bits)
     table = DigestTable.load(spark, str(tmp_path))
     judged = judge_urls(with_clashes(pages(spark, urls), "host", "rule"), table)

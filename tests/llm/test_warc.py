@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logstrata.llm import capture_index, warc, warc_format
-from logstrata.llm.capture_index import capture_histories, merge_runs
+from logstrata.llm.capture_index import as_uri, capture_histories, merge_runs, url_key
 from logstrata.sources.tables import summary_frame
 from tests.llm.samples import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_rows, at, dicts, evaluate, table_rows
@@ -44,13 +44,14 @@ def test_a_loser_tree_merges_any_number_of_runs(runs):
     assert list(merge_runs(runs)) == sorted(itertools.chain(*runs))
 
 
-def test_odd_pages_survive_the_round_trip_and_can_be_fetched_by_offset(spark, tmp_path, monkeypatch):
+def test_odd_pages_come_back_whole_and_can_be_fetched_by_offset(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "ARCHIVE_BYTES", 2000)
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 100_000)] * 2
     urls = itertools.cycle([None, "http://a.example/ü b\r\nWARC-Type: x", "http://b.example/"])
     pages = [*zip(itertools.count(), urls, htmls), (None, None, "one"), *[(50, "u", "twice")] * 2]
     folder = tmp_path / "my archives"
-    warc.write_archives(with_clashes(summary_frame(spark, pages, PAGES), "payload", "sha1"), str(folder))
+    table = with_clashes(summary_frame(spark, pages, PAGES), "payload", "sha1")
+    warc.write_archives(table, str(folder))
     captures = read_back(spark, folder).toArrow()
 
     assert_rows(captures.select(DESCRIBED), brute_force(pages))
@@ -66,7 +67,7 @@ def test_odd_pages_survive_the_round_trip_and_can_be_fetched_by_offset(spark, tm
     assert "http://a.example/ü%20b%0D%0AWARC-Type:%20x" in captures["url"].to_pylist()
 
 
-def test_failed_attempts_leave_no_record_and_small_payloads_are_repeated(spark, tmp_path, as_if_huge):
+def test_failed_attempts_add_no_record_and_small_payloads_are_repeated(spark, tmp_path, as_if_huge):
     def fail_at_first(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -94,14 +95,14 @@ def test_spellings_of_one_address_share_their_key(spark):
         "no url": "no%20url",
         None: "about:blank",
     }
-    assert evaluate(spark, lambda url: capture_index.url_key(capture_index.as_uri(url)), keys) == keys
+    assert evaluate(spark, lambda url: url_key(as_uri(url)), keys) == keys
 
 
 def test_histories_are_in_global_order_also_for_a_url_that_spans_shards(spark, monkeypatch):
     monkeypatch.setattr(capture_index, "LINES_PER_RUN", 70)
     monkeypatch.setattr(capture_index, "LINES_PER_SHARD", 60)
     rng = random.Random(0)
-    paths = ["hot"] * 600 + [rng.choice(["a", "é", "😀", "ｚ"]) + "/" * rng.randrange(40) for _ in range(900)]
+    paths = ["hot"] * 600 + [rng.choice("aé😀ｚ") + "/" * rng.randrange(40) for _ in range(900)]
     rows = [(f"http://a.example/{path}", f"202403{rng.randrange(10, 30)}") for path in paths]
     captures = summary_frame(spark, [*rows, (None, None)], "url string, timestamp string")
     indexed = capture_histories(with_clashes(captures, "line", "shard", "ordinal"))
