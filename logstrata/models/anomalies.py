@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstrata.operators.hourly import count_per_device
+from logstrata.operators.joins import LookupTable, salt
 from logstrata.operators.sessions import client_events
 from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import read_requests
 
 _BINS_PER_DOUBLING = 4
+_BANDS_PER_UNIT = 4
 _TIME_OF_DAY = "time of day"
 
 
@@ -64,14 +66,31 @@ def score_hours(per_device: DataFrame, surprises: dict[str, list[float]]) -> Dat
     )
 
 
-def most_unusual_hours(requests: DataFrame, top: int = 100) -> DataFrame:
-    """The client hours with the highest scores, ranked from 1."""
+def score_ranks(scored: DataFrame) -> DataFrame:
+    """The ``rank_no`` of each distinct ``anomaly_score``: one more than the rows that score higher.
+
+    Scores are ranked within narrow bands. Only the bands' totals are collected, and since scores
+    are sums of logarithms, there are a thousand at most.
+    """
+    band = F.floor(F.col("anomaly_score") * _BANDS_PER_UNIT)
+    counts = scored.groupBy("anomaly_score").count()
+    totals = dict(counts.groupBy(band).agg(F.sum("count")).collect())
+    bands = range(max(totals, default=0) + 1)
+    above = [sum(total for other, total in totals.items() if other > own) for own in bands]
+    through = F.sum("count").over(Window.partitionBy(band).orderBy(F.desc("anomaly_score")))
+    rank = F.lit(above)[band] + through - F.col("count") + 1
+    return counts.select("anomaly_score", rank.alias("rank_no"))
+
+
+def rank_client_hours(requests: DataFrame) -> DataFrame:
+    """Every client hour with its score and rank, 1 for the oddest. Equal scores share a rank."""
     per_device = materialize(count_per_device(client_events(requests)))
-    oddest_first = (F.desc("anomaly_score"), F.desc("count_of_records"), "day_hour", "client_ip")
-    listed = score_hours(per_device, learn_surprises(per_device)).orderBy(*oddest_first).limit(top)
-    return listed.select(F.row_number().over(Window.orderBy(*oddest_first)).alias("rank_no"), "*")
+    scored = score_hours(per_device, learn_surprises(per_device))
+    ranks = LookupTable.stored(score_ranks(scored))
+    ranked = ranks.join_to(scored, ["anomaly_score"], salt("day_hour", "client_ip"))
+    return ranked.select("rank_no", *scored.columns)
 
 
 def unusual_client_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what a client's hour normally looks like, and rank the hundred that differ most."""
-    return most_unusual_hours(read_requests(spark, data_dir))
+    """Learn what a client's hour normally looks like, and rank all by how much they differ."""
+    return rank_client_hours(read_requests(spark, data_dir))

@@ -28,9 +28,11 @@ class Routes(NamedTuple):
 
 
 def logged_paths(lines: DataFrame) -> DataFrame:
-    """The ``path`` of each well-formed line: its URL without query and fragment."""
+    """Each well-formed line's ``path``, without query and fragment, and if it was ``served``."""
     path = F.regexp_extract("request", "^[^?#]*+", 0).alias("path")
-    return parse_lines(lines, ["request"]).where(F.col("request").startswith("/")).select(path)
+    served = matches_whole(F.col("status_code"), "[23][0-9]{2}").alias("served")
+    fields = parse_lines(lines, ["request", "status_code"])
+    return fields.where(F.col("request").startswith("/")).select(path, served)
 
 
 def _placeholder(piece: Column) -> Column:
@@ -101,9 +103,13 @@ def with_route(rows: DataFrame, routes: Routes, spread_by: str = "path") -> Data
 
 
 def traffic_by_route(lines: DataFrame) -> DataFrame:
-    """Per learned route: its lines, their share of all, its distinct paths and the commonest."""
+    """Per learned route: its lines, their share of all, its distinct paths and the commonest.
+
+    ``served_share`` tells the site's own routes from those that only scanners ask for.
+    """
+    counts = (F.count("*").alias("count"), F.count_if("served").alias("served"))
     paths, found = materialize_measured(
-        logged_paths(lines).groupBy("path").count(), requests=F.sum("count")
+        logged_paths(lines).groupBy("path").agg(*counts), requests=F.sum("count")
     )
     requests = found["requests"] or 1
     return (
@@ -114,6 +120,7 @@ def traffic_by_route(lines: DataFrame) -> DataFrame:
             (F.sum("count") / requests).alias("request_share"),
             F.count("*").alias("distinct_paths"),
             F.min(F.struct(-F.col("count"), "path"))["path"].alias("example_path"),
+            (F.sum("served") / F.sum("count")).alias("served_share"),
         )
     )
 

@@ -166,18 +166,26 @@ class TestUnusualHours:
         rng = random.Random(1)
         rows = [hit(f"c{rng.randrange(40)}", at(hours=rng.randrange(24))) for _ in range(2000)]
         rows += [hit("guesser", method="POST")] * 30 + [hit("scraper")] * 300
-        ranked = dicts(anomalies.most_unusual_hours(requests_frame(spark, rows), top=2))
+        hours = anomalies.rank_client_hours(requests_frame(spark, rows))
+        ranked = dicts(hours.where("rank_no <= 2"))
         assert {row["client_ip"]: row["main_reason"] for row in ranked} == {
             "guesser": "POST requests",
             "scraper": "GET requests",
         }
 
-    def test_listed_hours_are_real_and_in_falling_order(self, spark, data_dir):
-        real = set(naive.per_device(itertools.chain(*timed_rows_by_client(data_dir).values())))
+    def test_any_number_of_planted_hours_come_first(self, spark, as_if_huge):
+        rows = [hit(f"c{number}", at(hours=number % 24)) for number in range(6000)]
+        planted = {f"guesser{number}" for number in range(150)}
+        rows += [hit(client, method="POST") for client in planted for _ in range(20)]
+        ranked = anomalies.rank_client_hours(requests_frame(spark, rows))
+        assert {row["client_ip"] for row in dicts(ranked.where("rank_no <= 150"))} == planted
+
+    def test_every_hour_is_ranked_by_how_many_score_higher(self, spark, data_dir):
+        real = naive.per_device(itertools.chain(*timed_rows_by_client(data_dir).values()))
         listed = tuples(anomalies.unusual_client_hours(spark, data_dir))
-        assert [row[0] for row in listed] == list(range(1, min(len(real), 100) + 1))
-        assert {row[1:7] for row in listed} <= real
-        assert all(one[7] >= other[7] >= 0 for one, other in itertools.pairwise(listed))
+        falling = np.sort([-row[7] for row in listed])
+        assert Counter(row[1:7] for row in listed) == Counter(real)
+        assert all(row[7] >= 0 and row[0] == falling.searchsorted(-row[7]) + 1 for row in listed)
 
 
 class TestRoutes:
@@ -199,6 +207,12 @@ class TestRoutes:
             "/": 20,
         }
 
+    def test_routes_that_only_scanners_ask_for_are_never_served(self, spark):
+        answers = [("/db/dump.sql", 404), *(("/", status) for status in (200, 399, 400, "-"))]
+        lines = lines_frame(spark, [log_line(url=url, status=status) for url, status in answers])
+        shares = routes.traffic_by_route(lines).select("route", "served_share")
+        assert tuples(shares) == [("/", 0.5), ("/db/dump.sql", 0.0)]
+
     def test_paths_never_seen_find_their_route(self, spark):
         counts = summary_frame(spark, list(Counter(self.PATHS).items()), "path string, count long")
         expected = {"/product/999/new": "/product/{number}/{name}", "/new/1": "/{name}/{number}"}
