@@ -5,26 +5,33 @@ it is first compared with a handful of its bucket. Only those still without a tw
 it, until they have seen it all. A huge group of copies thus costs linear work, not quadratic.
 
 A bucket can also be crowded with sets that merely share popular items, as all visitors of a site
-share its style sheets. Such a bucket is split by rare items, in a way that separates no twins.
+share its style sheets. Such a bucket is split by rare items, and pairs are tested on their sizes
+and on small bitmaps before any items are joined. None of these filters separates twins.
 """
 
 import itertools
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.operators.joins import LookupTable, salt
-from logstrata.sources.scratch import materialize, materialize_measured
+from logstrata.sources.scratch import materialize, materialize_measured, materialized, release
 
 # Sets with a similarity of 0.8 share a bucket with a chance of 99.8%, at 0.3 with one of 1.4%.
 BANDS = 20
 HASHES_PER_BAND = 6
 
-# How many of its bucket a set is compared with, in turn, before the bucket counts as crowded.
-CELL_SIZES = (4, 32)
+# How many of its bucket a set is compared with before the bucket counts as crowded.
+FIRST_CELL = 4
 _CELL_GROWTH = 8
+# A larger cell is searched in tiles of about this many sets, each under a join key of its own.
+TILE = 256
+_BITMAP = [f"bits{word}" for word in range(8)]
+_CLASSES_PER_DOUBLING, _LANES_PER_CLASS = 4, 256
+# Keeps a rounding error from turning away a pair that lies exactly on the threshold.
+_MARGIN = 1e-9
 
 
 def find_twins(members: DataFrame, least_similarity: float, least_size: int) -> DataFrame:
@@ -34,38 +41,45 @@ def find_twins(members: DataFrame, least_similarity: float, least_size: int) ->
     """
     # With an owner's items side by side, its long signature is shuffled once and not per item.
     members = materialize(members.select("owner", "item").distinct().hint("rebalance", "owner"))
+    sets = materialize(_summaries(members, least_size))
     found: list[DataFrame] = []
 
     def search(seekers: DataFrame, buckets: DataFrame, sizes: Iterable[int]) -> DataFrame | None:
         """Add to ``found``; return the seekers who have neither a twin nor seen their bucket."""
         for cell_size in sizes:
-            pairs = _candidates(seekers, buckets, cell_size, least_similarity)
-            found.append(materialize(_best_confirmed(pairs, members, least_similarity)))
+            pairs = LookupTable.stored(_candidates(seekers, buckets, cell_size, least_similarity))
+            found.append(materialize(best_confirmed(pairs, members, least_similarity)))
+            release(pairs.frame)
             unfinished = seekers.where(F.col("crowd") > cell_size)
             seekers, left = materialize_measured(unfinished.join(found[-1], "owner", "left_anti"))
             if not left["rows"]:
                 return None
         return seekers
 
-    buckets = _shared_buckets(_by_bands(members, least_size))
-    if (seekers := search(buckets, buckets, CELL_SIZES)) is not None:
-        crowded = buckets.where(F.col("crowd") > CELL_SIZES[-1])
-        finer = _shared_buckets(_by_rare_items(crowded, members, least_similarity))
-        growing = (CELL_SIZES[0] * _CELL_GROWTH**step for step in itertools.count())
+    by_bands = sets.selectExpr("owner", "explode(buckets) AS bucket", "size AS rest")
+    buckets = _shared_buckets(by_bands, sets)
+    if (seekers := search(buckets, buckets, [FIRST_CELL])) is not None:
+        crowded = buckets.where(F.col("crowd") > FIRST_CELL)
+        finer = _shared_buckets(_by_rare_items(crowded, members, least_similarity), sets)
+        growing = (FIRST_CELL * _CELL_GROWTH**step for step in itertools.count(1))
         search(finer.join(seekers, "owner", "left_semi"), finer, growing)
+        release(finer)
+    release(members, sets, buckets)
     return reduce(DataFrame.union, found)
 
 
-def _by_bands(members: DataFrame, least_size: int) -> DataFrame:
-    """Each ``owner`` and its ``size`` in the ``bucket`` of each of its bands."""
+def _summaries(members: DataFrame, least_size: int) -> DataFrame:
+    """Each ``owner``'s ``size``, the ``buckets`` of its bands, and a bitmap that its items flip."""
     seeds = [range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND) for band in range(BANDS)]
     bands = (F.xxhash64(*(F.expr(f"min(xxhash64(code, {n}))") for n in band)) for band in seeds)
+    bit = "shiftleft(1L, int(code & 63))"
+    flips = f"bit_xor(if(pmod(code >> 6, {len(_BITMAP)}) = {{}}, {bit}, 0L))"
+    bitmap = (F.expr(flips.format(word)).alias(name) for word, name in enumerate(_BITMAP))
     return (
         members.withColumn("code", F.xxhash64("item"))
         .groupBy("owner")
-        .agg(F.count("*").alias("size"), F.array(*bands).alias("buckets"))
+        .agg(F.count("*").alias("size"), F.array(*bands).alias("buckets"), *bitmap)
         .where(F.col("size") >= least_size)
-        .select("owner", "size", F.explode("buckets").alias("bucket"))
     )
 
 
@@ -73,50 +87,72 @@ def _by_rare_items(entries: DataFrame, members: DataFrame, least_similarity: flo
     """Split each bucket by its owners' rarest items (the prefix filter of Chaudhuri and others).
 
     A twin lacks at most a known share of a set. So if both list one more than that share of their
-    items, rarest first, the two lists have an item in common.
+    items, rarest first, the two lists have an item in common. Items are ordered by a bounded number
+    of classes, and ``rest`` counts those from an item's class on, so no set is sorted in one task.
     """
-    owned = materialize(members.join(entries.select("owner", "size").distinct(), "owner"))
-    popularity = LookupTable.scanned(owned.groupBy("item").count())
-    place = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))
-    rarest = (
-        popularity.join_to(owned, ["item"], salt("owner"))
-        .withColumn("share_from_here", (F.col("size") - place + 1) / F.col("size"))
-        .where(F.col("share_from_here") >= least_similarity)
-        .select("owner", "item")
+    owned = members.join(entries, "owner", "left_semi")
+    commonness = F.floor(F.log2("count") * _CLASSES_PER_DOUBLING) * _LANES_PER_CLASS
+    item_class = commonness + F.pmod(F.xxhash64("item"), F.lit(_LANES_PER_CLASS))
+    popularity = LookupTable.stored(owned.groupBy("item").count())
+    classed = materialize(
+        popularity.join_to(owned, ["item"], salt("owner")).withColumn("class", item_class)
     )
+    of_owner = Window.partitionBy("owner")
+    leading = LookupTable.stored(
+        classed.groupBy("owner", "class")
+        .agg(F.count("*").alias("items"))
+        .withColumn("rest", F.sum("items").over(of_owner.orderBy(F.desc("class"))))
+        .withColumn("share", F.col("rest") / F.sum("items").over(of_owner))
+        .where(F.col("share") >= least_similarity - _MARGIN)
+        .select("owner", "class", "rest")
+    )
+    rarest = leading.join_to(classed, ["owner", "class"], salt("item"))
     bucket = F.xxhash64("bucket", "item").alias("bucket")
-    return entries.join(rarest, "owner").select("owner", "size", bucket)
+    return entries.select("owner", "bucket").join(rarest, "owner").select("owner", bucket, "rest")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets that hold a ``crowd`` of two or more."""
-    entries = materialize(entries)
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialize(LookupTable.stored(crowds).join_to(entries, ["bucket"], salt("owner")))
+def _shared_buckets(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries, with their sets' summaries, of the buckets with a ``crowd`` of two or more."""
+    with materialized(entries) as stored:
+        crowds = stored.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        shared = LookupTable.stored(crowds).join_to(stored, ["bucket"], salt("owner"))
+        return materialize(shared.join(sets.drop("buckets"), "owner"))
 
 
 def _candidates(
     seekers: DataFrame, buckets: DataFrame, cell_size: int, least_similarity: float
 ) -> DataFrame:
-    """Cut buckets into cells of about ``cell_size``; pair each seeker with the rest of its cell."""
+    """Cut buckets into cells of about ``cell_size``; pair each seeker with likely twins there."""
     cell = F.pmod(F.xxhash64("owner"), F.ceil(F.col("crowd") / cell_size)).alias("cell")
-    others = buckets.select("bucket", cell, "owner", "size").toDF("bucket", "cell", "twin", "other")
-    best_case = F.least("size", "other") / F.greatest("size", "other")
+    tiles = F.ceil(F.least("crowd", F.lit(cell_size)) / TILE)
+    whole = F.struct("owner", "size", "rest", *_BITMAP)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    own_tile = F.pmod(F.hash("owner"), tiles)
+    others = buckets.select("bucket", cell, own_tile.alias("tile"), whole.alias("b"))
+    a, b = F.col("a"), F.col("b")
     return (
-        seekers.select("bucket", cell, "owner", "size")
-        .join(others, ["bucket", "cell"])
-        .where((F.col("owner") != F.col("twin")) & (best_case >= least_similarity))
-        .select("owner", "twin", (F.col("size") + F.col("other")).alias("sizes"))
+        seekers.select("bucket", cell, every_tile.alias("tile"), whole.alias("a"))
+        .join(others, ["bucket", "cell", "tile"])
+        .where((a["owner"] != b["owner"]) & _may_be_twins(a, b, least_similarity))
+        .select(a["owner"], b["owner"], a["size"] + b["size"])
+        .toDF("owner", "twin", "sizes")
         .distinct()
     )
 
 
-def _best_confirmed(pairs: DataFrame, members: DataFrame, least_similarity: float) -> DataFrame:
+def _may_be_twins(a: Column, b: Column, least_similarity: float) -> Column:
+    """Sets share no more than follows their first common item, and differ in each unequal bit."""
+    sizes = a["size"] + b["size"]
+    apart = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP)
+    most_common = F.least(a["rest"], b["rest"], (sizes - apart) / 2)
+    return most_common / (sizes - most_common) >= least_similarity - _MARGIN
+
+
+def best_confirmed(pairs: LookupTable, members: DataFrame, least_similarity: float) -> DataFrame:
     """Count each pair's common items by joins, so that no set has to fit into one task."""
     common = F.col("count")
     return (
-        LookupTable.stored(pairs)
-        .join_to(members, ["owner"], salt("item"))
+        pairs.join_to(members, ["owner"], salt("item"))
         .join(members.toDF("twin", "item"), ["twin", "item"], "left_semi")
         .groupBy("owner", "twin", "sizes")
         .count()

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from logstrata.operators import enrich, graphs, joins, sequences
+from logstrata.operators import enrich, graphs, joins, sequences, similarity
 from logstrata.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -34,16 +34,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_tables(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(folder, name)
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
-    """Four weeks of a web shop's logs."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """Four weeks of a web shop's logs, and a thousand documents."""
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def busy_shop_dir() -> str:
     """The same shop with ten times the traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +74,7 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(sequences, "SLICE_ROWS", 40)
     monkeypatch.setattr(graphs, "EDGES_PER_SHARD", 3)
+    monkeypatch.setattr(similarity, "TILE", 8)
     monkeypatch.setattr(enrich, "MOST_INLINE_RULES", 1)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -2,10 +2,13 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 
+from logstrata.operators import similarity
 from logstrata.operators.graphs import connected_components, rank_nodes, shortest_hops
+from logstrata.operators.similarity import best_confirmed
 from logstrata.reports.rings import similar_clients, twin_clients
 from logstrata.sources.tables import summary_frame
 from tests.naive import grouped
@@ -77,3 +80,17 @@ def test_twins_are_found_in_crowds_of_copies_and_of_near_misses(spark, as_if_hug
         sets[f"near{number}"] = [*range(100, 114), *own]
     rows = [hit(client, request=f"/{url}") for client, urls in sets.items() for url in urls]
     check_twins(twin_clients(requests_frame(spark, rows * 2)), rows)
+
+
+def test_visitors_who_share_all_assets_send_few_pairs_to_the_exact_check(spark):
+    rng, assets = random.Random(0), [f"/static/{number}" for number in range(12)]
+    for clients in (500, 2000):
+        rows = [
+            hit(f"c{client}", request=url)
+            for client in range(clients)
+            for url in (*assets, *(f"/page/{number}" for number in rng.sample(range(200), 6)))
+        ]
+        with mock.patch.object(similarity, "best_confirmed", wraps=best_confirmed) as check:
+            twins = twin_clients(requests_frame(spark, rows))
+        assert sum(call.args[0].row_count for call in check.call_args_list) < clients / 5
+    check_twins(twins, rows)
