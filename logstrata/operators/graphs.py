@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.operators.joins import LookupTable, salt
-from logstrata.sources.scratch import materialize
+from logstrata.sources.scratch import materialize, release
 from logstrata.sources.tables import summary_frame
 
 EDGES_PER_SHARD = 1_000_000
@@ -31,6 +31,7 @@ def rank_nodes(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = from_collector.select("to_id", "to_shards", "even").toDF("id", "shards", "score")
     received = F.sum(damping * F.col("score") * F.col("share") + (1 - damping) * F.col("even"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    spent = edges
     with flows.arranged_by("id", "shard") as arranged:
         for iteration in range(1, iterations + 1):
             scores = (
@@ -41,6 +42,8 @@ def rank_nodes(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             )
             if iteration % _STEPS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores)
+                release(spent)
+                spent = scores
     return nodes.frame.join(scores, "id").select("node", "score")
 
 
@@ -106,15 +109,17 @@ def shortest_hops(edges: DataFrame, root: str) -> DataFrame:
     """
     edges = open_edges = materialize(edges.select("source", "target"))
     columns = "node string, depth int, via string"
-    frontier = LookupTable.scanned(summary_frame(edges.sparkSession, [(root, 0, None)], columns))
+    frontier = LookupTable.stored(summary_frame(edges.sparkSession, [(root, 0, None)], columns))
     settled, recent = [], []
     while frontier.row_count:
         recent.append(frontier.frame)
+        spent = []
         if len(recent) == _STEPS_PER_CUT:
             found = LookupTable.stored(reduce(DataFrame.union, recent))
             marked = found.renamed("target", "depth", "via").join_to(
                 open_edges, ["target"], salt("source"), "left"
             )
+            spent = recent if open_edges is edges else [*recent, open_edges]
             open_edges = materialize(marked.where(F.col("depth").isNull()).select(edges.columns))
             settled.append(found.frame)
             recent = []
@@ -127,6 +132,7 @@ def shortest_hops(edges: DataFrame, root: str) -> DataFrame:
         if recent:
             reached = reached.join(reduce(DataFrame.union, recent), "node", "left_anti")
         frontier = LookupTable.stored(reached)
+        release(*spent)
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     return (
         reduce(DataFrame.union, settled + recent)
@@ -146,15 +152,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = LookupTable.stored(edges.select("source", "target"))
     steps: list[LookupTable] = []
     while remaining.row_count or not steps:
-        steps.append(LookupTable.stored(_choose_leaders(remaining.frame, seed=len(steps))))
-        remaining = LookupTable.stored(_contract(remaining.frame, steps[-1]))
+        graph = remaining.frame
+        steps.append(LookupTable.stored(_choose_leaders(graph, seed=len(steps))))
+        remaining = LookupTable.stored(_contract(graph, steps[-1]))
+        release(graph)
     leaders = steps.pop()
     while steps:
-        joined = leaders.renamed("leader", "next").join_to(
-            steps.pop().frame, ["leader"], salt("node"), "left"
-        )
+        later, earlier = leaders, steps.pop().frame
+        joined = later.renamed("leader", "next").join_to(earlier, ["leader"], salt("node"), "left")
         final = F.coalesce("next", "leader").alias("leader")
         leaders = LookupTable.stored(joined.select("node", final))
+        release(later.frame, earlier)
     groups = leaders.frame.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from logstrata.functions import times
 from logstrata.functions.urls import section
 from logstrata.operators.hourly import label_hours
+from logstrata.operators.percentiles import percentile, rank_values
 from logstrata.operators.sessions import client_events
 from logstrata.sources.scratch import output_folder
 from logstrata.sources.tables import read_requests
 
 # 2**13 registers: a standard error near 1.2% in at most 8 KB.
 _HLL_BITS = 13
-# The error in rank is at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2000
+# Sizes have two decimals, so a band holds at most 100,000 different ones.
+_SIZE_BAND_KB = 1000
 # Sketches are merged in this many lanes first, so no task gets one from every input task.
 _MERGE_LANES = 64
 
@@ -86,17 +87,20 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def estimate_size_quantiles(requests: DataFrame) -> DataFrame:
-    """Per day and method: estimates of the median, 95th and 99th percentile response size."""
-    levels = {"p50_kb": 0.5, "p95_kb": 0.95, "p99_kb": 0.99}
-    quantiles = F.percentile_approx("size_in_kb", list(levels.values()), _QUANTILE_ACCURACY)
-    return (
-        requests.where(F.col("datetime").isNotNull() & F.col("size_in_kb").isNotNull())
-        .groupBy(F.to_date("datetime").alias("day"), "method")
-        .agg(
-            F.count("*").alias("size_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(levels)),
-        )
+    """Per day and method: the median, 95th and 99th percentile response size.
+
+    Sizes repeat a lot, so their counts are the summary. Unlike sketches, which would all meet in
+    one task for the busiest method, those merge side by side, and they are exact too.
+    """
+    keys, size = ["day", "method"], "size_in_kb"
+    histogram = (
+        requests.dropna(subset=["datetime", size])
+        .groupBy(F.to_date("datetime").alias("day"), "method", size)
+        .count()
     )
+    levels = (percentile(size, percent).alias(f"p{percent}_kb") for percent in (50, 95, 99))
+    ranked = rank_values(histogram, keys, size, _SIZE_BAND_KB)
+    return ranked.groupBy(keys).agg(F.sum("count").alias("size_count"), *levels)
 
 
 def frequent_values(
