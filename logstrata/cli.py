@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 from logstrata.jobs import STREAM_JOBS, TABLE_JOBS
 from logstrata.plans import layers
 from logstrata.plans.amplifier import write_amplified
-from logstrata.plans.drops import DropLoader
+from logstrata.plans.compaction import SMALL_FILE_BYTES, compact
+from logstrata.plans.erasure import erase_clients
+from logstrata.plans.growing import GrowingLake
 from logstrata.plans.lake import OUTPUTS, Lake
+from logstrata.plans.retention import enforce_on_lake
 from logstrata.plans.steps import StepFailed, step
-from logstrata.schemas import ACCESS_LINES
+from logstrata.schemas import ACCESS_LINES, LATE_REQUESTS
 from logstrata.session import build_session
 from logstrata.sources.layer_csv import with_published_names
-from logstrata.sources.log_files import as_collected, read_numbered_lines, stream_lines
+from logstrata.sources.log_files import as_collected, read_lines, read_numbered_lines, stream_lines
 from logstrata.sources.tables import BYTES_PER_BATCH, stream_table
 from logstrata.sources.versioned import VersionedTable, stored_partition
 from logstrata.website import Website
@@ -74,7 +77,7 @@ def _curated(spark: SparkSession, options: Namespace) -> None:
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the schema, first rows and row count of a layer or hourly report."""
     lake, output = _lake(spark, options), _OUTPUTS[options.output]
-    table = with_published_names(lake.read(output))
+    table = with_published_names(lake.stored(output))
     table.printSchema()
     table.show(options.rows)
     print(f"{lake.count(output)} rows")
@@ -87,8 +90,24 @@ def _amplify(spark: SparkSession, options: Namespace) -> None:
 
 
 def _drops(spark: SparkSession, options: Namespace) -> None:
-    """Add the log files that are new in a folder to a growing raw table."""
-    DropLoader(spark, options.folder).load(options.logs)
+    """Take the log files that are new in a folder through a growing lake to its reports."""
+    GrowingLake(spark, options.folder, options.database).load_drops(options.logs)
+
+
+def _late(spark: SparkSession, options: Namespace) -> None:
+    """Merge batches of late or corrected requests into a growing lake and its reports."""
+    late = spark.read.schema(LATE_REQUESTS).parquet(options.batches)
+    GrowingLake(spark, options.folder, options.database).merge_late(late)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Delete some addresses' requests from every file of a lake, and correct its reports."""
+    erase_clients(_lake(spark, options), read_lines(spark, options.addresses).toDF("client_ip"))
+
+
+def _retain(spark: SparkSession, options: Namespace) -> None:
+    """Mask a lake's requests after a week, delete them after three, and correct its reports."""
+    enforce_on_lake(_lake(spark, options), options.today)
 
 
 def _tables(spark: SparkSession, options: Namespace) -> None:
@@ -117,12 +136,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Gather the small files of a growing table, and print the folders it no longer uses."""
+    """Gather the small files of a growing table, and print the paths it no longer uses."""
     table = VersionedTable(spark, options.folder, stored_partition())
     if not table.exists:
         raise FileNotFoundError(f"{options.folder} holds no table")
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    print(*compact(table, options.small_bytes), sep="\n")
 
 
 def _summary(documented: Callable) -> str:
@@ -174,8 +192,17 @@ def _parser() -> ArgumentParser:
     amplify.add_argument("--thousands", type=int, default=1, help="thousands of passes")
     amplify.add_argument("--seed", type=int, default=0)
 
-    drops = command("drops", _drops, logs)
-    drops.add_argument("folder", help="the folder of the table and the record of loaded files")
+    drops, late = command("drops", _drops, logs), command("late", _late)
+    late.add_argument("batches", help="a Parquet file or folder with the columns of late_requests")
+    for growing in (drops, late):
+        growing.add_argument("folder", help="the folder of the growing lake")
+        growing.add_argument("--database", help="the catalog database of its tables")
+
+    erase = command("erase", _erase, lake)
+    erase.add_argument("addresses", help="a text file or folder with one address per line")
+
+    retain = command("retain", _retain, lake)
+    retain.add_argument("today", type=date.fromisoformat, help="the day to count ages from")
 
     tables = command("tables", _tables, logs, lake)
     tables.add_argument("tables", help="the folder to write the tables into")
@@ -197,8 +224,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--text", action="store_true", help="the files are logs, not Parquet")
     stream.add_argument("--remember-for", help="forget request keys after, say, '30 days'")
 
-    compact = command("compact", _compact)
-    compact.add_argument("folder", help="the folder of a table whose job isn't running")
+    gather = command("compact", _compact)
+    gather.add_argument("folder", help="the folder of a table whose job isn't running")
+    gather.add_argument("--small-bytes", type=int, default=SMALL_FILE_BYTES)
 
     commands.add_parser("list", help="Name and describe the jobs for run and stream.")
     return parser

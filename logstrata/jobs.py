@@ -5,10 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from logstrata.models import anomalies, bots, forecast, next_page, routes, segments
-from logstrata.plans import amplifier, history, late, layers, quality, retention
+from logstrata.plans import (
+    amplifier,
+    compaction,
+    erasure,
+    history,
+    late,
+    layers,
+    quality,
+    retention,
+    warehouse,
+)
 from logstrata.reports import (
     abuse,
     audience,
+    caching,
     delivery,
     direct,
     drift,
@@ -56,6 +67,9 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         late.backfill_day_partitions,
         late.refresh_hourly_report,
         retention.anonymize_old_requests,
+        erasure.erase_client_requests,
+        compaction.compact_curated_files,
+        warehouse.load_request_warehouse,
         history.client_agent_history,
         direct.direct_hourly_report,
         direct.utc_hourly_report,
@@ -66,6 +80,7 @@ TABLE_JOBS: dict[str, Callable[..., DataFrame]] = {
         traffic.traffic_rollup,
         traffic.hourly_status_classes,
         traffic.section_size_percentiles,
+        caching.replay_cache_lifetimes,
         trends.hourly_trend,
         trends.traffic_spikes,
         trends.daily_peak_load,

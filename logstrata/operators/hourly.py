@@ -50,12 +50,3 @@ def count_across_devices(details: DataFrame, methods: Sequence[str] = COUNTED_ME
     """
     with_address = F.count("client_ip").alias("no_of_clients")
     return by_day_hour(details, with_address, *_request_counts(methods))
-
-
-def sum_over_devices(per_device: DataFrame) -> DataFrame:
-    """:func:`count_across_devices` from the per-device report, sparing a scan of the details."""
-    counts = [name for name in per_device.columns if name not in ("day_hour", "client_ip")]
-    with_address = F.when(F.col("client_ip").isNotNull(), F.col("count_of_records")).otherwise(0)
-    return per_device.groupBy("day_hour").agg(
-        F.sum(with_address).alias("no_of_clients"), *(F.sum(name).alias(name) for name in counts)
-    )

@@ -71,6 +71,10 @@ METHOD_COUNTS = """count(*) FILTER (method = 'GET') AS no_get,
     count(*) FILTER (method = 'POST') AS no_post,
     count(*) FILTER (method = 'HEAD') AS no_head"""
 
+ALL_DELIVERIES = """(
+    SELECT *, CAST(0 AS BIGINT) AS batch_no FROM cleansed_requests
+    UNION ALL BY NAME SELECT * FROM late_requests)"""
+
 PAGE_VIEWS = """(SELECT * FROM cleansed_requests
     WHERE NOT starts_with(request, '/static/') AND NOT starts_with(request, '/image/'))"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logstrata.functions.text import tidy
 from logstrata.functions.times import parse_log_time
 from logstrata.operators.cleaning import clean_fields
 from logstrata.operators.dedup import one_per_key
@@ -18,7 +19,7 @@ from logstrata.plans.steps import step
 from logstrata.schemas import REQUEST_KEY, TEXT_LINES
 from logstrata.sources.layer_csv import with_plain_names, with_published_names
 from logstrata.sources.log_files import stream_lines
-from logstrata.sources.scratch import materialize_measured
+from logstrata.sources.scratch import materialize_measured, release
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
 
@@ -44,7 +45,7 @@ class DropLoader(StreamJob):
     input_schema = TEXT_LINES
 
     def __post_init__(self) -> None:
-        self.raw = self.table("raw", day_label(parse_log_time(F.col("datetime"))))
+        self.raw = self.table("raw", day_label(parse_log_time(tidy(F.col("datetime")))))
 
     def load(self, inbox: str) -> Loaded:
         """Load the plain or compressed text files in the inbox that no earlier run has loaded."""
@@ -75,15 +76,17 @@ class DropLoader(StreamJob):
             next_row_id=F.max(F.col("row_id").cast("long")) + 1,
             days=F.collect_set(self.raw.partition),
         )
+        new = requests.drop("lines")
         if self.raw.exists:
             stored = with_plain_names(self.raw.read(set(measured["days"])))
-            requests = without_known_keys(requests, stored, REQUEST_KEY)
+            new = without_known_keys(new, stored, REQUEST_KEY)
         self.raw.append(
-            with_published_names(requests.drop("lines")),
+            with_published_names(new),
             batch_id=batch_id,
             lines_read=self.raw.facts.get("lines_read", 0) + (measured["lines"] or 0),
             next_row_id=measured["next_row_id"] or first_id,
         )
+        release(requests)
 
     def result(self) -> DataFrame:
         """The rows of the raw table."""

@@ -7,8 +7,9 @@ from logstrata.functions.times import from_epoch_seconds
 from logstrata.operators.sequences import KeySequences
 from logstrata.operators.sessions import client_events
 from logstrata.plans.steps import step
+from logstrata.sources.published import PublishedTable
 from logstrata.sources.scratch import output_folder
-from logstrata.sources.tables import read_requests, replace_table
+from logstrata.sources.tables import read_requests
 
 HISTORY_TABLE = "client_agent_history"
 
@@ -35,8 +36,10 @@ def client_agent_history(
 ) -> DataFrame:
     """Store the versioned history of the software that each client address used."""
     folder = f"{output_folder(spark, out_dir, 'history')}/agent_versions"
+    table = PublishedTable(spark, HISTORY_TABLE, folder)
     with step(f"replace table {HISTORY_TABLE}"):
-        return replace_table(agent_versions(read_requests(spark, data_dir)), HISTORY_TABLE, folder)
+        table.replace(agent_versions(read_requests(spark, data_dir)))
+    return table.read()
 
 
 CLIENT_AGENT_HISTORY_SQL = """

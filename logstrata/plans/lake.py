@@ -13,28 +13,34 @@ from logstrata.operators.cleaning import tidy_texts
 from logstrata.plans.steps import step
 from logstrata.sources.files import Location
 from logstrata.sources.layer_csv import with_plain_names, with_published_names, write_layer_csv
-from logstrata.sources.tables import replace_table
+from logstrata.sources.published import PublishedTable
+from logstrata.sources.tables import qualified_name
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Output:
-    """A published data set: its CSV folder below the root, and its catalog table."""
+    """A published data set: its CSV folder below the root, and its catalog table.
+
+    A table ``by_day`` has one more column than the CSV, ``day``, by which it is partitioned.
+    """
 
     name: str
     folder: str
     table: str
+    by_day: bool = False
 
 
 RAW = Output("raw", "raw_log_details", "raw_log_details")
 CLEANSED = Output("cleansed", "cleansed_log_details", "cleansed_log_details")
-CURATED = Output("curated", "curated_log_details", "curate_log_details")
+CURATED = Output("curated", "curated_log_details", "curate_log_details", by_day=True)
 PER_DEVICE = Output("per_device", "aggregations/per_device", "log_agg_per_device")
 ACROSS_DEVICE = Output("across_device", "aggregations/across_device", "log_agg_across_device")
 
-# Each is built from the one before it.
-OUTPUTS = (RAW, CLEANSED, CURATED, PER_DEVICE, ACROSS_DEVICE)
+LAYERS = (RAW, CLEANSED, CURATED)
+# In the order in which they are built.
+OUTPUTS = (*LAYERS, PER_DEVICE, ACROSS_DEVICE)
 
 
 class Published(NamedTuple):
@@ -49,21 +55,19 @@ class Lake:
 
     ``_progress.json`` lists the finished outputs. An output is struck from it, with all that
     depend on it, before its first file changes, and is entered again after its last is written.
-    So neither a half-written nor an outdated output ever counts as finished.
+    So neither a half-written nor an outdated output ever counts as finished. Meanwhile, and if the
+    load fails, the catalog table keeps its earlier rows.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, database: str | None = None, compression: str = "none"
     ) -> None:
         """``compression`` is that of the CSV files. A missing ``database`` is created."""
-        if database:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database
         self.compression = compression
         self._progress = self.root / "_progress.json"
-        self._published: dict[Output, DataFrame] = {}
 
     def csv_folder(self, output: Output) -> Location:
         """The folder of an output's CSV files."""
@@ -73,9 +77,11 @@ class Lake:
         """The folder of the Parquet files behind an output's table."""
         return self.root / f"tables/{output.table}"
 
-    def table_name(self, output: Output) -> str:
-        """An output's name in the catalog."""
-        return f"{self.database}.{output.table}" if self.database else output.table
+    def table(self, output: Output) -> PublishedTable:
+        """An output's catalog table."""
+        name = qualified_name(self.spark, self.database, output.table)
+        partition_by = ["day"] if output.by_day else []
+        return PublishedTable(self.spark, name, str(self.table_folder(output)), *partition_by)
 
     def publish(
         self,
@@ -95,10 +101,9 @@ class Lake:
             earlier = {other.name for other in OUTPUTS[: OUTPUTS.index(output)]}
             finished = {name: facts for name, facts in self._finished().items() if name in earlier}
             self._progress.write_json(finished)
-        name, folder = self.table_name(output), str(self.table_folder(output))
+        name = self.table(output).name
         with step(f"replace table {name}"):
-            table = replace_table(with_published_names(rows), name, folder)
-            self._published[output] = with_plain_names(table)
+            self.revise(output, rows)
         with step(f"write CSV folder {output.folder}"):
             published = self.export_csv(output, measures)
             finished[output.name] = {"rows": published.row_count, "source": source}
@@ -106,10 +111,22 @@ class Lake:
         log.info("table %s holds %d rows", name, published.row_count)
         return published
 
+    def revise(self, output: Output, rows: DataFrame, **facts: Any) -> None:
+        """Replace just an output's table, by rows that may be derived from it."""
+        if output.by_day:
+            rows = rows.withColumn("day", F.to_date("datetime"))
+        self.table(output).replace(with_published_names(rows), **facts)
+
+    def purge(self, output: Output, **facts: Any) -> None:
+        """Overwrite the CSV and the table's spare copy with its rows, so no older ones stay."""
+        if not self.table(output).receipt.get("purged"):
+            self.export_csv(output)
+            self.revise(output, self.stored(output), purged=True, **facts)
+
     def export_csv(self, output: Output, measures: Sequence[Column] = ()) -> Published:
         """Overwrite the output's CSV folder with the rows of its table, measuring them."""
         seen = Observation()
-        rows = self._table(output).observe(seen, F.count("*").alias("_rows"), *measures)
+        rows = self.stored(output).observe(seen, F.count("*").alias("_rows"), *measures)
         # The raw table keeps outer blanks and empty texts, which are not handed on.
         handed_on = tidy_texts(rows) if output == RAW else rows
         write_layer_csv(handed_on, str(self.csv_folder(output)), self.compression)
@@ -118,8 +135,8 @@ class Lake:
 
     def count(self, output: Output) -> int:
         """Count, and log, the rows of the output's catalog table."""
-        row_count = self._table(output).count()
-        log.info("table %s holds %d rows", self.table_name(output), row_count)
+        row_count = self.stored(output).count()
+        log.info("table %s holds %d rows", self.table(output).name, row_count)
         return row_count
 
     def is_finished(self, output: Output, source: str | None = None) -> bool:
@@ -127,34 +144,17 @@ class Lake:
         facts = self._finished().get(output.name)
         if facts is None or source not in (None, facts["source"]):
             return False
-        return all((folder / "_SUCCESS").exists() for folder in self._folders(output))
+        return self.table(output).exists and (self.csv_folder(output) / "_SUCCESS").exists()
 
     def read(self, output: Output) -> DataFrame:
         """The rows of a finished output's table, under plain column names."""
         if not self.is_finished(output):
             raise FileNotFoundError(f"{self.root} holds no finished {output.name} output")
-        return self._table(output)
-
-    def _table(self, output: Output) -> DataFrame:
-        """The catalog table, or just its files if another root has since taken over the name.
+        return self.stored(output)
 
-        A catalog that lives only as long as its session learns of the table again here.
-        """
-        if output in self._published:
-            return self._published[output]
-        name, folder = self.table_name(output), self.table_folder(output)
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, folder.absolute, "parquet")
-        elif not folder.holds(self._location_of(name)):
-            return with_plain_names(self.spark.read.parquet(str(folder)))
-        return with_plain_names(self.spark.table(name))
-
-    def _location_of(self, table: str) -> Location:
-        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [table]).first()[0]
-        return Location(self.spark, json.loads(description)["location"])
-
-    def _folders(self, output: Output) -> tuple[Location, Location]:
-        return self.table_folder(output), self.csv_folder(output)
+    def stored(self, output: Output) -> DataFrame:
+        """The rows that an output's table last got in full, even if they are outdated by now."""
+        return with_plain_names(self.table(output).read().drop("day"))
 
     def _finished(self) -> dict[str, dict]:
         try:
@@ -164,6 +164,6 @@ class Lake:
             return {}
 
     def _refuse_to_overwrite(self, source: str | None, output: Output) -> None:
-        for folder in self._folders(output):
+        for folder in (self.table_folder(output), self.csv_folder(output)):
             if source and folder.holds(Location(self.spark, source)):
                 raise ValueError(f"the input {source} lies in {folder}, which would be overwritten")

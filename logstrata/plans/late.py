@@ -17,7 +17,7 @@ from logstrata.operators.joins import same_key, upserted, without_known_keys
 from logstrata.plans.running_report import RunningReport
 from logstrata.plans.steps import step
 from logstrata.schemas import REQUEST_KEY
-from logstrata.sources.scratch import materialize_measured, output_folder
+from logstrata.sources.scratch import materialize_measured, output_folder, release
 from logstrata.sources.tables import read_requests, read_table
 from logstrata.sources.versioned import VersionedTable, day_label
 
@@ -45,6 +45,14 @@ def batches(late: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield batch_no, late.where(F.col("batch_no") == batch_no)
 
 
+def all_deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
+    """The cleansed requests as delivery 0, and then the :func:`batches` of the late ones."""
+    late = read_table(spark, data_dir, "late_requests")
+    first = read_requests(spark, data_dir).withColumn("batch_no", F.lit(0).cast("long"))
+    yield 0, first.select(late.columns)
+    yield from batches(late)
+
+
 def newest_per_key(requests: DataFrame) -> DataFrame:
     """The newest row of each key, without its referer."""
     return one_per_key(requests.drop("referer"), REQUEST_KEY, _VERSION, last=True)
@@ -71,6 +79,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     if days := sorted(measured["days"]):
         before = table.read(days, newest.schema)
         table.replace(days, upserted(before, changes.drop("stored"), REQUEST_KEY))
+    release(newest, changes)
     return Merged(measured["rows"] - measured["replaced"], measured["replaced"])
 
 
@@ -80,6 +89,7 @@ def backfill(table: VersionedTable, late: DataFrame) -> list[str]:
     missing, days = _with_days(without_known_keys(newest, table.read(days), REQUEST_KEY), table)
     if days:
         table.replace(days, table.read(days).unionByName(missing))
+    release(newest, missing)
     return days
 
 
@@ -134,20 +144,16 @@ def refresh_hourly_report(
     return report.read()
 
 
-_ALL_DELIVERIES_SQL = """(
-    SELECT *, CAST(0 AS BIGINT) AS batch_no FROM cleansed_requests
-    UNION ALL BY NAME SELECT * FROM late_requests)"""
-
 MERGE_LATE_REQUESTS_SQL = f"""
 SELECT client_ip, datetime, method, row_id, batch_no, request, status_code, size_in_kb,
        user_agent, referer_present
-FROM {_ALL_DELIVERIES_SQL}
+FROM {sql.ALL_DELIVERIES}
 QUALIFY row_number() OVER (
     PARTITION BY client_ip, datetime, method ORDER BY batch_no DESC, row_id DESC) = 1
 """
 
 _FIRST_SIGHTINGS_SQL = f"""(
-    SELECT * FROM {_ALL_DELIVERIES_SQL}
+    SELECT * FROM {sql.ALL_DELIVERIES}
     QUALIFY batch_no = 0
          OR row_number() OVER (PARTITION BY client_ip, datetime, method ORDER BY batch_no) = 1)"""
 

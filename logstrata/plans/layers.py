@@ -4,15 +4,16 @@ Each job can be started on its own, replaces its outputs and returns their row c
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logstrata import plain_sql as sql
 from logstrata import schemas
-from logstrata.operators.hourly import count_across_devices, count_per_device, sum_over_devices
+from logstrata.operators.hourly import count_across_devices, count_per_device
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw, with_types
 from logstrata.operators.profiling import missing_counts
-from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, PER_DEVICE, RAW, Lake
+from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, PER_DEVICE, RAW, Lake, Output
 from logstrata.plans.steps import step
 from logstrata.sources.layer_csv import read_layer_csv
 from logstrata.sources.log_files import as_collected, read_lines
@@ -22,6 +23,7 @@ from logstrata.sources.tables import read_requests, table_path
 log = logging.getLogger(__name__)
 
 RowCounts = dict[str, int]
+REPORTS = {PER_DEVICE: count_per_device, ACROSS_DEVICE: count_across_devices}
 
 
 def load_raw(lake: Lake, log_folder: str) -> RowCounts:
@@ -63,13 +65,23 @@ def load_curated_details(
     return {CURATED.name: lake.publish(CURATED, curated, cleansed_csv).row_count}
 
 
-def publish_reports(lake: Lake) -> RowCounts:
-    """Build both hourly reports with one scan of the curated details."""
+def publish_reports(
+    lake: Lake, details: DataFrame | None = None, reports: Iterable[Output] = tuple(REPORTS)
+) -> RowCounts:
+    """Build the hourly reports, by default both, and from the lake's curated details."""
     with step("read the curated details"):
-        details = lake.read(CURATED)
-    per_device = lake.publish(PER_DEVICE, count_per_device(details))
-    across_device = lake.publish(ACROSS_DEVICE, sum_over_devices(lake.read(PER_DEVICE)))
-    return {PER_DEVICE.name: per_device.row_count, ACROSS_DEVICE.name: across_device.row_count}
+        details = lake.read(CURATED) if details is None else details
+    return {out.name: lake.publish(out, REPORTS[out](details)).row_count for out in reports}
+
+
+def revise_reports(lake: Lake) -> None:
+    """Count both reports anew if the curated details were revised, and keep no older counts."""
+    version = lake.table(CURATED).receipt["version"]
+    for report, count in REPORTS.items():
+        with step(f"correct the {report.name} report"):
+            if lake.table(report).receipt.get("details_version") != version:
+                lake.revise(report, count(lake.stored(CURATED)), details_version=version)
+            lake.purge(report, details_version=version)
 
 
 def load_curated(
@@ -114,14 +126,14 @@ def export_report_inputs(lake: Lake, log_folder: str, data_dir: str) -> None:
 def agg_per_device(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish request counts per hour and client address, split into GET, POST and HEAD."""
     lake = Lake(spark, output_folder(spark, out_dir, "lake"))
-    lake.publish(PER_DEVICE, count_per_device(read_requests(spark, data_dir)), data_dir)
+    publish_reports(lake, read_requests(spark, data_dir), [PER_DEVICE])
     return lake.read(PER_DEVICE)
 
 
 def agg_across_device(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish request counts per hour over all clients, split into GET, POST and HEAD."""
     lake = Lake(spark, output_folder(spark, out_dir, "lake"))
-    lake.publish(ACROSS_DEVICE, count_across_devices(read_requests(spark, data_dir)), data_dir)
+    publish_reports(lake, read_requests(spark, data_dir), [ACROSS_DEVICE])
     return lake.read(ACROSS_DEVICE)
 
 

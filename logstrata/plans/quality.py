@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,13 +12,14 @@ from logstrata import schemas
 from logstrata.functions import times
 from logstrata.functions.http import STANDARD_METHODS, status_in_class
 from logstrata.functions.text import NOT_AVAILABLE, matches_whole, tidy
+from logstrata.operators.joins import same_key
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw
 from logstrata.operators.parsing import parse_lines, with_column_once
 from logstrata.plans.lake import ACROSS_DEVICE, CURATED, PER_DEVICE, Lake
 from logstrata.plans.layers import publish_reports
 from logstrata.plans.steps import step
-from logstrata.sources.scratch import materialize, materialize_measured, output_folder
-from logstrata.sources.tables import attach_table, read_access_lines, table_path
+from logstrata.sources.scratch import materialize_measured, materialized, output_folder
+from logstrata.sources.tables import attach_table, read_access_lines, summary_frame, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,19 +83,25 @@ def _rules() -> dict[str, Column]:
         "method_unknown": F.col("method").isin(*STANDARD_METHODS),
         "status_invalid": status_in_class(1, 5),
         "referer_flag_wrong": F.col("referer_present") == F.when(no_referer, "N").otherwise("Y"),
-        "key_repeated": F.col("is_repeat").isNull(),
+        "key_repeated": F.col("row_id") == F.coalesce("first_row_id", "row_id"),
     }
 
 
-def with_failed_rules(cleansed: DataFrame) -> DataFrame:
+def repeated_keys(cleansed: DataFrame) -> DataFrame:
+    """The keys that several rows have, each with the ``first_row_id`` of those."""
+    keys = cleansed.groupBy(*schemas.REQUEST_KEY)
+    counted = keys.agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("rows"))
+    return counted.where(F.col("rows") > 1).drop("rows")
+
+
+def with_failed_rules(cleansed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``failed_rules``, the names of the rules that a row breaks.
 
-    Repeats are found by ``row_id`` rather than by key, so a key with many copies stays spread out.
+    Given the :func:`repeated_keys` as a stored table, Spark knows their size. It broadcasts them if
+    they are few, and otherwise splits the rows of a hot key over several tasks.
     """
-    firsts = cleansed.groupBy(*schemas.REQUEST_KEY).agg(F.min("row_id").alias("row_id"))
-    repeats = materialize(cleansed.select("row_id").join(firsts, "row_id", "left_anti"))
     broken = (F.when(~holds.eqNullSafe(True), name) for name, holds in _rules().items())
-    return cleansed.join(repeats.withColumn("is_repeat", F.lit(True)), "row_id", "left").select(
+    return same_key(cleansed, repeated, schemas.REQUEST_KEY, "left").select(
         *cleansed.columns, F.array_compact(F.array(*broken)).alias("failed_rules")
     )
 
@@ -102,32 +109,26 @@ def with_failed_rules(cleansed: DataFrame) -> DataFrame:
 def validate(cleansed: DataFrame, folder: str, tolerated_percent: int = 1) -> DataFrame:
     """Store failing rows in a quarantine table and the others in a validated one; sum up by rule.
 
-    Both tables are written in one pass, as two partitions of the folder.
+    Both tables are written, as two partitions of the folder, and counted in one pass.
     """
-    spark = cleansed.sparkSession
+    spark, seen = cleansed.sparkSession, Observation()
     with step("check the schema"):
         check_schema(cleansed, schemas.CLEANSED_REQUESTS)
-    with step("write validated and quarantined rows"):
-        checked = with_failed_rules(cleansed)
+    repeated = repeated_keys(cleansed)
+    with step("write validated and quarantined rows"), materialized(repeated) as keys:
+        checked = with_failed_rules(cleansed, keys)
+        failures = (F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in _rules())
+        counted = checked.observe(seen, F.count("*").alias("rows"), *failures)
         table = F.when(F.size("failed_rules") > 0, QUARANTINE_TABLE).otherwise(VALIDATED_TABLE)
-        writer = checked.withColumn("table", table).write.option("partitionOverwriteMode", "static")
+        writer = counted.withColumn("table", table).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy="table")
-        failing, passing = (
+        for name, rows in ((QUARANTINE_TABLE, checked), (VALIDATED_TABLE, cleansed)):
             attach_table(spark, name, f"{folder}/table={name}", rows.schema)
-            for name, rows in ((QUARANTINE_TABLE, checked), (VALIDATED_TABLE, cleansed))
-        )
-
-    def summary(rule: str) -> Column:
-        failed = F.count_if(F.array_contains("failed_rules", rule))
-        return F.struct(
-            F.lit(rule).alias("rule_name"),
-            F.count("*").alias("checked_rows"),
-            failed.alias("failed_rows"),
-            (failed * 100 <= F.count("*") * tolerated_percent).alias("passed"),
-        )
-
-    stored = failing.unionByName(passing, allowMissingColumns=True)
-    return stored.agg(F.array(*map(summary, _rules())).alias("rules")).select(F.inline("rules"))
+    failed = seen.get
+    total = failed.pop("rows")
+    summary = [(rule, total, n, n * 100 <= total * tolerated_percent) for rule, n in failed.items()]
+    columns = "rule_name string, checked_rows bigint, failed_rows bigint, passed boolean"
+    return summary_frame(spark, summary, columns)
 
 
 def reconcile(lines: DataFrame, lake: Lake) -> DataFrame:

@@ -8,18 +8,25 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.functions.addresses import DOTTED_QUAD, mask_address
+from logstrata.functions.text import tidy
+from logstrata.functions.times import parse_log_time
+from logstrata.plans.lake import LAYERS, RAW, Lake
+from logstrata.plans.layers import revise_reports
 from logstrata.plans.steps import step
 from logstrata.session import overridden
+from logstrata.sources.files import Location
 from logstrata.sources.scratch import output_folder
-from logstrata.sources.tables import OVERWRITE_MODE, read_requests, replace_table
+from logstrata.sources.tables import attach_table, read_requests, write_table
 
 log = logging.getLogger(__name__)
 
 RETAINED_TABLE = "retained_requests"
+MASK_AFTER, DELETE_AFTER = 7, 21
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class Enforced(NamedTuple):
@@ -30,29 +37,33 @@ class Enforced(NamedTuple):
 
 
 def store_by_day(requests: DataFrame, table: str, folder: str) -> None:
-    """Replace a table with the requests, none of them masked yet, in one partition per day."""
+    """Make a table of the requests, none of them masked yet, with one partition per day.
+
+    A folder that already holds a whole copy keeps it, lest erased values come back.
+    """
     rows = requests.withColumns({"is_masked": F.lit(False), "day": F.to_date("datetime")})
-    replace_table(rows, table, folder, "day")
+    receipt = Location(rows.sparkSession, folder) / "_stored.json"
+    if not receipt.exists():
+        write_table(rows, folder, "day")
+        receipt.create_json({"table": table})
+    attach_table(rows.sparkSession, table, folder, rows.schema, "day")
 
 
 def mask(requests: DataFrame) -> DataFrame:
     """Take out what could identify a person: referer, agent and the end of the address."""
-    nothing = F.lit(None).cast("string")
-    return requests.withColumns(
-        {
-            "client_ip": mask_address(F.col("client_ip")),
-            "referer": nothing,
-            "user_agent": nothing,
-            "is_masked": F.lit(True),
-        }
-    )
+    return requests.withColumns(_masked_fields() | {"is_masked": F.lit(True)})
+
+
+def _masked_fields() -> dict[str, Column]:
+    address, nothing = mask_address(F.col("client_ip")), F.lit(None).cast("string")
+    return {"client_ip": address, "referer": nothing, "user_agent": nothing}
 
 
 def enforce_retention(
     spark: SparkSession,
     table: str,
-    mask_after: int = 7,
-    delete_after: int = 21,
+    mask_after: int = MASK_AFTER,
+    delete_after: int = DELETE_AFTER,
     today: date | None = None,
 ) -> Enforced:
     """Apply the rules to a table made by :func:`store_by_day`. A second run changes nothing.
@@ -70,7 +81,7 @@ def enforce_retention(
 
     if due:
         is_due = F.coalesce(F.col("day").isin(due), F.col("day").isNull() & F.lit(None in due))
-        with overridden(spark, {OVERWRITE_MODE: "dynamic"}):
+        with overridden(spark, {_OVERWRITE_MODE: "dynamic"}):
             masked = mask(stored.where(is_due)).hint("rebalance", "day")
             masked.write.insertInto(table, overwrite=True)
     no_rows = f"SELECT {', '.join('NULL' for _ in stored.drop('day').columns)} WHERE false"
@@ -82,10 +93,34 @@ def enforce_retention(
     return Enforced(due, expired)
 
 
+def enforce_on_lake(
+    lake: Lake, today: date, mask_after: int = MASK_AFTER, delete_after: int = DELETE_AFTER
+) -> None:
+    """Apply the same rules to every layer of a lake, its CSV included, and correct the reports.
+
+    A layer in which anything is due is rewritten in full, since its CSV is not kept by day.
+    """
+    for layer in LAYERS:
+        with step(f"enforce retention on the {layer.name} layer"):
+            rows = lake.stored(layer)
+            time = parse_log_time(tidy(F.col("datetime"))) if layer == RAW else F.col("datetime")
+            age = F.coalesce(F.date_diff(F.lit(today), F.to_date(time)), F.lit(mask_after))
+            masked = {
+                name: F.when(age >= mask_after, value).otherwise(F.col(name)).alias(name)
+                for name, value in _masked_fields().items()
+                if name in rows.columns
+            }
+            is_due = (age >= delete_after) | (F.struct(*masked.values()) != F.struct(*masked))
+            if not rows.where(is_due).isEmpty():
+                lake.revise(layer, rows.where(age < delete_after).withColumns(masked))
+            lake.purge(layer)
+    revise_reports(lake)
+
+
 def anonymize_old_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a copy of the cleansed requests and enforce retention on it."""
+    """Enforce retention on a copy of the cleansed requests, which the first run stores."""
     folder = f"{output_folder(spark, out_dir, 'retention')}/{RETAINED_TABLE}"
     with step("store the requests by day"):
         store_by_day(read_requests(spark, data_dir), RETAINED_TABLE, folder)

@@ -48,6 +48,7 @@ TABLES = {
     "cleansed_requests": CLEANSED_REQUESTS,
     "late_requests": LATE_REQUESTS,
     "bot_labels": _struct(client_ip=_TEXT, is_bot=_FLAG, reviewed_at=_TIME),
+    "erasure_requests": _struct(erasure_id=_LONG, client_ip=_TEXT, requested_at=_TIME),
     "template_lines": _struct(line_no=_LONG, value=_TEXT),
     "ip_blocks": _struct(
         block_id=_LONG,

@@ -50,6 +50,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def sizes(self) -> dict[str, int]:
+        """The name and length of this file, or of each file in this folder."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+    def total_bytes(self) -> int:
+        """The length of all files at and below the paths that this one matches as a pattern."""
+        matches = self._system.globStatus(self._path) or ()
+        return sum(self._system.getContentSummary(entry.getPath()).getLength() for entry in matches)
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         with closing(self._system.open(self._path)) as stream:
@@ -64,20 +74,21 @@ class Location:
         """Create or overwrite a small JSON file."""
         self.write_bytes(json.dumps(content, indent=1).encode())
 
-    def create_json(self, content: Any) -> None:
+    def create_json(self, content: Any) -> "OwnPath":
         """Make a new JSON file appear whole or not at all; fail if the name is taken."""
         draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         draft.write_json(content)
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by someone else")
+        return OwnPath(self._spark, self._text)
 
     def make_folder(self) -> None:
         """Make sure that a folder lies here."""
         self._system.mkdirs(self._path)
 
-    def new_folder(self, label: str, *, lasting: bool = True) -> "OwnFolder":
+    def new_folder(self, label: str, *, lasting: bool = True) -> "OwnPath":
         """Make a folder with a fresh name in this one; unless lasting, it goes when Spark ends."""
-        folder = OwnFolder(self._spark, f"{self}/{label}-{uuid.uuid4().hex}")
+        folder = OwnPath(self._spark, f"{self}/{label}-{uuid.uuid4().hex}")
         folder.make_folder()
         if not lasting:
             folder._system.deleteOnExit(folder._path)
@@ -95,9 +106,9 @@ class Location:
         return self.absolute.rstrip("/") + "/"
 
 
-class OwnFolder(Location):
-    """A folder that this run made through :meth:`Location.new_folder`; no other can be removed."""
+class OwnPath(Location):
+    """A folder or file that this run made under a fresh name; no other can be removed."""
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._system.delete(self._path, True)
+    def remove(self, inside: str | None = None) -> None:
+        """Remove it with all that was written into it, or just one path ``inside`` it."""
+        self._system.delete((self / inside if inside else self)._path, True)

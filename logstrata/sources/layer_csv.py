@@ -4,14 +4,20 @@ On reading, texts lose their outer white space and empty texts become null. Ever
 survives. Columns carry their published names in the files and plain names in frames.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from logstrata.functions.text import tidy
 from logstrata.schemas import PUBLISHED_NAMES
+from logstrata.sources.files import Location
+
+log = logging.getLogger(__name__)
 
 # Quoted line breaks keep a file from being split, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 2**30
 
 _DIALECT = {
     "header": True,
@@ -52,5 +58,9 @@ def read_layer_csv(
         published = [StructField(PUBLISHED_NAMES.get(c.name, c.name), c.dataType) for c in schema]
         reader = reader.schema(StructType(published))
     rows = with_plain_names(reader.csv(folder))
+    if line_breaks:
+        files = len(rows.inputFiles())
+        if Location(spark, folder).total_bytes() > max(files, 1) * LARGE_FILE_BYTES:
+            log.warning("each large file in %s is read by one task; see --no-line-breaks", folder)
     texts = (name for name, kind in rows.dtypes if kind == "string")
     return rows.withColumns({name: tidy(rows[name]) for name in texts})

@@ -1,6 +1,10 @@
 """Access logs as text files, plain or compressed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.times import from_epoch_seconds
@@ -26,17 +30,36 @@ def as_collected(lines: DataFrame) -> DataFrame:
     """Give lines read or streamed from files the columns of the ``access_lines`` table.
 
     The server is the name of a file's folder, and its lines arrived when it was last written.
-    Equal lines within one file share their ``line_id``.
+    ``line_id`` follows from the file and the line's position in it, so equal lines differ in it.
     """
     path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     return lines.select(
-        F.xxhash64(path, "value").alias("line_id"),
+        _counted_on(F.xxhash64(path, "_metadata.file_block_start")).alias("line_id"),
         F.regexp_extract(path, "([^/]*)/[^/]*$", 1).alias("server"),
         from_epoch_seconds(F.unix_seconds(written)).alias("arrived_at"),
         "value",
     )
 
 
+def _counted_on(split: Column) -> Column:
+    """The number of a file's split, plus the line's position in that split.
+
+    Spark keeps no position for lines of text and allows no row counter in a stream. So the split
+    numbers alone, without the lines, pass through Python in the order in which they are read.
+    """
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, seen = None, 0
+        for batch in batches:
+            splits, rows = batch.to_numpy(), np.arange(len(batch))
+            starts = np.maximum.accumulate(rows * (splits != np.roll(splits, 1)))
+            positions = rows - starts + seen * ((starts == 0) & (splits[0] == last_split))
+            last_split, seen = splits[-1], positions[-1] + 1
+            yield pa.array(splits + positions)
+
+    return F.arrow_udf(count, "long").asNondeterministic()(split)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_lines` with each line's position in its file, from 0, as ``line_no``.
 

@@ -10,11 +10,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.sources.files import Location, OwnFolder
+from logstrata.sources.files import Location, OwnPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_folder_of: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,8 +33,9 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
-    """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or str(shared_folder(spark).new_folder(label))
+    """The folder that the caller chose, or else a new one in the session's warehouse."""
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    return chosen or str(warehouse.new_folder(label))
 
 
 def scratch_folder(spark: SparkSession) -> str:

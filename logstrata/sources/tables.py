@@ -9,11 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logstrata import schemas
-from logstrata.session import overridden
 from logstrata.sources.files import Location
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 # By default a file stream skips files dated a week before the newest one that it has seen.
 _NEVER_TOO_OLD = "36500d"
 # A backlog is worked off in batches of this size, each of which saves its progress.
@@ -54,22 +51,50 @@ def stream_table(
     return arriving_files(spark, bytes_per_batch).schema(schema).parquet(inbox)
 
 
-def replace_table(rows: DataFrame, name: str, folder: str, *partition_by: str) -> DataFrame:
-    """Make the rows the content of a catalog table whose Parquet files lie in a folder."""
-    spark, writer = rows.sparkSession, rows.write
-    if partition_by:
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    with overridden(spark, {OVERWRITE_MODE: "static"}):
-        writer.saveAsTable(name, "parquet", "overwrite", path=Location(spark, folder).absolute)
-    return spark.table(name)
+def write_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Overwrite a folder with Parquet files, few for each partition unless it is huge."""
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = arranged.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
 
 
-def attach_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> DataFrame:
+def attach_table(
+    spark: SparkSession, name: str, folder: str, schema: StructType, *partition_by: str
+) -> DataFrame:
     """Replace a catalog table by one over the Parquet files already in a folder, if any."""
     location = Location(spark, folder)
     location.make_folder()
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-    return spark.catalog.createTable(name, location.absolute, "parquet", schema)
+    if kind := _kind_of(spark, name):
+        spark.sql(f"DROP {kind} IDENTIFIER(?)", [name])
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    columns = schema.toNullable().toDDL()
+    statement = f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ?"
+    spark.sql(statement, [name, location.absolute])
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Give a query a name in the catalog, in place of the table or view that has it."""
+    if _kind_of(spark, name) == "TABLE":
+        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS {query}")
+
+
+def qualified_name(spark: SparkSession, database: str | None, table: str) -> str:
+    """A table's name in a database, which is created if it is missing, or in the current one."""
+    if not database:
+        return table
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    return f"{database}.{table}"
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
 
 
 def summary_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

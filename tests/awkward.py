@@ -161,6 +161,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "late_requests": late + rng.sample(late, 20),
         "access_lines": numbered(lines + rng.sample(lines, 200), "line_id"),
         "raw_requests": raw,
+        "erasure_requests": numbered(
+            ({"client_ip": client} for client in [*_CLIENTS[:6] * 2, "10.9.9.9"]), "erasure_id"
+        ),
         "template_lines": numbered(lines[-40:], "line_no"),
         "bot_labels": [
             {

@@ -6,7 +6,10 @@ from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
-from logstrata.functions.log_format import LINE_GROUPS, LINE_PATTERN
+LINE_PATTERN = r'(.+?) - - \[(.+?)\] "(.+?) (.+?) (.+?/.+?)" (.+?) (.+?) "(.+?)" "(.+?)"'
+LINE_GROUPS = (
+    "client_ip datetime method request protocol status_code size referer user_agent"
+).split()
 
 
 def grouped(rows: Iterable, key: Callable) -> dict[object, list]:

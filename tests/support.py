@@ -4,6 +4,7 @@ import io
 import itertools
 import math
 import traceback
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logstrata import schemas
+from logstrata.sources import versioned
 from logstrata.sources.tables import summary_frame
 
 # A Monday.
@@ -167,6 +169,11 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def as_if_restarted(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make all that has been written so far count as an earlier application's."""
+    monkeypatch.setattr(versioned, "_own_writes", defaultdict(dict))
+
+
 class Stopped(Exception):
     """Stands for a run being killed."""
 

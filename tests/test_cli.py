@@ -4,13 +4,15 @@ import json
 import os
 from datetime import UTC
 
+import pyarrow.parquet as pq
 import pytest
 
 from logstrata.cli import main
 from logstrata.jobs import STREAM_JOBS, TABLE_JOBS
 from logstrata.plans.drops import DropLoader
+from logstrata.schemas import LATE_REQUESTS
 from logstrata.streaming.ingest import CuratedLines
-from tests.support import START, log_line, tuples
+from tests.support import START, arrow_table, as_if_restarted, at, data_files, hit, log_line, tuples
 
 
 @pytest.fixture
@@ -78,17 +80,58 @@ def test_log_files_can_be_streamed(spark, run, logs, tmp_path):
     assert tuples(job.quarantined().drop("line_id")) == [("web07", START, "garbled", "no_match")]
 
 
-def test_drops_go_on_after_their_table_is_compacted(spark, run, logs, tmp_path):
+def test_drops_go_on_after_their_table_is_compacted(spark, run, logs, tmp_path, monkeypatch):
     folder = tmp_path / "growing"
     run("drops", logs, folder)
     (logs / "second.log").write_text(log_line("10.0.0.2"))
     run("drops", logs, folder)
+    as_if_restarted(monkeypatch)
     assert run("compact", folder / "raw").count("part=2024-03-04") == 2
 
     (logs / "again.log").write_text(log_line("10.0.0.2"))
     assert DropLoader(spark, str(folder)).load(str(logs)) == (1, 0, 4)
 
 
+def test_drops_and_a_late_batch_reach_the_hourly_report(spark, run, logs, tmp_path):
+    lake, batches = (tmp_path / "growing", "--database", "live"), tmp_path / "late.parquet"
+    late = [hit(status_code=500), hit("10.0.0.3", at(hours=1), method="POST")]
+    rows = [row | {"batch_no": 1, "row_id": number} for number, row in enumerate(late)]
+    pq.write_table(arrow_table(rows, LATE_REQUESTS), batches)
+
+    run("drops", logs, *lake)
+    run("late", batches, *lake)
+    before = data_files(lake[0])
+    (logs / "next.log").write_text(f"{log_line()}\n{log_line(time=at(days=1))}")
+    run("drops", logs, *lake)
+
+    assert tuples(spark.sql("SELECT * FROM live.log_agg_across_device")) == [
+        ("2024-03-04 0", 2, 2, 2, 0, 0),
+        ("2024-03-04 1", 1, 1, 0, 1, 0),
+        ("2024-03-05 0", 1, 1, 1, 0, 0),
+        (None, 0, 1, 0, 0, 0),
+    ]
+    corrected = "SELECT status_code FROM live.curate_log_details WHERE `client/ip` = '10.0.0.1'"
+    assert tuples(spark.sql(corrected)) == [(200,), (500,)]
+    assert {path.parent.name for path in data_files(lake[0]).keys() - before} == {"part=2024-03-05"}
+
+
+def test_erasure_and_retention_reach_every_layer_of_a_lake(spark, run, logs, tmp_path):
+    old = [log_line(f"10.0.{days}.9", at(days=-days), agent=f"Old{days}") for days in (7, 21)]
+    (logs / "old.log").write_text("\n".join(old))
+    (tmp_path / "addresses.txt").write_text("::1\n")
+    run("layers", logs, tmp_path / "lake")
+    run("erase", tmp_path / "lake", tmp_path / "addresses.txt")
+    run("retain", tmp_path / "lake", "2024-03-04")
+
+    for table in ("raw_log_details", "curate_log_details", "log_agg_per_device"):
+        addresses = spark.sql(f"SELECT `client/ip` FROM {table} WHERE `client/ip` <> ''")
+        assert tuples(addresses) == [("10.0.0.1",), ("10.0.7.0",)]
+    files = data_files(tmp_path / "lake")
+    assert not any("Old" in path.read_text() for path in files if path.suffix == ".csv")
+    run("retain", tmp_path / "lake", "2024-03-04")
+    assert data_files(tmp_path / "lake") == files
+
+
 def test_a_failed_step_gives_exit_code_one(spark, tmp_path, caplog):
     assert main(["cleansed", str(tmp_path)]) == 1
     assert "step failed: read the raw layer" in caplog.text

@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     lines_frame,
     log_line,
+    plan_of,
     stopping_at,
     table_rows,
     tuples,
@@ -130,7 +131,8 @@ def test_the_per_device_report_adds_up_to_the_other_for_any_methods(spark, awkwa
     requests, methods = read_requests(spark, awkward_dir), ("GET", "PUT")
     direct = hourly.count_across_devices(requests, methods)
     assert direct.columns[-2:] == ["no_get", "no_put"]
-    assert_rows(hourly.sum_over_devices(hourly.count_per_device(requests, methods)), tuples(direct))
+    added_up = hourly.count_per_device(requests, methods).groupBy("day_hour").sum()
+    assert_rows(added_up, tuples(direct.drop("no_of_clients")))
 
 
 def test_a_run_publishes_every_output_as_table_and_csv(spark, lake, logs, caplog):
@@ -144,7 +146,7 @@ def test_a_run_publishes_every_output_as_table_and_csv(spark, lake, logs, caplog
     for output in OUTPUTS:
         rows = csv_rows(lake.csv_folder(output))
         assert len(rows) == lake.count(output) == ROW_COUNTS[output.name]
-        assert list(rows[0]) == spark.table(output.table).columns
+        assert list(rows[0]) == spark.table(output.table).drop("day").columns
         assert f"table {output.table} holds {len(rows)} rows" in caplog.text
     assert "10.0.0.2" in {row["client/ip"] for row in csv_rows(lake.csv_folder(RAW))}
     assert "'size_in_kb': 2" in caplog.text
@@ -207,6 +209,35 @@ def test_a_restart_keeps_finished_layers_and_redoes_a_half_written_one(spark, la
     assert tuples(restarted.read(ACROSS_DEVICE)) == HOURS
 
 
+def test_a_load_that_fails_halfway_leaves_the_earlier_table_and_csv(spark, lake, logs, tmp_path):
+    layers.run_layers(lake, logs)
+    before = tuples(spark.table("curate_log_details"))
+    header = (schemas.PUBLISHED_NAMES.get(name, name) for name in schemas.CLEANSED_REQUESTS.names)
+    (tmp_path / "bad.csv").write_text(f"{','.join(header)}\n0,,,,,,1.0,,,N\n1,,,,,,no size,,,N\n")
+    for _ in range(2):
+        with pytest.raises(StepFailed, match="replace table curate_log_details"):
+            layers.load_curated(lake, str(tmp_path / "bad.csv"))
+
+    assert tuples(spark.table("curate_log_details")) == before
+    assert len(csv_rows(lake.csv_folder(CURATED))) == lake.count(CURATED) == len(before)
+    assert not lake.is_finished(CURATED)
+    assert len(lake.table_folder(CURATED).names()) <= 2
+
+
+def test_a_query_for_one_day_opens_only_that_days_files(spark, lake, awkward_dir):
+    lake.publish(CURATED, to_curated(read_requests(spark, awkward_dir)))
+    times = (row["datetime"] for row in table_rows(awkward_dir, "cleansed_requests"))
+    days = [time.date() for time in times if time]
+    for path in data_files(str(lake.table_folder(CURATED))):
+        if path.parent.name != f"day={days[0]}":
+            path.write_text("made unreadable on purpose")
+
+    one_day = spark.sql("SELECT * FROM curate_log_details WHERE day = ?", [days[0]])
+    assert len(tuples(one_day)) == days.count(days[0]) < len(days)
+    assert "PartitionFilters" in plan_of(one_day)
+    assert "day" not in lake.read(CURATED).columns
+
+
 def test_rebuilding_a_layer_outdates_those_after_it(lake, logs):
     layers.load_raw(lake, logs)
     layers.load_cleansed(lake)

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from logstrata.jobs import TABLE_JOBS
+from logstrata.models.anomalies import score_ranks
 from logstrata.operators.layers import to_cleansed, to_curated, to_raw
-from logstrata.sources.tables import read_access_lines
+from logstrata.plans.quality import repeated_keys, with_failed_rules
+from logstrata.sources.scratch import materialized
+from logstrata.sources.tables import read_access_lines, read_requests
 from tests.support import plan_of
 
 
@@ -59,3 +62,23 @@ def test_top_lists_filter_at_the_scan_and_are_cut_short_within_each_task(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(method,GET\).*In\(status_code", pages)
     assert operators(pages).count("WindowGroupLimit") == 2
     assert "TakeOrderedAndProject" in operators(plan("top_clients_by_volume"))
+
+
+def test_size_quantiles_merge_counts_by_size_and_no_sketches_by_day(plan):
+    quantiles = plan("approx_size_quantiles")
+    assert "percentile_approx" not in quantiles
+    assert "size_in_kb" in re.search(r"hashpartitioning\((.*)\)", quantiles)[1]
+
+
+def test_validation_shuffles_the_table_at_most_twice(spark, awkward_dir, as_if_huge):
+    requests = read_requests(spark, awkward_dir)
+    with materialized(repeated_keys(requests)) as keys:
+        plans = plan_of(repeated_keys(requests)) + plan_of(with_failed_rules(requests, keys))
+    # The third shuffle holds only the keys that repeat.
+    assert plans.count("cleansed_requests.parquet") == 2
+    assert operators(plans).count("Exchange") == 3
+
+
+def test_scores_are_ranked_without_a_window_over_all_of_them(spark):
+    ranks = plan_of(score_ranks(spark.range(100).selectExpr("id / 7 AS anomaly_score")))
+    assert "Window" in operators(ranks) and "SinglePartition" not in ranks

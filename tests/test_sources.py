@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from logstrata import schemas
 from logstrata.session import overridden
-from logstrata.sources import scratch, versioned
+from logstrata.sources import keyed, layer_csv, scratch, versioned
 from logstrata.sources.files import Location
 from logstrata.sources.layer_csv import read_layer_csv, write_layer_csv
-from logstrata.sources.log_files import read_numbered_lines
+from logstrata.sources.log_files import as_collected, read_lines, read_numbered_lines
 from logstrata.sources.tables import read_requests, summary_frame
 from logstrata.sources.versioned import VersionedTable, day_label
 from tests import naive
-from tests.support import assert_rows, at, data_files, frame, stopping_at, table_rows, tuples
+from tests.support import (
+    as_if_restarted,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    stopping_at,
+    table_rows,
+    tuples,
+)
 
 MONDAY, TUESDAY = at(), at(days=1)
 
@@ -65,6 +74,35 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert tuples(read_numbered_lines(spark, str(tmp_path))) == list(enumerate(lines))
 
 
+def test_repeated_lines_get_ids_of_their_own_and_keep_them(spark, tmp_path):
+    for name in ("one.log", "two.log"):
+        (tmp_path / name).write_text("\n".join(f"line {number % 7}" for number in range(2000)))
+    small = {"spark.sql.files.maxPartitionBytes": "2000"}
+    with overridden(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        lines = tuples(as_collected(read_lines(spark, str(tmp_path))))
+    with overridden(spark, small):
+        some = tuples(as_collected(read_lines(spark, str(tmp_path))).where("value = 'line 3'"))
+    assert len({line[0] for line in lines}) == 4000
+    assert some == [line for line in lines if line[3] == "line 3"]
+
+
+def test_a_large_csv_file_that_cannot_be_split_is_warned_of(spark, tmp_path, monkeypatch, caplog):
+    (tmp_path / "layer.csv").write_text("row_id\n1\n")
+    read_layer_csv(spark, str(tmp_path), None)
+    monkeypatch.setattr(layer_csv, "LARGE_FILE_BYTES", 5)
+    read_layer_csv(spark, str(tmp_path), None, line_breaks=False)
+    assert not caplog.text
+    read_layer_csv(spark, str(tmp_path), None)
+    assert "--no-line-breaks" in caplog.text
+
+
+def test_a_released_scratch_table_frees_its_folder(spark):
+    before = scratch.shared_folder(spark).names()
+    with scratch.materialized(spark.range(5)) as stored:
+        assert stored.count() == 5
+    assert scratch.shared_folder(spark).names() == before
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored, measured = scratch.materialize_measured(spark.range(5), total=F.sum("id"))
     assert measured == {"rows": 5, "total": 10}
@@ -118,7 +156,7 @@ class TestVersionedTable:
             self.opened().replace(["2024-03-04"], self.rows((4, MONDAY)), batch=2)
         assert self.ids() == [1, 2, 3]
         assert self.opened().facts["batch"] == 1
-        assert [Path(path).name for path in self.opened().unused_folders()] == ["part=2024-03-04"]
+        assert [Path(path).name for path in self.opened().unused_paths()] == ["part=2024-03-04"]
 
     def test_the_slower_of_two_writers_fails(self):
         slower = self.opened()
@@ -127,18 +165,41 @@ class TestVersionedTable:
             slower.append(self.rows((5, MONDAY)))
         assert self.ids() == [1, 2, 3, 4]
 
-    def test_compacting_gathers_scattered_partitions(self):
+    def test_sql_can_read_it_also_when_it_is_empty(self):
+        table = self.opened()
+        table.publish_as("versioned", {"id": "the/id"})
+        assert tuples(self.spark.sql("SELECT `the/id` FROM versioned")) == [(1,), (2,), (3,)]
+        table.publish_as("versioned", partitions=[])
+        assert tuples(self.spark.sql("SELECT id, time FROM versioned")) == []
+
+    @pytest.mark.parametrize("note", ["1", ""])
+    def test_a_stale_or_cut_off_note_of_the_latest_version_does_no_harm(self, note):
         self.opened().append(self.rows((4, MONDAY)))
-        assert self.opened().compact() == ["2024-03-04"]
-        assert self.opened().compact() == []
+        (self.opened().folder / "_manifests/latest").write_bytes(note.encode())
         assert self.ids() == [1, 2, 3, 4]
 
-    def test_a_writer_removes_only_its_own_long_replaced_writes(self, monkeypatch):
+    def test_storage_levels_off_however_often_the_table_is_opened_anew(self, monkeypatch):
         monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
-        of_another_run, table = data_files(self.folder), self.opened()
-        table.replace(["none"], self.rows((4, None)))
-        for number in range(5, 9):
-            table.replace(["2024-03-04"], self.rows((number, MONDAY)))
-        assert self.ids() == [2, 4, 8]
-        assert of_another_run.items() <= data_files(self.folder).items()
-        assert len(list(self.folder.glob("rows-*"))) == 4
+        as_if_restarted(monkeypatch)
+        of_another_application, sizes = data_files(self.folder), []
+        for number in range(4, 11):
+            self.opened().replace(["2024-03-04"], self.rows((number, MONDAY)))
+            sizes.append(len(list(self.folder.rglob("*"))))
+        assert self.ids() == [2, 3, 10]
+        assert len(set(sizes[1:])) == 1
+        assert of_another_application.items() <= data_files(self.folder).items()
+
+
+def test_a_keyed_table_sheds_outdated_rows_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "UPSERTS_PER_REWRITE", 3)
+
+    def upsert(*rows) -> keyed.KeyedTable:
+        table = keyed.KeyedTable(VersionedTable(spark, str(tmp_path), F.lit("all")), ["key"])
+        table.upsert(summary_frame(spark, rows, "key string, value int"), F.col("value") < 0)
+        return table
+
+    upsert(("a", 1), ("b", 1), (None, 1))
+    table = upsert(("a", -1), (None, 0))
+    assert tuples(table.read()) == [("b", 1), (None, 0)] and table.changes.read().count() == 5
+    assert upsert(("b", 2)).changes.read().count() == 2
+    assert tuples(upsert(("a", 3), ("b", 0)).read()) == [("a", 3), ("b", 0), (None, 0)]

@@ -145,6 +145,21 @@ def test_retention_leaves_nothing_personal_in_any_file(spark, tmp_path):
     assert next_day == ([date(2024, 2, 27)], [date(2024, 2, 13)])
 
 
+def test_a_second_retention_job_brings_nothing_back_wherever_it_stops(spark, tmp_path, awkward_dir):
+    def run():
+        return retention.anonymize_old_requests(spark, awkward_dir, str(tmp_path))
+
+    with stopping_at(Location, "create_json"):
+        run()
+    rows, files = tuples(run()), data_files(tmp_path)
+    for step in ("store_by_day", "attach_table", "enforce_retention"):
+        with stopping_at(retention, step):
+            run()
+        assert data_files(tmp_path) == files
+    spark.sql(f"DROP TABLE {retention.RETAINED_TABLE}")
+    assert tuples(run()) == rows and data_files(tmp_path) == files
+
+
 def test_a_bad_line_gets_its_first_reason_and_good_ones_are_stored_apart(spark, tmp_path):
     # Each line is corrupted on purpose.
     bad = {
