@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from logstrata.functions import times
 from logstrata.functions.http import status_in_class
@@ -12,9 +13,11 @@ from logstrata.operators.asof import next_mark_second
 from logstrata.operators.joins import LookupTable, salt, upserted
 from logstrata.operators.sessions import client_events, slot
 from logstrata.schemas import CLEANSED_REQUESTS
-from logstrata.sources.scratch import cached, materialize
+from logstrata.sources.keyed import KeyedTable
+from logstrata.sources.scratch import cached, materialized
 from logstrata.sources.versioned import day_label
 from logstrata.streaming.job import StreamJob, is_applied
+from logstrata.streaming.reach import Reach, day_of_second
 
 RETRY_WITHIN = 5 * times.MINUTE
 
@@ -76,8 +79,9 @@ class ErrorRetries(StreamJob):
     input_schema = CLEANSED_REQUESTS
 
     def __post_init__(self) -> None:
-        self.outcomes = self.table("outcomes", day_label("failed_at"))
-        self.successes = self.table("successes", _day())
+        outcomes = self.table("outcomes", day_of_second("second"))
+        self.outcomes = KeyedTable(outcomes, ["row_id", *_ATTEMPT, "second"])
+        self.successes = self.table("successes", day_of_second("second"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Keep the errors and successes whose client, time, method and URL are known."""
@@ -91,36 +95,50 @@ class ErrorRetries(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the successes; then settle the new errors, and stored ones that those may serve."""
-        if is_applied(self.outcomes, batch_id):
+        if is_applied(self.outcomes.changes, batch_id):
             return
-        with cached(batch):
+        with materialized(batch) as attempts:
+            successes = attempts.where(~F.col("is_error")).select(*_ATTEMPT, "second")
+            errors = attempts.where("is_error").drop("is_error")
+            errors = errors.withColumn("recovered", F.lit(None).cast("long"))
             if not is_applied(self.successes, batch_id):
-                successes = batch.where(~F.col("is_error")).select(*_ATTEMPT, "second")
                 self.successes.append(successes.distinct(), batch_id=batch_id)
-            days = _days_in_reach(batch)
-            self.outcomes.replace(days, self._settle(batch, days), batch_id=batch_id)
+            ahead = Reach.of(errors, F.col("second"), F.col("second") + RETRY_WITHIN)
+            stored = self.successes.read(ahead.days).where(ahead.meets("second", "second"))
+            unsettled = errors.withColumn("is_new", F.lit(True)).union(
+                self._errors_before(successes, errors.schema).withColumn("is_new", F.lit(False))
+            )
+            with materialized(unsettled) as waiting:
+                self.outcomes.upsert(_changed(waiting, stored.union(successes)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Every error, with ``recovered_at`` null while no retry has succeeded."""
-        return self.outcomes.read()
-
-    def _settle(self, batch: DataFrame, days: list[str]) -> DataFrame:
-        """All outcomes of some days. An earlier success than the one found before replaces it."""
-        new_errors = batch.where("is_error").select(
+        return self.outcomes.read().select(
             "row_id",
             *_ATTEMPT,
             times.from_epoch_seconds("second").alias("failed_at"),
-            F.lit(None).cast("timestamp_ntz").alias("recovered_at"),
+            times.from_epoch_seconds("recovered").alias("recovered_at"),
         )
-        errors = materialize(
-            self.outcomes.read(days, new_errors.schema)
-            .unionByName(new_errors)
-            .withColumn("second", times.epoch_seconds("failed_at"))
+
+    def _errors_before(self, successes: DataFrame, schema: StructType) -> DataFrame:
+        """The stored errors of the same requests as the successes, from shortly before them."""
+        behind = Reach.of(successes, F.col("second") - RETRY_WITHIN, F.col("second"))
+        in_time = behind.meets("second", "second")
+        retried = successes.select(_ATTEMPT).distinct()
+        return self.outcomes.look_up(
+            behind.days,
+            schema,
+            lambda errors: errors.where(in_time).join(retried, _ATTEMPT, "left_semi"),
         )
-        retries = _near_errors(self.successes.read(days), errors)
-        matched = next_mark_second(errors, retries, _ATTEMPT, (1, RETRY_WITHIN), "row_id")
-        recovered_at = F.least("recovered_at", times.from_epoch_seconds("mark_second"))
-        return matched.withColumn("recovered_at", recovered_at).select(new_errors.columns)
+
+
+def _changed(errors: DataFrame, successes: DataFrame) -> DataFrame:
+    """The outcomes of new errors, and of those with an earlier success than was known."""
+    retries = _near_errors(successes, errors)
+    matched = next_mark_second(errors, retries, _ATTEMPT, (1, RETRY_WITHIN), "row_id")
+    earliest = F.least("recovered", "mark_second")
+    changed = matched.where(F.col("is_new") | ~earliest.eqNullSafe(F.col("recovered")))
+    return changed.select("row_id", *_ATTEMPT, "second", earliest.alias("recovered"))
 
 
 def _near_errors(successes: DataFrame, errors: DataFrame) -> DataFrame:
@@ -129,13 +147,3 @@ def _near_errors(successes: DataFrame, errors: DataFrame) -> DataFrame:
     watched = errors.select(*_ATTEMPT, F.explode(F.array(own, own + 1)).alias("slot")).distinct()
     keys, slotted = watched.columns, successes.select("*", own)
     return LookupTable.scanned(watched).join_to(slotted, keys, salt("second"))
-
-
-def _day(shift: int = 0) -> Column:
-    return day_label(times.from_epoch_seconds(F.col("second") + shift))
-
-
-def _days_in_reach(batch: DataFrame) -> list[str]:
-    """The days of the batch, and of the errors and successes that could match one of its rows."""
-    other = F.when(F.col("is_error"), _day(RETRY_WITHIN)).otherwise(_day(-RETRY_WITHIN))
-    return [row[0] for row in batch.select(F.explode(F.array(_day(), other))).distinct().collect()]

@@ -1,7 +1,8 @@
 """The two hourly reports, kept current from a stream: repeats removed, stragglers counted.
 
-The stream emits the new totals of the rows that a batch changes, so upserting a batch twice does
-no harm. See :func:`logstrata.streaming.repeats.drop_repeats` for ``remember_for``.
+A batch's new records are added to the stored counts of their own rows, and only those rows are
+written. The stream's state is thus just the request keys, which ``remember_for`` can bound; see
+:func:`logstrata.streaming.repeats.drop_repeats`.
 """
 
 from abc import abstractmethod
@@ -15,12 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from logstrata.functions.times import day_of_label, parse_log_time
 from logstrata.operators.cleaning import tidy_texts
 from logstrata.operators.hourly import count_across_devices, count_per_device
-from logstrata.operators.joins import upserted
+from logstrata.operators.joins import same_key
 from logstrata.operators.parsing import parse_lines, with_column_once
 from logstrata.schemas import ACCESS_LINES, CLEANSED_REQUESTS, REQUEST_KEY
-from logstrata.sources.scratch import cached
+from logstrata.sources.keyed import KeyedTable
+from logstrata.sources.scratch import materialized
 from logstrata.sources.versioned import day_label
-from logstrata.streaming.job import StreamJob
+from logstrata.streaming.job import StreamJob, is_applied
 from logstrata.streaming.repeats import drop_repeats
 
 
@@ -31,41 +33,58 @@ class _LiveReport(StreamJob):
     remember_for: str | None = None
 
     def __post_init__(self) -> None:
-        self.report = self.table("report", day_label(day_of_label("day_hour")))
+        by_day = self.table("report", day_label(day_of_label("day_hour")))
+        self.report = KeyedTable(by_day, self.report_key)
 
     @abstractmethod
-    def count(self, stream: DataFrame) -> DataFrame:
-        """The report as a streaming aggregation."""
+    def records(self, stream: DataFrame) -> DataFrame:
+        """The address, time and method of each request that hasn't come before."""
+
+    @abstractmethod
+    def count(self, records: DataFrame) -> DataFrame:
+        """The report on one batch of records."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Upsert the changed counts after each batch."""
-        return self.count(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        return self.records(stream).writeStream.foreachBatch(self.apply)
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Rewrite the days on which a count has changed."""
-        with cached(changed):
-            days = self.report.partitions_of(changed)
-            stored = self.report.read(days, changed.schema)
-            self.report.replace(days, upserted(stored, changed, self.report_key), batch_id=batch_id)
+    def apply(self, records: DataFrame, batch_id: int) -> None:
+        """Add the batch to the report. A replayed one is only read, so that its keys are noted."""
+        with materialized(self.count(records)) as gains:
+            if not is_applied(self.report.changes, batch_id):
+                rows = gains.union(self._counts_so_far(gains)).groupBy(*self.report_key)
+                totals = (F.sum(name).alias(name) for name in gains.drop(*self.report_key).columns)
+                self.report.upsert(rows.agg(*totals), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The report."""
         return self.report.read()
 
+    def _counts_so_far(self, gains: DataFrame) -> DataFrame:
+        """The stored rows that gain. Parquet skips the files that have none of their hours."""
+        key, hour = self.report.key, F.col("day_hour")
+        days = dict(gains.select(hour, self.report.changes.partition).distinct().collect())
+        in_reach = hour.isin([label for label in days if label]) | hour.isNull()
+        return self.report.look_up(
+            set(days.values()),
+            gains.schema,
+            lambda rows: same_key(rows.where(in_reach), gains.select(key), key, "left_semi"),
+        )
+
 
 class LiveHourlyReport(_LiveReport):
     """Keep the across-device report current from arriving log lines."""
 
     input_schema = ACCESS_LINES
     report_key = ("day_hour",)
+    count = staticmethod(count_across_devices)
 
-    def count(self, stream: DataFrame) -> DataFrame:
-        """Count each key of a well-formed line with a valid time once."""
+    def records(self, stream: DataFrame) -> DataFrame:
+        """Each key of a well-formed line with a valid time, once."""
         keys = parse_lines(stream, REQUEST_KEY).select(*REQUEST_KEY)
         timed = with_column_once(keys, "time", parse_log_time(F.col("datetime")))
         records = drop_repeats(timed.dropna(subset="time"), REQUEST_KEY, self.remember_for)
-        details = tidy_texts(records, ["client_ip"]).withColumn("datetime", F.col("time"))
-        return count_across_devices(details)
+        return tidy_texts(records, ["client_ip"]).withColumn("datetime", F.col("time"))
 
 
 class LivePerDeviceReport(_LiveReport):
@@ -73,8 +92,8 @@ class LivePerDeviceReport(_LiveReport):
 
     input_schema = CLEANSED_REQUESTS
     report_key = ("day_hour", "client_ip")
+    count = staticmethod(count_per_device)
 
-    def count(self, stream: DataFrame) -> DataFrame:
-        """Count each key once."""
-        keys = stream.select(*REQUEST_KEY)
-        return count_per_device(drop_repeats(keys, REQUEST_KEY, self.remember_for))
+    def records(self, stream: DataFrame) -> DataFrame:
+        """Each key, once."""
+        return drop_repeats(stream.select(*REQUEST_KEY), REQUEST_KEY, self.remember_for)

@@ -2,22 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logstrata.functions import times
 from logstrata.functions.log_format import first_token
 from logstrata.operators.parsing import with_logged_second
 from logstrata.operators.sessions import VISIT_GAP, activity_spans, merge_spans, span_times
 from logstrata.schemas import ACCESS_LINES
-from logstrata.sources.scratch import cached
-from logstrata.sources.versioned import day_label
+from logstrata.sources.keyed import KeyedTable
+from logstrata.sources.scratch import materialized
 from logstrata.streaming.job import StreamJob, is_applied
+from logstrata.streaming.reach import Reach, day_of_second
 
-
-def _day(second: str, shift: int) -> Column:
-    return day_label(times.from_epoch_seconds(F.col(second) + shift))
+_ENDS = ["first_second", "last_second"]
+_VISIT = ["client_ip", *_ENDS]
 
 
 @dataclass
@@ -31,8 +30,8 @@ class LiveSessions(StreamJob):
     input_schema = ACCESS_LINES
 
     def __post_init__(self) -> None:
-        days = F.concat_ws("_", day_label("started_at"), day_label("ended_at"))
-        self.sessions = self.table("sessions", days)
+        days = F.concat_ws("_", *map(day_of_second, _ENDS))
+        self.sessions = KeyedTable(self.table("sessions", days), _VISIT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Reduce each line to its client and logged time."""
@@ -42,30 +41,37 @@ class LiveSessions(StreamJob):
         return events.writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch's activity with the stored visits in reach, and replace those."""
-        if is_applied(self.sessions, batch_id):
+        """Write the visits that the batch starts or changes, and retract those they replace."""
+        if is_applied(self.sessions.changes, batch_id):
             return
-        with cached(activity_spans(batch, VISIT_GAP).drop("slot")) as spans:
-            if in_reach := self._partitions_in_reach(spans):
-                stored = self.sessions.read(in_reach).select(
-                    "client_ip", *map(times.epoch_seconds, ("started_at", "ended_at")), "line_count"
-                )
-                spans = spans.union(stored)
-            visits = merge_spans(spans, VISIT_GAP).select(
-                "client_ip", *span_times(), F.col("events").alias("line_count")
+        events = F.col("events")
+        with materialized(activity_spans(batch, VISIT_GAP).drop("slot")) as spans:
+            before = self._visits_in_reach(spans)
+            after = merge_spans(spans.union(before), VISIT_GAP).select(spans.columns)
+            changes = (
+                after.union(before.withColumn("events", -events))
+                .groupBy(_VISIT)
+                .agg(F.max(events).alias("events"), F.sum(events).alias("gain"))
+                .where(F.col("gain") != 0)
             )
-            self.sessions.replace(in_reach, visits, batch_id=batch_id)
+            self.sessions.upsert(changes.drop("gain"), removed=events < 0, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """All visits, also those that are still open."""
-        return self.sessions.read()
+        visits = self.sessions.read()
+        return visits.select("client_ip", *span_times(), F.col("events").alias("line_count"))
 
-    def _partitions_in_reach(self, spans: DataFrame) -> list[str]:
-        ends = F.array(_day("first_second", -VISIT_GAP), _day("last_second", VISIT_GAP))
-        days = [row[0] for row in spans.select(F.explode(ends)).distinct().collect()]
-        ranges = {label: label.split("_") for label in self.sessions.partitions}
-        return [
+    def _visits_in_reach(self, spans: DataFrame) -> DataFrame:
+        """The stored visits of the batch's own clients, at about the batch's times."""
+        reach = Reach.of(spans, F.col("first_second") - VISIT_GAP, F.col("last_second") + VISIT_GAP)
+        ranges = {label: label.split("_") for label in self.sessions.changes.partitions}
+        partitions = [
             label
             for label, (first, last) in ranges.items()
-            if any(first <= day <= last for day in days)
+            if any(first <= day <= last for day in reach.days)
         ]
+        return self.sessions.look_up(
+            partitions,
+            spans.schema,
+            lambda visits: visits.where(reach.meets(*_ENDS)).join(spans, "client_ip", "left_semi"),
+        )

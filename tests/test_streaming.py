@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from logstrata.jobs import STREAM_JOBS
 from logstrata.session import overridden
 from logstrata.sources.files import Location
+from logstrata.sources.scratch import shared_folder
 from logstrata.sources.tables import stream_table
 from logstrata.streaming.errors import ErrorAlerts, ErrorRetries
 from logstrata.streaming.hourly import LiveHourlyReport, LivePerDeviceReport
@@ -25,6 +26,7 @@ from tests.support import (
     assert_rows,
     at,
     collected,
+    data_files,
     dicts,
     hit,
     log_line,
@@ -62,6 +64,14 @@ class Feed:
         self.run()
         return self.job()
 
+    def rows_written(self, table: str, rows: list[dict]) -> list[dict]:
+        """What a delivery adds to the files of a table. It must leave no scratch folder behind."""
+        files, scratch = data_files(self.folder / table), shared_folder(self.spark).names()
+        self.deliver(rows)
+        assert shared_folder(self.spark).names() == scratch
+        added = data_files(self.folder / table).keys() - files
+        return [row for path in added for row in pq.ParquetFile(path).read().to_pylist()]
+
     def replay_last_batch(self) -> None:
         """As if the job had been killed after its outputs were stored, but before Spark knew."""
         commit = max((self.folder / "checkpoint" / "commits").glob("[0-9]"))
@@ -153,6 +163,28 @@ def test_live_sessions_do_not_depend_on_the_order_of_arrival(feed, lines):
     assert_rows(job.result(), visits)
 
 
+def test_one_line_writes_only_its_own_clients_visit(feed):
+    sessions = feed(LiveSessions)
+    sessions.deliver(collected(log_line(f"c{n}", at(hours=h)) for n in range(3000) for h in (0, 5)))
+    written = sessions.rows_written("sessions", collected([log_line("c7", at(60))]))
+    assert sorted((row["client_ip"], row["_removed"]) for row in written) == [("c7", 0), ("c7", 1)]
+    assert sessions.job().result().count() == 6000
+
+
+def test_one_record_writes_only_its_own_row_of_the_per_device_report(feed):
+    report = feed(LivePerDeviceReport)
+    report.deliver([hit(f"c{number}") for number in range(3000)])
+    written = report.rows_written("report", [hit("c7", at(1)), hit("c8")])
+    assert [(row["client_ip"], row["count_of_records"]) for row in written] == [("c7", 2)]
+
+
+def test_one_success_writes_only_the_outcome_that_it_changes(feed):
+    retries = feed(ErrorRetries)
+    retries.deliver(numbered(hit(f"c{number}", status_code=500) for number in range(3000)))
+    successes = [hit("c6"), hit("c7", at(300)), hit("c8", at(301))]
+    assert [row["row_id"] for row in retries.rows_written("outcomes", successes)] == [7]
+
+
 def test_a_late_line_joins_a_visit_of_days_to_one_after_midnight(feed):
     sessions = feed(LiveSessions)
     long_visit = [log_line(time=at(minutes=30 * n)) for n in range(144)]
