@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import run_starts
+from logstrata.llm.crowds import random_blocks, without_hopeless
 from logstrata.llm.runtime import as_lookup, store
 from logstrata.llm.union_find import components
-from logstrata.llm.verification import Likeness, confirmed_links
+from logstrata.llm.verification import Circles, Likeness, confirmed_links
 from logstrata.operators.joins import LookupTable
 from logstrata.sources.scratch import release
 
 _TEXTS_PER_SHARE = 100_000
 _SHARES_PER_CORE = 64
 _BATCHES_AT_ONCE = 12
+# Crowds are compared in random blocks as long as that shrinks them to this share or less.
+_WORTHWHILE = 0.8
 
 
 def alike_groups(
@@ -33,21 +36,32 @@ def alike_groups(
     Any two alike texts that share a bucket end up in one group. First each bucket's smallest text
     is compared with the other members, which settles a bucket of copies in linear time however
     large it is. Where a bucket still holds several groups, those outside its largest are then
-    compared with all its members.
+    compared with all its members; a crowd of such outsiders is thinned out first.
     """
     members = _shared_buckets(sketches)
     wanted = store(members.select("id").distinct())
     texts = store(fetch(wanted)).frame
 
-    first_links = confirmed_links(_around_smallest(members), texts, likeness)
-    groups = components(first_links)
-    more_links = confirmed_links(_around_largest_group(members, groups), texts, likeness)
-    if more_links.row_count:
-        links = store(groups.frame.toDF("id", "other").union(more_links.frame))
-        release(groups.frame)
+    def compare(circles: Circles, known: LookupTable | None = None) -> LookupTable:
+        found = confirmed_links(circles, texts, likeness)
+        links = store(found.union(known.frame) if known else found)
         groups = components(links)
-        release(links.frame)
-    release(members, wanted.frame, texts, first_links.frame, more_links.frame)
+        circles.release()
+        release(*(table.frame for table in (links, known) if table))
+        return groups
+
+    groups, before = compare(Circles.of(_around_smallest(members))), math.inf
+    for seed in count():
+        unsettled = Circles.of(_around_largest_group(members, groups))
+        if not 0 < (crowding := unsettled.crowding()) < _WORTHWHILE * before:
+            break
+        groups, before = compare(random_blocks(unsettled, seed), groups), crowding
+        unsettled.release()
+    if crowding:
+        crowds, unsettled = unsettled, without_hopeless(unsettled, texts, likeness)
+        crowds.release()
+    groups = compare(unsettled, groups)
+    release(members, wanted.frame, texts)
     return groups
 
 

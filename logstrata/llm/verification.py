@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import Ragged, bounded_slices, byte_lengths, ranges, run_starts
-from logstrata.llm.runtime import in_slices, ship_library, store
+from logstrata.llm.runtime import ship_library, store
 from logstrata.llm.union_find import unite
-from logstrata.operators.joins import LookupTable, salt, salted_lookup
+from logstrata.operators.joins import LookupTable, salt
 from logstrata.sources.scratch import release
 
-SHINGLES_PER_BLOCK = 1_000_000
-# With more blocks of probes than this, weeding a circle out costs less than comparing it.
-CROWDED_BLOCKS = 8
+SHINGLES_PER_BLOCK = 500_000
+# With more blocks of probes than this, thinning a circle out costs less than comparing it.
+CROWDED_BLOCKS = 32
 # Every member counts as so many shingles more, which bounds the members of a block too.
 _MEMBER_WEIGHT = 2_000
 _BYTES_AT_ONCE = 60_000
@@ -45,86 +45,74 @@ class Likeness:
         return self.shingles(texts).distinct()
 
 
-def confirmed_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> LookupTable:
-    """Links (``id``, ``other``) that connect the components of all alike probes and members.
+@dataclass(frozen=True)
+class Circles:
+    """Stored candidates, and the ``layout`` in blocks of the circles too large for one cell.
 
-    ``members`` has distinct rows of ``circle``, ``id``, ``size``, ``component`` and ``probe``, and
-    ``texts`` has the ``text`` of each ``id``.
+    ``members`` has distinct rows of ``circle``, ``id``, ``size``, ``component`` and ``probe``.
     """
-    ship_library(members.sparkSession)
-    members = store(members).frame
-    layout = store(_count_blocks(members))
-    crowded = layout.frame.where(F.col("probe_blocks") > CROWDED_BLOCKS).select("circle")
-    if layout.row_count and not crowded.isEmpty():
-        thinned = store(without_hopeless(members, crowded, texts, likeness)).frame
-        release(members, layout.frame)
-        members, layout = thinned, store(_count_blocks(thinned))
-    cells = _deal_to_cells(members, layout).join(texts, "id").drop("id")
-    arranged = cells.repartition("cell").sortWithinPartitions("cell")
-    links = store(arranged.mapInArrow(partial(_link_cells, likeness), "id long, other long"))
-    release(members, layout.frame)
-    return links
-
-
-def _count_blocks(members: DataFrame) -> DataFrame:
-    """The circles that are too large for one cell, with the blocks that they need."""
-    load = (F.col("size") + _MEMBER_WEIGHT) / SHINGLES_PER_BLOCK
-    return (
-        members.groupBy("circle")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("probe"), F.least(load, F.lit(1))))).alias("probe_blocks"),
-            F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"),
+
+    members: DataFrame
+    layout: LookupTable
+
+    @classmethod
+    def of(cls, members: DataFrame) -> "Circles":
+        """Store the members, and count the blocks that all of them and that the probes fill."""
+        members = store(members).frame
+        load = F.least((F.col("size") + _MEMBER_WEIGHT) / SHINGLES_PER_BLOCK, F.lit(1))
+        blocks = members.groupBy("circle").agg(
+            F.ceil(F.sum(load)).alias("blocks"),
+            F.ceil(F.sum(F.when(F.col("probe"), load))).alias("probe_blocks"),
         )
-        .where(F.col("blocks") > 1)
+        return cls(members, store(blocks.where(F.col("blocks") > 1)))
+
+    @property
+    def crowded(self) -> DataFrame:
+        """The layout of the circles that have too many probes to be compared as they are."""
+        return self.layout.frame.where(F.col("probe_blocks") > CROWDED_BLOCKS)
+
+    def crowding(self) -> int:
+        """The blocks of probes in all crowded circles."""
+        return self.layout.row_count and (self.crowded.agg(F.sum("probe_blocks")).first()[0] or 0)
+
+    def release(self) -> None:
+        """Free the scratch tables."""
+        release(self.members, self.layout.frame)
+
+
+def confirmed_links(circles: Circles, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (``id``, ``other``) that connect the components of all alike probes and members."""
+    spark = texts.sparkSession
+    ship_library(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        _deal_to_cells(circles)
+        .join(texts, "id")
+        .drop("id")
+        .repartitionById(tasks, F.pmod("cell", F.lit(tasks)).cast("int"))
+        .sortWithinPartitions("cell")
+        .mapInArrow(partial(_link_cells, likeness), "id long, other long")
     )
 
 
-def _deal_to_cells(members: DataFrame, layout: LookupTable) -> DataFrame:
-    """A cell is a pair of blocks. Probes keep to the first few, so others seldom need copying."""
+def _deal_to_cells(circles: Circles) -> DataFrame:
+    """A cell is a pair of blocks. Probes keep to the first few, so others seldom need copying.
+
+    The cells of a circle are numbered in a row, so that dealing them out in turn keeps them apart.
+    """
     few, many = F.coalesce("probe_blocks", F.lit(1)), F.coalesce("blocks", F.lit(1))
     probe = F.col("probe")
     own = F.pmod(F.xxhash64("id"), F.when(probe, few).otherwise(many))
     partners = F.sequence(F.lit(0), F.when(probe, many).otherwise(few) - 1)
-    cell = F.xxhash64("circle", F.least(own, "partner"), F.greatest(own, "partner"))
+    number = F.least(own, "partner") * many + F.greatest(own, "partner")
+    cell = F.shiftright(F.xxhash64("circle"), 1) + number
     return (
-        layout.join_to(members, ["circle"], salt("id"), "left")
+        circles.layout.join_to(circles.members, ["circle"], salt("id"), "left")
         .withColumn("partner", F.explode(partners))
         .select(cell.alias("cell"), "id", "component", "probe")
     )
 
 
-def without_hopeless(
-    members: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """Drop the members of crowded circles that can't reach the threshold with any other component.
-
-    Texts that merely quote one passage crowd a circle without being alike. One linear count shows
-    that too much of each occurs nowhere else, which spares comparing them block by block.
-    """
-    sets = in_slices(partial(_signed_sets, likeness), "array<long>", _BYTES_AT_ONCE)
-    elements = store(
-        members.join(crowded, "circle")
-        .join(texts, "id")
-        .select("circle", "id", "component", F.explode(sets("text")).alias("shingle"))
-    ).frame
-    spread = elements.groupBy("circle", "shingle").agg(
-        (F.min("component") < F.max("component")).alias("shared")
-    )
-    hopeless = store(
-        salted_lookup(elements, spread.where("shared"), ["circle", "shingle"], salt("id"), "left")
-        .groupBy("circle", "id")
-        .agg((100 * F.count("shared") < likeness.percent * F.count("*")).alias("hopeless"))
-        .where("hopeless")
-    )
-    release(elements)
-    return members.join(hopeless.frame, ["circle", "id"], "left_anti")
-
-
-def _signed_sets(likeness: Likeness, texts: pa.Array) -> pa.Array:
-    sets = likeness.sets(texts)
-    return Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()
-
-
 def _link_cells(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_cells(batches):
         component = rows["component"].to_numpy()

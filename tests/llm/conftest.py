@@ -7,4 +7,5 @@ from logstrata.llm import union_find, verification
 def tiny_tasks(as_if_huge, monkeypatch) -> None:
     """Make small groups take the ways of those that are too large for one task."""
     monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 10_000)
-    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 60)
+    monkeypatch.setattr(verification, "CROWDED_BLOCKS", 2)
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 100)

@@ -1,10 +1,12 @@
 """Near-duplicate groups against a comparison of all pairs. All texts are made up."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from logstrata.llm import near_dedup, verification
+from logstrata.llm.crowds import random_blocks, without_hopeless
 from logstrata.llm.near_dedup import NearCopies, drop_near_copies, group_near_copies
-from logstrata.sources.tables import summary_frame
+from logstrata.llm.verification import Circles, confirmed_links
 from tests.llm.samples import (
     ODD_TEXTS,
     alike_components,
@@ -64,14 +66,30 @@ def test_the_sample_corpus_equals_brute_force(spark, shop_dir):
     assert tuples(near_dedup.near_duplicate_groups(spark, shop_dir)) == brute_force(texts, 4)
 
 
-def test_texts_that_only_share_a_passage_leave_a_crowded_circle(spark):
-    passage = prose(0, 60)
-    quoting = [f"{passage} {prose(seed, 20)}" for seed in range(1, 40)]
-    texts = documents(spark, [passage, f"{passage} more", *quoting]).toDF("id", "text")
-    members = texts.selectExpr("0L circle", "id", "76 size", "id component", "true probe")
-    crowded = summary_frame(spark, [(0,)], "circle long")
-    left = verification.without_hopeless(members, crowded, texts, NearCopies().likeness)
-    assert tuples(left.select("id")) == [(0,), (1,)]
+def crowd(spark, texts: list[str]) -> tuple[Circles, DataFrame]:
+    table = documents(spark, texts).toDF("id", "text")
+    members = table.selectExpr("0L circle", "id", "100 size", "id component", "true probe")
+    return Circles.of(members), table
+
+
+def test_texts_that_have_too_much_of_their_own_leave_a_crowd(spark, tiny_tasks):
+    passage, base = prose(0, 60), prose(1, 104).split()
+    quoting = [f"{passage} {prose(seed, 20)}" for seed in range(2, 30)]
+    # Three new words spoil 15 of 100 shingles, too many among texts that are all equally long.
+    gaps = " ".join("{0}" if at % 30 == 29 else word for at, word in enumerate(base))
+    noisy = [gaps.format(number) for number in range(9)]
+    circles, texts = crowd(spark, [passage, f"{passage} more", *quoting, *noisy])
+    left = without_hopeless(circles, texts, NearCopies().likeness)
+    assert circles.crowding() and not left.crowding()
+    assert tuples(left.members.select("id")) == [(0,), (1,)]
+
+
+def test_random_blocks_link_most_of_a_loose_crowd_without_copying_a_text(spark, monkeypatch):
+    monkeypatch.setattr(verification, "CROWDED_BLOCKS", 2)
+    circles, texts = crowd(spark, [edited(prose(0, 150), 1 + n % 2, n) for n in range(2000)])
+    blocks = random_blocks(circles, seed=0)
+    assert blocks.members.count() == 2000 and blocks.layout.row_count == 0
+    assert confirmed_links(blocks, texts, NearCopies().likeness).count() > 1950
 
 
 def test_one_whole_row_of_each_group_stays_whatever_the_ids(spark):
