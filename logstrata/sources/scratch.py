@@ -33,9 +33,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
-    """The folder that the caller chose, or else a new one in the session's warehouse."""
-    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    return chosen or str(warehouse.new_folder(label))
+    """The folder that the caller chose. Without one, outputs last as long as the application."""
+    return chosen or str(shared_folder(spark).new_folder(label, lasting=False))
 
 
 def scratch_folder(spark: SparkSession) -> str:
