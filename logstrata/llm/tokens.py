@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -16,11 +17,14 @@ TOKEN_TYPE = np.dtype("<u4")
 MOST_REMEMBERED_BYTES = 24_000_000
 _BYTES_PER_CALL = 4_000
 _MARK = "\x01"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = '!"#$%&)*,.:;?'
 
+_LOWERCASE = {"type": "Lowercase"}
 # Normalisers that never act across white space, and the split pattern that discards all of it.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "Lowercase"},
+    _LOWERCASE,
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _SPLIT_AT_SPACES = {
@@ -41,15 +45,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the same ids as the tokenizer itself, without special tokens added.
 
-    If the tokenizer is known to discard white space and never to look across it, words are encoded
-    one by one and remembered. Any other tokenizer gets whole texts.
+    If the tokenizer is known to ignore case, to discard white space and never to look across it,
+    words are encoded one by one and remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = _ignores_spaces(json.loads(definition))
+        self.by_word = _works_by_word(json.loads(definition))
         self._mark_ids = self._encode_texts([_MARK]).values
         self._forget()
 
@@ -58,8 +62,10 @@ class Encoder:
         if not self.by_word:
             return self._encode_texts(texts.to_pylist())
         vocabulary, words = split_words(texts.cast(pa.large_string()))
-        rows = self._learn(vocabulary)
-        by_word = self._ids.take(rows).take(words.values)
+        parts = _stems_and_tails(vocabulary).dictionary_encode()
+        rows = self._learn(parts.dictionary)[parts.indices].reshape(2, -1)
+        by_part = self._ids.take(rows.T.ravel())
+        by_word = Ragged(by_part.values, by_part.offsets[::2]).take(words.values)
         return Ragged(by_word.values, by_word.offsets[words.offsets])
 
     def _learn(self, words: pa.Array) -> np.ndarray:
@@ -100,11 +106,25 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _ignores_spaces(definition: dict) -> bool:
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """All words' stems, then all their tails: ``Word,`` gives ``word`` and ``,``.
+
+    Only words of Latin letters and closing punctuation are split; any other is its own stem.
+    """
+    tails = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    plain = pc.equal(pc.ascii_ltrim(tails, _PUNCTUATION), "")
+    stems = pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION))
+    return pa.concat_arrays([pc.if_else(plain, stems, words), pc.if_else(plain, tails, "")])
+
+
+def _works_by_word(definition: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
-    local = all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-    spaced = any(len(token["content"].split()) != 1 for token in definition["added_tokens"])
-    splits = steps("pre_tokenizer", "pretokenizers")[:1] == [_SPLIT_AT_SPACES]
-    return local and splits and not spaced
+    normalizers = steps("normalizer", "normalizers")
+    return (
+        _LOWERCASE in normalizers
+        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and steps("pre_tokenizer", "pretokenizers")[:1] == [_SPLIT_AT_SPACES]
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    )
