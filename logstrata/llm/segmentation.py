@@ -17,6 +17,7 @@ from logstrata.llm.runtime import in_slices, ship_library
 from logstrata.llm.tokens import vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
+CHARACTERS_PER_LATTICE = 2_000_000
 _SLICE_BYTES = 1_500_000
 _IDS_AT_ONCE = 200_000
 
@@ -75,12 +76,16 @@ def encode(vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, alpha: fl
     cut = np.concatenate([[True], ~vocabulary.may_join(characters.values), [True]])
     cut[characters.offsets] = True
     cuts = np.flatnonzero(cut)
-    distinct, chunks = _distinct_rows(Ragged(characters.values, cuts))
     chunks_per_text = np.diff(np.searchsorted(cuts, characters.offsets))
     chunk_seeds = np.repeat(seeds - characters.offsets[:-1], chunks_per_text)
-    lattice = Lattice.filter_forward(distinct, vocabulary, alpha)
-    pieces = lattice.sample_backward(chunks, cuts[1:], chunk_seeds)
-    return _spell_out(vocabulary, characters, pieces)
+    pieces = []
+    for part in bounded_slices(np.diff(cuts), CHARACTERS_PER_LATTICE):
+        start, end = cuts[part.start], cuts[part.stop]
+        own_cuts = cuts[part.start : part.stop + 1] - start
+        distinct, chunks = _distinct_rows(Ragged(characters.values[start:end], own_cuts))
+        lattice = Lattice.filter_forward(distinct, vocabulary, alpha)
+        pieces.append(lattice.sample_backward(chunks, own_cuts[1:], chunk_seeds[part] + start))
+    return _spell_out(vocabulary, characters, np.concatenate(pieces))
 
 
 def decode(vocabulary: Vocabulary, piece_ids: pa.Array) -> pa.Array:

@@ -71,21 +71,33 @@ def superminhash(sets: Ragged, length: int) -> np.ndarray:
     """
     unset = np.iinfo(np.uint64).max
     signatures = np.full((len(sets), length), unset, np.uint64)
-    seeds, owners = sets.values, sets.owners
+    streams = odd_constants(length)
+
+    def draw(rank: int, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place that each element swaps into this rank, and the value that it offers."""
+        bits = mix(seeds + streams[rank])
+        ahead = ((bits >> _HALF) * np.uint64(length - rank)) >> _HALF
+        return rank + ahead.view(np.int64), (bits & _LOW_HALF) | np.uint64(rank << 32)
+
+    def offer(owners: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Lower the slots, and mark the elements whose sets still have a free one."""
+        np.minimum.at(signatures.reshape(-1), owners * length + slots, values)
+        return (signatures.max(axis=1) == unset)[owners]
+
+    # Large sets are done after the first rank, which needs no record of any element's order.
+    places, values = draw(0, sets.values)
+    going_on = offer(sets.owners, places, values)
+    seeds, owners = sets.values[going_on], sets.owners[going_on]
+    starts = np.arange(len(seeds)) * length
     orders = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(seeds))
-    order_starts = np.arange(len(seeds)) * length
-    for rank, stream in enumerate(odd_constants(length)):
+    orders[starts + places[going_on]] = 0
+    for rank in range(1, length):
         if not len(seeds):
             break
-        draws = mix(seeds + stream)
-        ahead = ((draws >> _HALF) * np.uint64(length - rank)) >> _HALF
-        swapped = order_starts + rank + ahead.view(np.int64)
-        slots = orders[swapped]
-        orders[swapped] = orders[order_starts + rank]
-        offers = (draws & _LOW_HALF) | np.uint64(rank << 32)
-        np.minimum.at(signatures.reshape(-1), owners * length + slots, offers)
-        unfinished = (signatures.max(axis=1) == unset)[owners]
-        seeds, owners, order_starts = (own[unfinished] for own in (seeds, owners, order_starts))
+        places, values = draw(rank, seeds)
+        going_on = offer(owners, orders[starts + places], values)
+        orders[starts + places] = orders[starts + rank]
+        seeds, owners, starts = seeds[going_on], owners[going_on], starts[going_on]
     return signatures
 
 

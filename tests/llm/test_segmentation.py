@@ -70,6 +70,13 @@ def test_any_text_decodes_to_itself(vocabulary, texts):
     assert decode(vocabulary, ids.to_arrow()).to_pylist() == texts
 
 
+def test_a_long_text_gets_the_same_draw_when_it_is_worked_off_in_parts(vocabulary, monkeypatch):
+    texts = pa.array([prose(0, 500), "short", prose(1, 500)])
+    whole = encode(vocabulary, texts, seeds(3), 0.1).to_arrow()
+    monkeypatch.setattr(segmentation, "CHARACTERS_PER_LATTICE", 700)
+    assert encode(vocabulary, texts, seeds(3), 0.1).to_arrow() == whole
+
+
 def test_a_draw_depends_on_key_and_seed_and_not_on_the_partitioning(spark, model):
     rows = [(1, prose(0)), (1, prose(0)), (2, prose(0)), (3, prose(1)), (None, prose(0))]
 
