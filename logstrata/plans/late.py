@@ -118,16 +118,18 @@ def backfill_day_partitions(
     if not table.exists:
         with step("store the curated details by day"):
             table.append(read_requests(spark, data_dir).drop("referer"))
-    before = table.read().withColumn("after", F.lit(False))
+    earlier = details_by_day(spark, str(table.folder))
     with step("backfill the late requests"):
         days = backfill(table, read_table(spark, data_dir, "late_requests"))
         log.info("days rewritten: %s", days)
-    after = F.col("after")
+    replaced = earlier.read(days).withColumn("replaced", F.lit(True))
+    rewritten, after = day_label("day").isin(days), F.count("*") - F.count("replaced")
     return (
-        before.unionByName(table.read().withColumn("after", F.lit(True)))
-        .groupBy(F.to_date("datetime").alias("day"))
-        .agg(F.count_if(~after).alias("rows_before"), F.count_if(after).alias("rows_after"))
-        .withColumn("rewritten", day_label("day").isin(days))
+        replaced.unionByName(table.read(), allowMissingColumns=True)
+        .withColumn("day", F.to_date("datetime"))
+        .groupBy("day")
+        .agg(F.when(rewritten, F.count("replaced")).otherwise(after), after, rewritten)
+        .toDF("day", "rows_before", "rows_after", "rewritten")
     )
 
 

@@ -12,7 +12,7 @@ from logstrata.operators.parsing import parse_full_lines
 from logstrata.operators.series import fill_gaps
 from logstrata.operators.sessions import client_events
 from logstrata.reports.fields import PARSE_FULL_FORMAT_SQL
-from logstrata.sources.scratch import materialize
+from logstrata.sources.scratch import materialize, materialize_measured
 from logstrata.sources.tables import read_access_lines, read_requests, read_table
 
 _DAYS_PER_WEEK = 7
@@ -110,14 +110,17 @@ def active_clients_by_day(requests: DataFrame) -> DataFrame:
 def retention_by_week(requests: DataFrame) -> DataFrame:
     """For the clients first seen in each week, how many were active in every week since."""
     events = client_events(requests).withColumn("week", times.week_start("datetime"))
-    last_week = events.agg(times.week_start(F.max("datetime"))).scalar()
-    cohorts = (
+    counts, found = materialize_measured(
         events.select("client_ip", "week")
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("client_ip")))
         .groupBy("cohort_week", F.datediff("week", "cohort_week").alias("days_later"))
-        .count()
-        .groupBy("cohort_week")
+        .count(),
+        last_week=F.max(F.date_add("cohort_week", "days_later")).cast("string"),
+    )
+    last_week = F.lit(found["last_week"]).cast("date")
+    cohorts = (
+        counts.groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct("days_later", "count"))).alias("active"))
         .withColumn("days_left", F.datediff(last_week, "cohort_week"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logstrata import plain_sql as sql
 from logstrata.functions.sizes import size_hundredths
 from logstrata.functions.urls import is_page_view
+from logstrata.sources.scratch import materialize_measured
 from logstrata.sources.tables import read_requests
 from logstrata.website import SHOP, Website
 
@@ -31,15 +32,18 @@ def most_viewed_pages(requests: DataFrame, top: int = 10, site: Website = SHOP)
 
 def heaviest_clients(requests: DataFrame, top: int = 100) -> DataFrame:
     """The clients that drew the most data, with their own and running share of all clients'."""
-    known = requests.where(F.col("client_ip").isNotNull())
-    everyone = known.agg(F.sum(size_hundredths())).scalar()
+    clients, totals = materialize_measured(
+        requests.where(F.col("client_ip").isNotNull())
+        .groupBy("client_ip")
+        .agg(F.count("*").alias("request_count"), F.sum(size_hundredths()).alias("volume")),
+        volume=F.sum("volume"),
+    )
+    everyone = F.lit(totals["volume"]).cast("double")
     by_volume = (F.desc("volume"), "client_ip")
     # The window comes after the limit, so it holds no more than the listed clients.
     listed = Window.orderBy(*by_volume)
     return (
-        known.groupBy("client_ip")
-        .agg(F.count("*").alias("request_count"), F.sum(size_hundredths()).alias("volume"))
-        .orderBy(*by_volume)
+        clients.orderBy(*by_volume)
         .limit(top)
         .select(
             F.row_number().over(listed).alias("rank_no"),

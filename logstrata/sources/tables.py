@@ -60,7 +60,7 @@ def write_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
 
 def attach_table(
     spark: SparkSession, name: str, folder: str, schema: StructType, *partition_by: str
-) -> DataFrame:
+) -> None:
     """Replace a catalog table by one over the Parquet files already in a folder, if any."""
     location = Location(spark, folder)
     location.make_folder()
@@ -72,7 +72,6 @@ def attach_table(
     spark.sql(statement, [name, location.absolute])
     if partition_by:
         spark.catalog.recoverPartitions(name)
-    return spark.table(name)
 
 
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
