@@ -22,13 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from logstrata.llm.arrays import text_slices
 from logstrata.llm.corpus import or_empty, read_documents
-from logstrata.llm.runtime import ship_library
+from logstrata.llm.runtime import return_memory, ship_library
 from logstrata.llm.tokens import TOKEN_TYPE, vocabulary_path, worker_encoder
 
 VOCABULARY = "word_bpe_49k.json"
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 6_000_000
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -141,6 +141,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, packing: Packing) -
                 for length in packing.piece_lengths(len(ids)):
                     yield _Piece(doc_id, start, length, len(ids), ids[start:][:length].tobytes())
                     start += length
+            return_memory()
 
 
 def _fill_by_class(pieces: Iterable[_Piece], capacity: int) -> Iterator[list[_Piece]]:

@@ -47,11 +47,19 @@ def in_slices(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = text_slices(columns[0], slice_bytes)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        results = [kernel(*(column[part] for column in columns)) for part in parts]
+        return_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def store(frame: DataFrame) -> LookupTable:
     """Write a measured scratch table, and free the shuffle files that went into it at once.
 

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from logstrata.llm.arrays import Ragged, split_words, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
-MOST_REMEMBERED_BYTES = 24_000_000
+MOST_REMEMBERED_BYTES = 16_000_000
 _BYTES_PER_CALL = 4_000
 _MARK = "\x01"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -57,16 +58,16 @@ class Encoder:
         self._mark_ids = self._encode_texts([_MARK]).values
         self._forget()
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterable[np.ndarray]:
+        """The ids of one text after the other."""
         if not self.by_word:
             return self._encode_texts(texts.to_pylist())
         vocabulary, words = split_words(texts.cast(pa.large_string()))
         parts = _stems_and_tails(vocabulary).dictionary_encode()
         rows = self._learn(parts.dictionary)[parts.indices].reshape(2, -1)
         by_part = self._ids.take(rows.T.ravel())
-        by_word = Ragged(by_part.values, by_part.offsets[::2]).take(words.values)
-        return Ragged(by_word.values, by_word.offsets[words.offsets])
+        by_word = Ragged(by_part.values, by_part.offsets[::2])
+        return (by_word.take(own).values for own in words)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and say where each of the words is remembered."""
