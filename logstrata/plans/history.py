@@ -38,8 +38,7 @@ def client_agent_history(
     folder = f"{output_folder(spark, out_dir, 'history')}/agent_versions"
     table = PublishedTable(spark, HISTORY_TABLE, folder)
     with step(f"replace table {HISTORY_TABLE}"):
-        table.replace(agent_versions(read_requests(spark, data_dir)))
-    return table.read()
+        return table.replace(agent_versions(read_requests(spark, data_dir)))
 
 
 CLIENT_AGENT_HISTORY_SQL = """

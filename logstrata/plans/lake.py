@@ -68,6 +68,8 @@ class Lake:
         self.database = database
         self.compression = compression
         self._progress = self.root / "_progress.json"
+        # Opening a table lists its files, so one that this object wrote is opened only once.
+        self._written: dict[Output, DataFrame] = {}
 
     def csv_folder(self, output: Output) -> Location:
         """The folder of an output's CSV files."""
@@ -115,7 +117,8 @@ class Lake:
         """Replace just an output's table, by rows that may be derived from it."""
         if output.by_day:
             rows = rows.withColumn("day", F.to_date("datetime"))
-        self.table(output).replace(with_published_names(rows), **facts)
+        self._written.pop(output, None)
+        self._written[output] = self.table(output).replace(with_published_names(rows), **facts)
 
     def purge(self, output: Output, **facts: Any) -> None:
         """Overwrite the CSV and the table's spare copy with its rows, so no older ones stay."""
@@ -154,7 +157,8 @@ class Lake:
 
     def stored(self, output: Output) -> DataFrame:
         """The rows that an output's table last got in full, even if they are outdated by now."""
-        return with_plain_names(self.table(output).read().drop("day"))
+        rows = self._written[output] if output in self._written else self.table(output).read()
+        return with_plain_names(rows.drop("day"))
 
     def _finished(self) -> dict[str, dict]:
         try:

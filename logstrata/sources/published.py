@@ -36,8 +36,8 @@ class PublishedTable:
         receipts = (file.read_json() for file in files if file.exists())
         return max(receipts, key=lambda receipt: receipt["version"], default={})
 
-    def replace(self, rows: DataFrame, **facts: Any) -> None:
-        """Make the rows, which may be derived from the current ones, the table's content."""
+    def replace(self, rows: DataFrame, **facts: Any) -> DataFrame:
+        """Make the rows, which may come from the current ones, the content; give them as stored."""
         current = self.receipt
         spare = next(copy for copy in _COPIES if copy != current.get("copy"))
         write_table(rows, str(self.folder / spare), *self.partition_by)
@@ -45,6 +45,7 @@ class PublishedTable:
         receipt = {"copy": spare, "version": version, "schema": rows.schema.jsonValue(), **facts}
         (self.folder / spare / _RECEIPT).create_json(receipt)
         self._attach(str(self.folder / spare), rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(str(self.folder / spare))
 
     def read(self) -> DataFrame:
         """The current rows, even if another table has since taken the name.
