@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import run_starts
 from logstrata.llm.crowds import random_blocks, without_hopeless
-from logstrata.llm.runtime import as_lookup, store
+from logstrata.llm.runtime import as_lookup, is_small, store
 from logstrata.llm.union_find import components
 from logstrata.llm.verification import Circles, Likeness, confirmed_links
-from logstrata.operators.joins import LookupTable
+from logstrata.operators.joins import LookupTable, salt
 from logstrata.sources.scratch import release
 
 _TEXTS_PER_SHARE = 100_000
 _SHARES_PER_CORE = 64
 _BATCHES_AT_ONCE = 12
+# Together these keep a lane of a bucket to about a million members at most.
+MEMBERS_PER_MARK = 2_048
+MARKS_PER_LANE = 512
 # Crowds are compared in random blocks as long as that shrinks them to this share or less.
 _WORTHWHILE = 0.8
 
@@ -38,7 +41,7 @@ def alike_groups(
     large it is. Where a bucket still holds several groups, those outside its largest are then
     compared with all its members; a crowd of such outsiders is thinned out first.
     """
-    members = _shared_buckets(sketches)
+    members = bucket_members(sketches)
     wanted = store(members.select("id").distinct())
     texts = store(fetch(wanted)).frame
 
@@ -65,32 +68,51 @@ def alike_groups(
     return groups
 
 
-def _shared_buckets(sketches: LookupTable) -> DataFrame:
-    """The members of every bucket that has several, and their ``count`` up to three.
+def bucket_members(sketches: LookupTable) -> DataFrame:
+    """The stored members of every bucket that has several, with its ``marks`` and ``lanes``.
 
     Nearly all buckets have one member, so the keys are counted in packed arrays and not as rows.
-    Each task passes on at most three copies of a key, however hot it is.
+    A task marks its first three members of a bucket, and then one in :data:`MEMBERS_PER_MARK`. That
+    counts small buckets exactly, and tells over how many lanes a hot one must be spread.
     """
     cores = sketches.frame.sparkSession.sparkContext.defaultParallelism
     shares = max(math.ceil(sketches.row_count / _TEXTS_PER_SHARE), _SHARES_PER_CORE * cores)
     shared = store(
         sketches.frame.select("bands")
-        .mapInArrow(partial(_deal_keys, shares), "share long, keys binary")
+        .mapInArrow(partial(_deal_marks, shares, MEMBERS_PER_MARK), "share long, keys binary")
         .groupBy("share")
-        .applyInArrow(_repeated_keys, "bucket long, count long")
+        .applyInArrow(_repeated_keys, "bucket long, marks long")
+        .withColumn("lanes", F.ceil(F.col("marks") / MARKS_PER_LANE))
     )
     entries = sketches.frame.select("id", "size", F.explode("bands").alias("bucket"))
-    members = store(entries.join(as_lookup(shared), "bucket"))
+    if is_small(shared):
+        members = store(entries.join(as_lookup(shared), "bucket"))
+    else:
+        hot = LookupTable.scanned(shared.frame.where(F.col("lanes") > 1).drop("marks"))
+        entries = hot.join_to(entries, ["bucket"], salt("id"), "left").fillna({"lanes": 1})
+        members = store(join_in_lanes(entries, shared.frame))
     release(shared.frame)
     return members.frame
 
 
-def _deal_keys(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_in_lanes(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join by ``bucket``. Each of its ``lanes`` gets a share of the members and a copy of it."""
+    own = members.withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+    every = buckets.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return own.join(every.drop("lanes"), ["bucket", "lane"]).drop("lane")
+
+
+def _deal_marks(
+    shares: int, stride: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     width = np.uint64(2**64 // shares + 1)
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
         keys = np.concatenate([batch["bands"].flatten() for batch in some]).view(np.uint64)
         keys.sort()
-        keys = np.concatenate([keys[:3], keys[3:][keys[3:] != keys[:-3]]])
+        marked = np.ones(len(keys), bool)
+        marked[3:] = keys[3:] != keys[:-3]
+        marked[::stride] = True
+        keys = keys[marked]
         starts = np.flatnonzero(run_starts(keys // width))
         packed = [own.tobytes() for own in np.split(keys, starts[1:])]
         yield pa.record_batch({"share": (keys[starts] // width).view(np.int64), "keys": packed})
@@ -98,38 +120,32 @@ def _deal_keys(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _repeated_keys(share: pa.Table) -> pa.Table:
     keys = np.frombuffer(b"".join(share["keys"].to_pylist()), np.int64)
-    buckets, counts = np.unique(keys, return_counts=True)
-    return pa.table({"bucket": buckets[counts > 1], "count": np.minimum(counts[counts > 1], 3)})
+    buckets, marks = np.unique(keys, return_counts=True)
+    return pa.table({"bucket": buckets[marks > 1], "marks": marks[marks > 1]})
 
 
 def _around_smallest(members: DataFrame) -> DataFrame:
     """Among texts with a common core, the smallest has the least of its own and links the most."""
     smallest = F.min(F.struct("size", "id"))["id"].alias("circle")
-    centres = members.groupBy("bucket").agg(smallest)
-    circles = _with_circle(members, centres).select("circle", "id", "size").distinct()
+    centres = members.groupBy("bucket", "lanes").agg(smallest)
+    circles = join_in_lanes(members, centres).select("circle", "id", "size").distinct()
     return circles.withColumns({"component": F.col("id"), "probe": F.col("id") == F.col("circle")})
 
 
 def _around_largest_group(members: DataFrame, groups: LookupTable) -> DataFrame:
     """Buckets with the same largest group make one circle, so its texts travel only once."""
     labelled = (
-        members.where(F.col("count") > 2)
+        members.where(F.col("marks") > 2)
         .join(as_lookup(groups), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     largest = F.max(F.struct("count", "component"))["component"].alias("circle")
     centres = (
-        labelled.groupBy("bucket", "component")
+        labelled.groupBy("bucket", "lanes", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("bucket", "lanes")
         .agg(largest, F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    circles = _with_circle(labelled, centres).select("circle", "id", "size", "component").distinct()
-    return circles.withColumn("probe", F.col("component") != F.col("circle"))
-
-
-def _with_circle(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Join on a derived key: a hot bucket is split only if both sides are shuffled for the join."""
-    key = F.bitwise_not("bucket").alias("key")
-    return members.select("*", key).join(centres.select(key, "circle"), "key")
+    circles = join_in_lanes(labelled, centres).select("circle", "id", "size", "component")
+    return circles.distinct().withColumn("probe", F.col("component") != F.col("circle"))

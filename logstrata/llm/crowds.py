@@ -27,8 +27,7 @@ def random_blocks(circles: Circles, seed: int) -> Circles:
     In a loosely knit group of copies, nearly every member is alike to some of any hundred others.
     """
     block = F.pmod(F.xxhash64("id", F.lit(seed)), 2 * F.col("blocks"))
-    crowd = circles.members.join(circles.crowded, "circle")
-    cut = crowd.withColumn("circle", F.xxhash64("circle", block))
+    cut = circles.crowded.withColumn("circle", F.xxhash64("circle", block))
     return Circles.of(cut.select(circles.members.columns))
 
 
@@ -63,11 +62,8 @@ def without_hopeless(circles: Circles, texts: DataFrame, likeness: Likeness) ->
 def _count_shared(circles: Circles, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each crowded member's ``size``, and how many shingles are ``shared`` by another component."""
     sets = in_slices(partial(_signed_sets, likeness), "array<long>", _SLICE_BYTES)
-    elements = store(
-        circles.members.join(circles.crowded, "circle")
-        .join(texts, "id")
-        .select("circle", "id", "component", F.explode(sets("text")).alias("shingle"))
-    ).frame
+    crowd, shingle = circles.crowded.join(texts, "id"), F.explode(sets("text")).alias("shingle")
+    elements = store(crowd.select("circle", "id", "component", shingle)).frame
     spread = elements.groupBy("circle", "shingle").agg(
         (F.min("component") < F.max("component")).alias("shared")
     )

@@ -69,9 +69,14 @@ def store(frame: DataFrame) -> LookupTable:
         return LookupTable.stored(frame)
 
 
+def is_small(table: LookupTable) -> bool:
+    """Whether a table was measured as small enough to broadcast."""
+    return table.size <= joins.BROADCAST_BYTES
+
+
 def as_lookup(table: LookupTable) -> DataFrame:
-    """A table as the right side of a join: broadcast if it was measured as small, else shuffled."""
-    return F.broadcast(table.frame) if table.size <= joins.BROADCAST_BYTES else table.frame
+    """A table as the right side of a join without hot keys: broadcast if small, else shuffled."""
+    return F.broadcast(table.frame) if is_small(table) else table.frame
 
 
 def task_file_system(url: str) -> tuple[FileSystem, str]:

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import Ragged, bounded_slices, byte_lengths, ranges, run_starts
@@ -68,12 +68,13 @@ class Circles:
 
     @property
     def crowded(self) -> DataFrame:
-        """The layout of the circles that have too many probes to be compared as they are."""
-        return self.layout.frame.where(F.col("probe_blocks") > CROWDED_BLOCKS)
+        """The members, with their layout, of circles with too many probes to compare them all."""
+        return self.layout.join_to(self.members, ["circle"], salt("id")).where(_is_crowded())
 
     def crowding(self) -> int:
         """The blocks of probes in all crowded circles."""
-        return self.layout.row_count and (self.crowded.agg(F.sum("probe_blocks")).first()[0] or 0)
+        blocks = self.layout.frame.where(_is_crowded()).agg(F.sum("probe_blocks"))
+        return self.layout.row_count and (blocks.first()[0] or 0)
 
     def release(self) -> None:
         """Free the scratch tables."""
@@ -95,6 +96,10 @@ def confirmed_links(circles: Circles, texts: DataFrame, likeness: Likeness) -> D
     )
 
 
+def _is_crowded() -> Column:
+    return F.col("probe_blocks") > CROWDED_BLOCKS
+
+
 def _deal_to_cells(circles: Circles) -> DataFrame:
     """A cell is a pair of blocks. Probes keep to the first few, so others seldom need copying.
 
