@@ -12,7 +12,7 @@ from logstrata.jobs import STREAM_JOBS, TABLE_JOBS
 from logstrata.plans import layers
 from logstrata.plans.amplifier import write_amplified
 from logstrata.plans.compaction import SMALL_FILE_BYTES, compact
-from logstrata.plans.erasure import erase_clients
+from logstrata.plans.erasure import erase_clients, erase_from_growing_lake
 from logstrata.plans.growing import GrowingLake
 from logstrata.plans.lake import OUTPUTS, Lake
 from logstrata.plans.retention import enforce_on_lake
@@ -25,6 +25,8 @@ from logstrata.sources.tables import BYTES_PER_BATCH, stream_table
 from logstrata.sources.versioned import VersionedTable, stored_partition
 from logstrata.website import Website
 
+log = logging.getLogger(__name__)
+
 _OUTPUTS = {output.name: output for output in OUTPUTS}
 
 
@@ -101,8 +103,14 @@ def _late(spark: SparkSession, options: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: Namespace) -> None:
-    """Delete some addresses' requests from every file of a lake, and correct its reports."""
-    erase_clients(_lake(spark, options), read_lines(spark, options.addresses).toDF("client_ip"))
+    """Delete some addresses' requests from a whole or growing lake, and correct its reports."""
+    demands = read_lines(spark, options.addresses).toDF("client_ip")
+    growing = GrowingLake(spark, options.lake, options.database)
+    if not growing.inputs:
+        erase_clients(_lake(spark, options), demands)
+    elif left := erase_from_growing_lake(growing, demands):
+        log.warning("%d replaced paths may still hold erased rows; delete them", len(left))
+        print(*left, sep="\n")
 
 
 def _retain(spark: SparkSession, options: Namespace) -> None:

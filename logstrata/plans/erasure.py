@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from logstrata import plain_sql as sql
 from logstrata.functions.text import NOT_AVAILABLE
 from logstrata.operators.joins import LookupTable, salt
+from logstrata.plans.growing import GrowingLake
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, LAYERS, PER_DEVICE, RAW, Lake
 from logstrata.plans.layers import load_curated, revise_reports
 from logstrata.plans.steps import step
+from logstrata.sources.layer_csv import with_plain_names
 from logstrata.sources.scratch import output_folder, release
 from logstrata.sources.tables import read_requests, read_table
 
@@ -19,19 +21,36 @@ def erase_clients(lake: Lake, demands: DataFrame) -> None:
     A null or NA address erases nothing. Rows are only ever taken from what is stored, so a run that
     was stopped can be repeated and brings none back. One that finds nothing left changes no file.
     """
-    known = demands.where(F.col("client_ip") != NOT_AVAILABLE)
-    addresses = LookupTable.stored(known.selectExpr("client_ip", "true AS erased").distinct())
+    addresses = _addresses(demands)
     for layer in LAYERS:
         with step(f"erase requests from the {layer.name} layer"):
-            rows = lake.stored(layer)
-            marked = addresses.join_to(rows, ["client_ip"], salt("row_id"), "left")
-            if not marked.where("erased").select("row_id").isEmpty():
-                lake.revise(layer, marked.where(F.col("erased").isNull()).select(rows.columns))
+            going, staying = _split(lake.stored(layer), addresses)
+            if not going.select("row_id").isEmpty():
+                lake.revise(layer, staying)
             lake.purge(layer)
     revise_reports(lake)
     release(addresses.frame)
 
 
+def erase_from_growing_lake(lake: GrowingLake, demands: DataFrame) -> list[str]:
+    """:func:`erase_clients` for a growing lake, rewriting only the days that hold such requests.
+
+    Replaced files that earlier applications wrote are not removed but returned, and the erasure is
+    complete only once those paths are deleted. Requests delivered afterwards are loaded as usual.
+    """
+    addresses = _addresses(demands)
+    for table in lake.inputs:
+        with step(f"erase requests from {table.folder}"):
+            rows = table.read()
+            going, _ = _split(with_plain_names(rows), addresses)
+            if days := table.partitions_of(going):
+                _, staying = _split(with_plain_names(table.read(days)), addresses)
+                table.replace(days, staying.toDF(*rows.columns))
+    lake.refresh()
+    release(addresses.frame)
+    return lake.vacuum()
+
+
 def erase_client_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +73,17 @@ def erase_client_requests(
     return result.select(*leading, *result.drop(*leading).columns)
 
 
+def _addresses(demands: DataFrame) -> LookupTable:
+    known = demands.where(F.col("client_ip") != NOT_AVAILABLE)
+    return LookupTable.stored(known.selectExpr("client_ip", "true AS erased").distinct())
+
+
+def _split(rows: DataFrame, addresses: LookupTable) -> tuple[DataFrame, DataFrame]:
+    """The rows of the addresses, and all others."""
+    marked, erased = addresses.join_to(rows, ["client_ip"], salt("row_id"), "left"), F.col("erased")
+    return marked.where(erased), marked.where(erased.isNull()).select(rows.columns)
+
+
 ERASE_CLIENT_REQUESTS_SQL = f"""
 WITH erased AS (SELECT client_ip FROM erasure_requests WHERE client_ip <> 'NA'),
 remaining AS (

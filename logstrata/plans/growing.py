@@ -40,6 +40,11 @@ class GrowingLake:
             **{out: VersionedTable(spark, f"{root}/{out.name}", report_day) for out in REPORTS},
         }
 
+    @property
+    def inputs(self) -> list[VersionedTable]:
+        """The stored tables that all others are built from; none if the folder is no such lake."""
+        return [table for table in (self.tables[RAW], self.corrections) if table.exists]
+
     def load_drops(self, inbox: str) -> None:
         """Take the log files that are new in a folder through to the reports."""
         self.drops.load(inbox)
@@ -66,6 +71,11 @@ class GrowingLake:
             name = qualified_name(self.spark, self.database, output.table)
             table.publish_as(name, PUBLISHED_NAMES)
 
+    def vacuum(self) -> list[str]:
+        """Remove the replaced files that this application wrote; give the paths of the others."""
+        tables = (table for table in (self.corrections, *self.tables.values()) if table.exists)
+        return [path for table in tables for path in table.vacuum()]
+
     def _follow(
         self, output: Output, build: Callable[..., DataFrame], *inputs: VersionedTable
     ) -> None:
