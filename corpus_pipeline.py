@@ -60,17 +60,20 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take the documents in ``sf_dir`` through all stages, and return the packed pieces.
 
     A stage counts as done once its marker names the folder that it filled. Stages that are done in
-    ``out_dir`` are not run again, so give each corpus a folder of its own.
+    ``out_dir`` are not run again; if they came from another ``sf_dir``, the folder is refused.
     """
     out = Location(spark, out_dir or scratch_folder(spark))
-    docs = read_documents(spark, sf_dir)
+    docs, source = read_documents(spark, sf_dir), Location(spark, sf_dir).absolute
     for name, stage in STAGES:
         marker = out / f"{name}.json"
         if not marker.exists():
             result, folder = stage(spark, docs, sf_dir), out.new_folder(name)
             result.write.parquet(str(folder), mode="append")
-            marker.create_json({"folder": folder.name})
-        docs = spark.read.parquet(str(out / marker.read_json()["folder"]))
+            marker.create_json({"folder": folder.name, "source": source})
+        done = marker.read_json()
+        if done["source"] != source:
+            raise ValueError(f"{out} holds the stages of {done['source']}, not of {source}")
+        docs = spark.read.parquet(str(out / done["folder"]))
     return docs
 
 

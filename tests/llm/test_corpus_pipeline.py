@@ -84,5 +84,10 @@ def test_just_the_remaining_documents_are_packed(out):
     assert all(len(piece["token_ids"]) == 4 * piece["length"] for piece in pieces)
 
 
+def test_the_stages_of_another_corpus_are_not_taken_up(spark, out, tmp_path):
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path, CLEAN), str(out))
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, write_corpus(tmp_path, {}))) == []
