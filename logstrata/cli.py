@@ -15,7 +15,7 @@ from logstrata.plans.compaction import SMALL_FILE_BYTES, compact
 from logstrata.plans.erasure import erase_clients, erase_from_growing_lake
 from logstrata.plans.growing import GrowingLake
 from logstrata.plans.lake import OUTPUTS, Lake
-from logstrata.plans.retention import enforce_on_lake
+from logstrata.plans.retention import enforce_on_growing_lake, enforce_on_lake
 from logstrata.plans.steps import StepFailed, step
 from logstrata.schemas import ACCESS_LINES, LATE_REQUESTS
 from logstrata.session import build_session
@@ -106,16 +106,25 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
     """Delete some addresses' requests from a whole or growing lake, and correct its reports."""
     demands = read_lines(spark, options.addresses).toDF("client_ip")
     growing = GrowingLake(spark, options.lake, options.database)
-    if not growing.inputs:
+    if growing.inputs:
+        _print_leftovers(erase_from_growing_lake(growing, demands))
+    else:
         erase_clients(_lake(spark, options), demands)
-    elif left := erase_from_growing_lake(growing, demands):
-        log.warning("%d replaced paths may still hold erased rows; delete them", len(left))
-        print(*left, sep="\n")
 
 
 def _retain(spark: SparkSession, options: Namespace) -> None:
     """Mask a lake's requests after a week, delete them after three, and correct its reports."""
-    enforce_on_lake(_lake(spark, options), options.today)
+    growing = GrowingLake(spark, options.lake, options.database)
+    if growing.inputs:
+        _print_leftovers(enforce_on_growing_lake(growing, options.today))
+    else:
+        enforce_on_lake(_lake(spark, options), options.today)
+
+
+def _print_leftovers(paths: Sequence[str]) -> None:
+    if paths:
+        log.warning("%d replaced paths may still hold personal data; delete them", len(paths))
+        print(*paths, sep="\n")
 
 
 def _tables(spark: SparkSession, options: Namespace) -> None:

@@ -1,6 +1,7 @@
 """Load drops of log files into a growing raw table, each file and each request only once."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,19 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logstrata.functions.addresses import mask_address
 from logstrata.functions.text import tidy
 from logstrata.functions.times import parse_log_time
 from logstrata.operators.cleaning import clean_fields
 from logstrata.operators.dedup import one_per_key
 from logstrata.operators.joins import without_known_keys
-from logstrata.operators.layers import as_raw_rows
+from logstrata.operators.layers import as_raw_rows, to_cleansed
 from logstrata.operators.parsing import LINE_FIELDS, parse_lines
 from logstrata.plans.steps import step
-from logstrata.schemas import REQUEST_KEY, TEXT_LINES
+from logstrata.schemas import KEY_WITH_URL, RAW_REQUESTS, REQUEST_KEY, TEXT_LINES
 from logstrata.sources.layer_csv import with_plain_names, with_published_names
 from logstrata.sources.log_files import stream_lines
 from logstrata.sources.scratch import materialize_measured, release
-from logstrata.sources.versioned import day_label
+from logstrata.sources.versioned import NO_DAY, day_label
 from logstrata.streaming.job import StreamJob, is_applied
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,9 @@ class DropLoader(StreamJob):
     """The raw table in a folder, and the record of the files already loaded into it.
 
     That record is the checkpoint of a file stream, which each run takes up where the last one
-    ended. A file that comes again under another name is read, but its requests aren't added.
+    ended. A file that comes again under another name is read, but its requests aren't added. On
+    days that have been masked, a request is known by all that masking leaves of it, and days that
+    retention has deleted stay empty.
     """
 
     input_schema = TEXT_LINES
@@ -77,9 +81,13 @@ class DropLoader(StreamJob):
             days=F.collect_set(self.raw.partition),
         )
         new = requests.drop("lines")
+        if expired_through := self.raw.facts.get("expired_through"):
+            new = new.where((self.raw.partition > expired_through) | (self.raw.partition == NO_DAY))
         if self.raw.exists:
             stored = with_plain_names(self.raw.read(set(measured["days"])))
             new = without_known_keys(new, stored, REQUEST_KEY)
+        if masked := set(measured["days"]) & set(self.raw.facts.get("masked_days", ())):
+            new = _without_masked_repeats(new, with_plain_names(self.raw.read(masked)))
         self.raw.append(
             with_published_names(new),
             batch_id=batch_id,
@@ -92,6 +100,18 @@ class DropLoader(StreamJob):
         """The rows of the raw table."""
         return with_plain_names(self.raw.read())
 
+    def cleansed(self, days: Collection[str]) -> DataFrame:
+        """The requests of some days as the cleansed layer would have them; none before a load."""
+        schema = None if self.raw.exists else RAW_REQUESTS
+        return to_cleansed(with_plain_names(self.raw.read(days, schema)))
+
     def _totals(self) -> tuple[int, int]:
         """The lines read and the rows added by all runs so far."""
         return self.raw.facts.get("lines_read", 0), self.raw.facts.get("rows_appended", 0)
+
+
+def _without_masked_repeats(requests: DataFrame, masked: DataFrame) -> DataFrame:
+    address = F.col("client_ip")
+    as_masked = requests.withColumns({"address": address, "client_ip": mask_address(address)})
+    unknown = without_known_keys(as_masked, masked, (*KEY_WITH_URL, "status_code", "size_in_kb"))
+    return unknown.withColumn("client_ip", F.col("address")).drop("address")

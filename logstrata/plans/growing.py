@@ -1,16 +1,16 @@
 """Layers and hourly reports that follow drops of log files and late batches, day by touched day."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logstrata.functions.times import day_of_label
-from logstrata.operators.joins import upserted
+from logstrata.operators.joins import same_key, upserted
 from logstrata.operators.layers import to_cleansed, to_curated
 from logstrata.plans.drops import DropLoader
 from logstrata.plans.lake import CLEANSED, CURATED, RAW, Output
-from logstrata.plans.late import batches, details_by_day, merge_batch
+from logstrata.plans.late import ROW_VERSION, batches, details_by_day, merge_batch
 from logstrata.plans.layers import REPORTS
 from logstrata.plans.steps import step
 from logstrata.schemas import PUBLISHED_NAMES, REQUEST_KEY
@@ -26,6 +26,9 @@ class GrowingLake:
 
     Each output notes, for every day, the state of the inputs that it was built from, and is rebuilt
     only where that has changed. So any run also finishes what a stopped one left undone.
+
+    Late requests lie in ``corrections`` and replace the logged ones of their key. Masking blurs the
+    keys, so it moves them to ``settled`` and lists the ids of the replaced rows in ``superseded``.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
@@ -33,6 +36,8 @@ class GrowingLake:
         self.database = database
         self.drops = DropLoader(spark, root)
         self.corrections = details_by_day(spark, f"{root}/corrections")
+        self.superseded = details_by_day(spark, f"{root}/superseded")
+        self.settled = details_by_day(spark, f"{root}/settled")
         report_day = day_label(day_of_label("day_hour"))
         self.tables = {
             RAW: self.drops.raw,
@@ -42,8 +47,8 @@ class GrowingLake:
 
     @property
     def inputs(self) -> list[VersionedTable]:
-        """The stored tables that all others are built from; none if the folder is no such lake."""
-        return [table for table in (self.tables[RAW], self.corrections) if table.exists]
+        """The requests that all outputs are built from; none if the folder is no such lake."""
+        return _existing(self.tables[RAW], self.corrections, self.settled)
 
     def load_drops(self, inbox: str) -> None:
         """Take the log files that are new in a folder through to the reports."""
@@ -51,18 +56,38 @@ class GrowingLake:
         self.refresh()
 
     def merge_late(self, late: DataFrame) -> None:
-        """Take batches of late requests through to the reports; each replaces those of its key."""
+        """Take batches of late requests through to the reports; each replaces those of its key.
+
+        A batch number is merged only once, lest rows come back that were since erased or masked.
+        """
         for batch_no, batch in batches(late):
+            merged = self.corrections.facts.get("batches", [])
+            if batch_no in merged:
+                log.info("batch %d was merged before", batch_no)
+                continue
             with step(f"merge batch {batch_no}"):
                 merge_batch(self.corrections, batch)
+                self.corrections.note(batches=[*merged, batch_no])
         self.refresh()
 
+    def settle(self, days: Collection[str], mask: Callable[[DataFrame], DataFrame]) -> None:
+        """Mask the corrections of some days, and tie them by id to the rows that they replace."""
+        if not (days := set(days) & set(self.corrections.partitions)):
+            return
+        late = self.corrections.read(days)
+        logged = to_curated(self.drops.cleansed(days))
+        replaced = same_key(logged, late.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+        self.superseded.append(replaced.select("row_id", "datetime"))
+        earlier = self.settled.read(days, late.schema)
+        self.settled.replace(days, upserted(earlier, mask(late), ROW_VERSION))
+        self.corrections.drop(days)
+
     def refresh(self) -> None:
         """Rebuild the outdated days of every output, and point the catalog at the result."""
         if not self.tables[RAW].exists:
             log.info("no log file has been loaded yet")
             return
-        corrections = [self.corrections] if self.corrections.exists else []
+        corrections = _existing(self.corrections, self.superseded, self.settled)
         self._follow(CLEANSED, to_cleansed, self.tables[RAW])
         self._follow(CURATED, _corrected, self.tables[CLEANSED], *corrections)
         for report, count in REPORTS.items():
@@ -73,7 +98,7 @@ class GrowingLake:
 
     def vacuum(self) -> list[str]:
         """Remove the replaced files that this application wrote; give the paths of the others."""
-        tables = (table for table in (self.corrections, *self.tables.values()) if table.exists)
+        tables = _existing(self.corrections, self.superseded, self.settled, *self.tables.values())
         return [path for table in tables for path in table.vacuum()]
 
     def _follow(
@@ -90,8 +115,23 @@ class GrowingLake:
                 table.replace(outdated, rows, built_from=now)
 
 
-def _corrected(cleansed: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
+def _existing(*tables: VersionedTable) -> list[VersionedTable]:
+    return [table for table in tables if table.exists]
+
+
+def _corrected(
+    cleansed: DataFrame,
+    corrections: DataFrame | None = None,
+    superseded: DataFrame | None = None,
+    settled: DataFrame | None = None,
+) -> DataFrame:
+    """The tables come into being in this order. A correction that is half moved counts once."""
     details = to_curated(cleansed)
-    if corrections is None:
-        return details
-    return upserted(details, corrections.select(details.columns), REQUEST_KEY)
+    if superseded is not None:
+        details = details.join(superseded, "row_id", "left_anti")
+    if corrections is not None:
+        details = upserted(details, corrections.select(details.columns), REQUEST_KEY)
+    if settled is not None:
+        moved = settled.join(corrections, list(ROW_VERSION), "left_anti")
+        details = details.union(moved.select(details.columns))
+    return details

@@ -24,7 +24,7 @@ from logstrata.sources.versioned import VersionedTable, day_label
 log = logging.getLogger(__name__)
 
 # Of two rows with the same key, the one that is higher in these columns is newer.
-_VERSION = ("batch_no", "row_id")
+ROW_VERSION = ("batch_no", "row_id")
 
 
 class Merged(NamedTuple):
@@ -55,7 +55,7 @@ def all_deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, Da
 
 def newest_per_key(requests: DataFrame) -> DataFrame:
     """The newest row of each key, without its referer."""
-    return one_per_key(requests.drop("referer"), REQUEST_KEY, _VERSION, last=True)
+    return one_per_key(requests.drop("referer"), REQUEST_KEY, ROW_VERSION, last=True)
 
 
 def _with_days(rows: DataFrame, table: VersionedTable) -> tuple[DataFrame, list[str]]:
@@ -66,7 +66,7 @@ def _with_days(rows: DataFrame, table: VersionedTable) -> tuple[DataFrame, list[
 
 def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     """Insert the batch's new keys, and replace a stored row wherever the batch's is newer."""
-    version = F.struct(*_VERSION)
+    version = F.struct(*ROW_VERSION)
     newest, days = _with_days(newest_per_key(batch), table)
     stored = table.read(days, newest.schema).select(*REQUEST_KEY, version.alias("stored"))
     known = same_key(stored, newest.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")

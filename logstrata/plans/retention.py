@@ -5,22 +5,25 @@ partition per day, which Spark overwrites in place. A daily run rewrites one day
 """
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.functions.addresses import DOTTED_QUAD, mask_address
-from logstrata.functions.text import tidy
+from logstrata.functions.text import NOT_AVAILABLE, tidy
 from logstrata.functions.times import parse_log_time
+from logstrata.plans.growing import GrowingLake
 from logstrata.plans.lake import LAYERS, RAW, Lake
 from logstrata.plans.layers import revise_reports
 from logstrata.plans.steps import step
 from logstrata.session import overridden
 from logstrata.sources.files import Location
+from logstrata.sources.layer_csv import with_plain_names, with_published_names
 from logstrata.sources.scratch import output_folder
 from logstrata.sources.tables import attach_table, read_requests, write_table
+from logstrata.sources.versioned import NO_DAY, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +120,48 @@ def enforce_on_lake(
     revise_reports(lake)
 
 
+def enforce_on_growing_lake(
+    lake: GrowingLake, today: date, mask_after: int = MASK_AFTER, delete_after: int = DELETE_AFTER
+) -> list[str]:
+    """Apply the same rules to a growing lake, rewriting only the days with something to mask.
+
+    Replaced files that earlier applications wrote are not removed but returned, and old values are
+    gone only once those paths are deleted. Log lines of expired days are never loaded again. Other
+    requests that reach an old day later wait for the next run; a correction for a masked day can't
+    find its request, and is added beside it.
+    """
+    raw, tables = lake.tables[RAW], [*lake.inputs, lake.superseded]
+    age = {
+        day: mask_after if day == NO_DAY else (today - date.fromisoformat(day)).days
+        for table in tables
+        for day in table.partitions
+    }
+    old = [day for day in age if mask_after <= age[day] < delete_after]
+    expired_through = (today - timedelta(delete_after)).isoformat()
+    with step("delete the expired days"):
+        if raw.exists and expired_through != raw.facts.get("expired_through"):
+            raw.note(expired_through=expired_through)
+        for table in tables:
+            table.drop([day for day in age if age[day] >= delete_after])
+    with step("mask the old days"):
+        lake.settle(old, lambda late: mask(late).select(late.columns))
+        if raw.exists:
+            _mask_raw_days(raw, old)
+    lake.refresh()
+    return lake.vacuum()
+
+
+def _mask_raw_days(raw: VersionedTable, days: list[str]) -> None:
+    """The mark for a missing referer stays, since the next layer takes its flag from it."""
+    referer = F.when(tidy(F.col("referer")) == NOT_AVAILABLE, NOT_AVAILABLE)
+    masked = _masked_fields() | {"referer": referer}
+    is_due = F.struct(*(value.alias(name) for name, value in masked.items())) != F.struct(*masked)
+    if due := raw.partitions_of(with_plain_names(raw.read(days)).where(is_due)):
+        rows = with_plain_names(raw.read(due)).withColumns(masked)
+        masked_days = {*raw.facts.get("masked_days", ()), *due} & set(raw.partitions)
+        raw.replace(due, with_published_names(rows), masked_days=sorted(masked_days))
+
+
 def anonymize_old_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A growing lake against one built at once, and erasure from it. Literal lines are made up."""
+"""A growing lake against one built at once, its erasure and retention. Lines are made up."""
 
 from pathlib import Path
 
@@ -8,8 +8,9 @@ import pytest
 from logstrata.cli import main
 from logstrata.plans.erasure import erase_from_growing_lake
 from logstrata.plans.growing import GrowingLake
-from logstrata.plans.lake import OUTPUTS, PER_DEVICE, Lake
+from logstrata.plans.lake import ACROSS_DEVICE, CURATED, OUTPUTS, PER_DEVICE, Lake
 from logstrata.plans.layers import REPORTS, run_layers
+from logstrata.plans.retention import enforce_on_growing_lake
 from logstrata.schemas import LATE_REQUESTS
 from logstrata.sources.tables import summary_frame
 from logstrata.sources.versioned import VersionedTable
@@ -27,6 +28,7 @@ from tests.support import (
 )
 
 LEAVING = "10.9.9.9"
+LATE = numbered([hit(batch_no=1), hit(LEAVING, at(days=3), batch_no=1)])
 REMAINING = [("2024-03-04 0", "10.0.0.1"), ("2024-03-05 0", "10.0.0.1"), (None, None)]
 
 
@@ -42,8 +44,7 @@ def lake(spark, tmp_path) -> GrowingLake:
     (tmp_path / "logs" / "access.log").write_text("\n".join(lines))
     growing = GrowingLake(spark, str(tmp_path / "lake"), "growing")
     growing.load_drops(str(tmp_path / "logs"))
-    late = numbered([hit(batch_no=1), hit(LEAVING, at(days=3), batch_no=1)])
-    growing.merge_late(frame(spark, late, LATE_REQUESTS))
+    growing.merge_late(frame(spark, LATE, LATE_REQUESTS))
     return growing
 
 
@@ -81,6 +82,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_and_spares_other_days(spark,
         *((output.name, "part=2024-03-05") for output in OUTPUTS),
     }
     erase_from_growing_lake(lake, demands)
+    lake.merge_late(frame(spark, LATE, LATE_REQUESTS))
     assert data_files(tmp_path / "lake") == after
 
 
@@ -94,3 +96,50 @@ def test_the_command_prints_all_that_earlier_runs_left(spark, lake, tmp_path, mo
     assert tuples(report) == REMAINING
     holding = {str(path.parent) for path in files_naming(tmp_path / "lake", LEAVING)}
     assert holding and holding <= set(capsys.readouterr().out.splitlines())
+
+
+def test_retention_keeps_neighbours_apart_and_outlasts_stops_and_redeliveries(spark, tmp_path):
+    logs, root, today = tmp_path / "logs", tmp_path / "lake", at(days=21).date()
+    # The days are 21, 20, 7 and 6 days old. Masked, the neighbour has the corrected request's key.
+    old = [*(log_line(LEAVING, at(days=day)) for day in (0, 1, 14)), log_line(LEAVING, "no time")]
+    others = [log_line("10.9.9.8", at(days=1)), log_line(time=at(days=15))]
+    correction = hit(LEAVING, at(days=1), batch_no=1, status_code=500)
+    late = frame(spark, numbered([correction]), LATE_REQUESTS)
+    logs.mkdir()
+    (logs / "first.log").write_text("\n".join(old + others))
+    lake = GrowingLake(spark, str(root), "growing")
+    lake.load_drops(str(logs))
+    lake.merge_late(late)
+
+    def details() -> list[tuple]:
+        columns = ("client_ip", "datetime", "status_code", "user_agent", "referer_present")
+        return tuples(lake.tables[CURATED].read().select(*columns))
+
+    with stopping_at(lake.corrections, "commit"):
+        enforce_on_growing_lake(lake, today)
+    lake.refresh()
+    assert len(details()) == 5
+    assert enforce_on_growing_lake(lake, today) == []
+    assert details() == [
+        ("10.0.0.1", at(days=15), 200, "Browser/1.0", "N"),
+        ("10.9.9.0", at(days=1), 200, None, "N"),
+        ("10.9.9.0", at(days=1), 500, None, "N"),
+        ("10.9.9.0", at(days=14), 200, None, "N"),
+        ("10.9.9.0", None, 200, None, "N"),
+    ]
+    files, masked = data_files(root), details()
+    assert main(["retain", str(root), today.isoformat(), "--database", "growing"]) == 0
+    assert data_files(root) == files
+
+    (logs / "again.log").write_text("\n".join([*old, log_line("10.9.9.7", at(days=1), url="/a")]))
+    lake.merge_late(late)
+    lake.load_drops(str(logs))
+    assert details() == [*masked, ("10.9.9.7", at(days=1), 200, "Browser/1.0", "N")]
+    assert not files_naming(root, LEAVING)
+    report = spark.table(f"growing.{ACROSS_DEVICE.table}")
+    assert tuples(report.select("day_hour", "count_of_records")) == [
+        ("2024-03-05 0", 3),
+        ("2024-03-18 0", 1),
+        ("2024-03-19 0", 1),
+        (None, 1),
+    ]
