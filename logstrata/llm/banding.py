@@ -10,20 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.llm.arrays import run_starts
+from logstrata.llm.arrays import mix, run_starts
 from logstrata.llm.crowds import random_blocks, without_hopeless
-from logstrata.llm.runtime import as_lookup, is_small, store
+from logstrata.llm.runtime import as_lookup, return_memory, store
 from logstrata.llm.union_find import components
 from logstrata.llm.verification import Circles, Likeness, confirmed_links
 from logstrata.operators.joins import LookupTable, salt
 from logstrata.sources.scratch import release
 
-_TEXTS_PER_SHARE = 100_000
-_SHARES_PER_CORE = 64
+MEMBERS_PER_LANE = 1_000_000
+_TEXTS_PER_SHARE = 1_000_000
+_SHARES_PER_CORE = 4
 _BATCHES_AT_ONCE = 12
-# Together these keep a lane of a bucket to about a million members at most.
-MEMBERS_PER_MARK = 2_048
-MARKS_PER_LANE = 512
+_ENTRY = np.dtype([("bucket", "<i8"), ("id", "<i8"), ("size", "<i4")])
+# So many members show, wherever they are sent, that their bucket holds more than a pair.
+_PACKET = 3
 # Crowds are compared in random blocks as long as that shrinks them to this share or less.
 _WORTHWHILE = 0.8
 
@@ -69,30 +70,29 @@ def alike_groups(
 
 
 def bucket_members(sketches: LookupTable) -> DataFrame:
-    """The stored members of every bucket that has several, with its ``marks`` and ``lanes``.
+    """The stored members of every bucket that has several, with ``is_pair`` and its ``lanes``.
 
-    Nearly all buckets have one member, so the keys are counted in packed arrays and not as rows.
-    A task marks its first three members of a bucket, and then one in :data:`MEMBERS_PER_MARK`. That
-    counts small buckets exactly, and tells over how many lanes a hot one must be spread.
+    Nearly all buckets have one member, so the entries cross the network once, in packed arrays, and
+    only those that meet another become rows. A hot bucket gets a lane for each million members.
     """
     cores = sketches.frame.sparkSession.sparkContext.defaultParallelism
     shares = max(math.ceil(sketches.row_count / _TEXTS_PER_SHARE), _SHARES_PER_CORE * cores)
-    shared = store(
-        sketches.frame.select("bands")
-        .mapInArrow(partial(_deal_marks, shares, MEMBERS_PER_MARK), "share long, keys binary")
+    members = store(
+        sketches.frame.select("id", "size", "bands")
+        .mapInArrow(partial(_deal_entries, shares), "share long, entries binary")
         .groupBy("share")
-        .applyInArrow(_repeated_keys, "bucket long, marks long")
-        .withColumn("lanes", F.ceil(F.col("marks") / MARKS_PER_LANE))
-    )
-    entries = sketches.frame.select("id", "size", F.explode("bands").alias("bucket"))
-    if is_small(shared):
-        members = store(entries.join(as_lookup(shared), "bucket"))
-    else:
-        hot = LookupTable.scanned(shared.frame.where(F.col("lanes") > 1).drop("marks"))
-        entries = hot.join_to(entries, ["bucket"], salt("id"), "left").fillna({"lanes": 1})
-        members = store(join_in_lanes(entries, shared.frame))
-    release(shared.frame)
-    return members.frame
+        .applyInArrow(_in_shared_buckets, "bucket long, id long, size int, is_pair boolean")
+        .withColumn("lanes", F.lit(1))
+    ).frame
+    lanes = F.ceil(F.count("*") / MEMBERS_PER_LANE).alias("lanes")
+    hot = store(members.where(~F.col("is_pair")).groupBy("bucket").agg(lanes).where("lanes > 1"))
+    if hot.row_count:
+        narrow = members
+        widened = hot.join_to(narrow.drop("lanes"), ["bucket"], salt("id"), "left")
+        members = store(widened.fillna({"lanes": 1})).frame
+        release(narrow)
+    release(hot.frame)
+    return members
 
 
 def join_in_lanes(members: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -102,26 +102,47 @@ def join_in_lanes(members: DataFrame, buckets: DataFrame) -> DataFrame:
     return own.join(every.drop("lanes"), ["bucket", "lane"]).drop("lane")
 
 
-def _deal_marks(
-    shares: int, stride: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    width = np.uint64(2**64 // shares + 1)
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        keys = np.concatenate([batch["bands"].flatten() for batch in some]).view(np.uint64)
-        keys.sort()
-        marked = np.ones(len(keys), bool)
-        marked[3:] = keys[3:] != keys[:-3]
-        marked[::stride] = True
-        keys = keys[marked]
-        starts = np.flatnonzero(run_starts(keys // width))
-        packed = [own.tobytes() for own in np.split(keys, starts[1:])]
-        yield pa.record_batch({"share": (keys[starts] // width).view(np.int64), "keys": packed})
+def choose_shares(buckets: np.ndarray, ids: np.ndarray, shares: int) -> np.ndarray:
+    """Where a task sends each of its entries, which are sorted by bucket.
 
+    Its members of a bucket travel in packets of three to five, or all together if they are fewer.
+    The first packet goes to the bucket's own share, to meet those of other tasks. The others need
+    meet nobody and are scattered, so a hot bucket burdens all shares alike.
+    """
+    starts = np.flatnonzero(run_starts(buckets))
+    counts = np.diff(starts, append=len(buckets))
+    first, last_packet = np.repeat(starts, counts), np.repeat(counts // _PACKET - 1, counts)
+    packet = np.minimum((np.arange(len(buckets)) - first) // _PACKET, last_packet)
+    routes, spare = buckets.astype(np.uint64), packet > 0
+    routes[spare] += mix(ids[first[spare] + _PACKET * packet[spare]])
+    return (routes % np.uint64(shares)).astype(np.min_scalar_type(shares))
 
-def _repeated_keys(share: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(share["keys"].to_pylist()), np.int64)
-    buckets, marks = np.unique(keys, return_counts=True)
-    return pa.table({"bucket": buckets[marks > 1], "marks": marks[marks > 1]})
+
+def _deal_entries(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every band has shares of its own, so only one band at a time has to be sorted."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        keys = [batch["bands"].flatten().to_numpy().reshape(len(batch), -1) for batch in some]
+        entries = np.empty(sum(map(len, some)), _ENTRY)
+        for name in ("id", "size"):
+            entries[name] = np.concatenate([batch[name] for batch in some])
+        for band in range(keys[0].shape[1]):
+            entries["bucket"] = buckets = np.concatenate([own[:, band] for own in keys])
+            by_bucket = np.argsort(buckets)
+            chosen = choose_shares(buckets[by_bucket], entries["id"][by_bucket], shares)
+            by_share = np.argsort(chosen, kind="stable")
+            starts = np.flatnonzero(run_starts(chosen[by_share]))
+            parts = np.split(entries.take(by_bucket[by_share]), starts[1:])
+            numbers = band * shares + chosen[by_share[starts]].astype(np.int64)
+            yield pa.record_batch({"share": numbers, "entries": [own.tobytes() for own in parts]})
+    return_memory()
+
+
+def _in_shared_buckets(share: pa.Table) -> pa.Table:
+    entries = np.frombuffer(b"".join(share["entries"].to_pylist()), _ENTRY)
+    _, bucket_no, counts = np.unique(entries["bucket"], return_inverse=True, return_counts=True)
+    company = counts[bucket_no]
+    members = {name: entries[name][company > 1] for name in _ENTRY.names}
+    return pa.table(members | {"is_pair": company[company > 1] == 2})
 
 
 def _around_smallest(members: DataFrame) -> DataFrame:
@@ -135,7 +156,7 @@ def _around_smallest(members: DataFrame) -> DataFrame:
 def _around_largest_group(members: DataFrame, groups: LookupTable) -> DataFrame:
     """Buckets with the same largest group make one circle, so its texts travel only once."""
     labelled = (
-        members.where(F.col("marks") > 2)
+        members.where(~F.col("is_pair"))
         .join(as_lookup(groups), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )

@@ -6,8 +6,7 @@ from logstrata.llm import banding, union_find, verification
 @pytest.fixture
 def tiny_tasks(as_if_huge, monkeypatch) -> None:
     """Make small groups take the ways of those that are too large for one task."""
-    monkeypatch.setattr(banding, "MEMBERS_PER_MARK", 8)
-    monkeypatch.setattr(banding, "MARKS_PER_LANE", 4)
+    monkeypatch.setattr(banding, "MEMBERS_PER_LANE", 32)
     monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 10_000)
     monkeypatch.setattr(verification, "CROWDED_BLOCKS", 2)
     monkeypatch.setattr(union_find, "LINKS_PER_TASK", 100)

@@ -3,11 +3,14 @@
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.llm.banding import bucket_members, join_in_lanes
+from logstrata.llm.banding import bucket_members, choose_shares, join_in_lanes
 from logstrata.llm.runtime import ship_library, store
 from logstrata.session import overridden
 from logstrata.sources.tables import summary_frame
@@ -32,7 +35,7 @@ def members(spark, tiny_tasks) -> Iterator[DataFrame]:
 
 def test_every_member_of_a_shared_bucket_is_listed_once(members):
     sizes = Counter(bucket for bands in BANDS.values() for bucket in bands)
-    assert tuples(members.select("bucket", "id", F.col("marks") > 2)) == sorted(
+    assert tuples(members.select("bucket", "id", ~F.col("is_pair"))) == sorted(
         (bucket, id_, sizes[bucket] > 2)
         for id_, bands in BANDS.items()
         for bucket in bands
@@ -48,3 +51,17 @@ def test_no_task_gets_much_of_a_hot_bucket(members):
         per_task = Counter(task for bucket, task in tuples(placed) if bucket == HOT)
         assert per_task.total() == TEXTS // 3
         assert max(per_task.values()) < per_task.total() / 3
+
+
+@given(st.lists(st.integers(-3, 3), min_size=1, max_size=80).map(sorted))
+def test_members_leave_their_own_share_only_in_threes_and_leave_three_behind(buckets):
+    shares = 16
+    chosen = choose_shares(np.array(buckets), np.arange(len(buckets)), shares)
+    placed = Counter(zip(buckets, chosen.tolist()))
+    for (bucket, _), count in placed.items():
+        assert min(count, placed[bucket, bucket % shares]) >= min(buckets.count(bucket), 3)
+
+
+def test_a_hot_bucket_is_dealt_evenly_over_all_shares():
+    loads = np.bincount(choose_shares(np.full(30_000, HOT), np.arange(30_000), 10))
+    assert len(loads) == 10 and loads.max() < 3500
