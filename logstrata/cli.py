@@ -184,7 +184,9 @@ def _parser() -> ArgumentParser:
     logs.add_argument("logs", help="a log file or a folder of them, plain or compressed")
     lake.add_argument("lake", help="the folder of the layers and hourly reports")
     lake.add_argument("--database", help="the catalog database of their tables")
-    lake.add_argument("--compression", default="none", help="of the CSV files, such as gzip")
+    lake.add_argument(
+        "--compression", default="auto", help="of the CSV files: none, gzip, or auto by their size"
+    )
     csv.add_argument("--csv", help="read the layer before from this CSV folder, not from the lake")
     csv.add_argument(
         "--no-line-breaks",

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from logstrata.operators.cleaning import tidy_texts
 from logstrata.plans.steps import step
 from logstrata.sources.files import Location
-from logstrata.sources.layer_csv import with_plain_names, with_published_names, write_layer_csv
+from logstrata.sources.layer_csv import (
+    compression_for,
+    with_plain_names,
+    with_published_names,
+    write_layer_csv,
+)
 from logstrata.sources.published import PublishedTable
 from logstrata.sources.tables import qualified_name
 
@@ -60,9 +65,12 @@ class Lake:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str | None = None, compression: str = "none"
+        self, spark: SparkSession, root: str, database: str | None = None, compression: str = "auto"
     ) -> None:
-        """``compression`` is that of the CSV files. A missing ``database`` is created."""
+        """A missing ``database`` is created.
+
+        ``compression`` is that of the CSV files; ``auto`` is gzip for all but small tables.
+        """
         self.spark = spark
         self.root = Location(spark, root)
         self.database = database
@@ -132,7 +140,10 @@ class Lake:
         rows = self.stored(output).observe(seen, F.count("*").alias("_rows"), *measures)
         # The raw table keeps outer blanks and empty texts, which are not handed on.
         handed_on = tidy_texts(rows) if output == RAW else rows
-        write_layer_csv(handed_on, str(self.csv_folder(output)), self.compression)
+        compression = self.compression
+        if compression == "auto":
+            compression = compression_for(self.table(output).size)
+        write_layer_csv(handed_on, str(self.csv_folder(output)), compression)
         measured = seen.get
         return Published(measured.pop("_rows"), measured)
 

@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 # Quoted line breaks keep a file from being split, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 1_000_000
 LARGE_FILE_BYTES = 2**30
+# Plain CSV takes some seven times the space of its Parquet table, so only small tables get it.
+PLAIN_UP_TO_BYTES = 2**20
+# The highest of zlib's fast levels.
+_GZIP_LEVEL = {"zlib.compress.level": "THREE"}
 
 _DIALECT = {
     "header": True,
@@ -36,9 +40,14 @@ def with_plain_names(frame: DataFrame) -> DataFrame:
     return frame.withColumnsRenamed({stored: name for name, stored in PUBLISHED_NAMES.items()})
 
 
+def compression_for(table_bytes: int) -> str:
+    """How to export a table of this size: plain to be opened by hand, or else as gzip."""
+    return "none" if table_bytes <= PLAIN_UP_TO_BYTES else "gzip"
+
+
 def write_layer_csv(frame: DataFrame, folder: str, compression: str = "none") -> None:
     """Overwrite a folder with the frame, written by all tasks side by side."""
-    writer = with_published_names(frame).write.mode("overwrite")
+    writer = with_published_names(frame).write.mode("overwrite").options(**_GZIP_LEVEL)
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, compression=compression)
 
 

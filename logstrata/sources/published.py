@@ -36,6 +36,11 @@ class PublishedTable:
         receipts = (file.read_json() for file in files if file.exists())
         return max(receipts, key=lambda receipt: receipt["version"], default={})
 
+    @property
+    def size(self) -> int:
+        """The bytes in the files of the current copy."""
+        return (self.folder / self.receipt["copy"]).total_bytes()
+
     def replace(self, rows: DataFrame, **facts: Any) -> DataFrame:
         """Make the rows, which may come from the current ones, the content; give them as stored."""
         current = self.receipt

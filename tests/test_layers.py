@@ -152,6 +152,22 @@ def test_a_run_publishes_every_output_as_table_and_csv(spark, lake, logs, caplog
     assert "'size_in_kb': 2" in caplog.text
 
 
+def test_a_large_table_is_exported_as_gzip_unless_plain_csv_is_asked_for(spark, lake, tmp_path):
+    rows = spark.range(40_000).selectExpr(
+        "string(id) AS row_id", "sha2(string(id), 256) AS request", "repeat('a', 200) AS user_agent"
+    )
+    plain = Lake(spark, str(tmp_path / "plain"), compression="none")
+    assert lake.publish(RAW, rows).row_count == plain.publish(RAW, rows).row_count == 40_000
+
+    files = Path(str(lake.csv_folder(RAW))).glob("*.csv.gz")
+    texts = (gzip.decompress(path.read_bytes()).decode() for path in files)
+    exported = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert sorted(exported, key=lambda row: int(row["row_id"])) == dicts(rows)
+    assert len(csv_rows(plain.csv_folder(RAW))) == 40_000
+    assert 4 * lake.csv_folder(RAW).total_bytes() < plain.csv_folder(RAW).total_bytes()
+    assert lake.is_finished(RAW)
+
+
 def test_a_second_run_replaces_every_output(lake, logs, tmp_path, awkward_dir):
     lines = [row["value"] for row in table_rows(awkward_dir, "access_lines")]
     survivors = {naive.request_key(naive.fields(line)): naive.cleaned(line) for line in lines}
