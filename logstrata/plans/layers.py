@@ -16,7 +16,7 @@ from logstrata.operators.profiling import missing_counts
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, PER_DEVICE, RAW, Lake, Output
 from logstrata.plans.steps import step
 from logstrata.sources.layer_csv import read_layer_csv
-from logstrata.sources.log_files import as_collected, read_lines
+from logstrata.sources.log_files import as_collected, read_lines, tasks_sized_for
 from logstrata.sources.scratch import output_folder
 from logstrata.sources.tables import read_requests, table_path
 
@@ -32,7 +32,8 @@ def load_raw(lake: Lake, log_folder: str) -> RowCounts:
         lines = read_lines(lake.spark, log_folder)
     with step("parse, deduplicate and clean the lines"):
         raw = to_raw(lines)
-    row_count, missing = lake.publish(RAW, raw, log_folder, missing_counts(raw))
+    with step("store the raw layer"), tasks_sized_for(lines, log_folder):
+        row_count, missing = lake.publish(RAW, raw, log_folder, missing_counts(raw))
     log.info("missing values: %s", missing)
     return {RAW.name: row_count}
 

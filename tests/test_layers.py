@@ -17,6 +17,7 @@ from logstrata.plans import layers
 from logstrata.plans.lake import ACROSS_DEVICE, CLEANSED, CURATED, OUTPUTS, PER_DEVICE, RAW, Lake
 from logstrata.plans.steps import StepFailed
 from logstrata.schemas import KEY_WITH_URL
+from logstrata.sources import log_files
 from logstrata.sources.tables import read_access_lines, read_requests
 from tests import naive
 from tests.support import (
@@ -187,6 +188,21 @@ def test_a_second_run_replaces_every_output(lake, logs, tmp_path, awkward_dir):
     assert len(csv_rows(lake.csv_folder(ACROSS_DEVICE))) == counts["across_device"]
 
 
+def test_a_task_gets_a_bounded_share_of_compressed_logs(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "COMPRESSED_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(
+        layers, "to_raw", lambda lines: lines.selectExpr("string(spark_partition_id()) AS task")
+    )
+    logs, files = tmp_path / "logs", 3 * spark.sparkContext.defaultParallelism
+    logs.mkdir()
+    for number in range(files):
+        (logs / f"access.log.{number}.gz").write_bytes(gzip.compress(log_line().encode()))
+
+    assert layers.load_raw(lake, str(logs)) == {"raw": files}
+    assert lake.read(RAW).distinct().count() == files
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_empty_logs_give_empty_outputs(lake, tmp_path):
     assert set(layers.run_layers(lake, write_logs(tmp_path / "logs", [])).values()) == {0}
 
