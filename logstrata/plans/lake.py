@@ -132,7 +132,8 @@ class Lake:
         """Overwrite the CSV and the table's spare copy with its rows, so no older ones stay."""
         if not self.table(output).receipt.get("purged"):
             self.export_csv(output)
-            self.revise(output, self.stored(output), purged=True, **facts)
+            self._written.pop(output, None)
+            self._written[output] = self.table(output).mirror(purged=True, **facts)
 
     def export_csv(self, output: Output, measures: Sequence[Column] = ()) -> Published:
         """Overwrite the output's CSV folder with the rows of its table, measuring them."""

@@ -1,12 +1,13 @@
 """Catalog tables that a failed load can't destroy."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logstrata.sources.files import Location
-from logstrata.sources.tables import attach_table, write_table
+from logstrata.sources.tables import attach_table, copy_table, write_table
 
 _COPIES = ("blue", "green")
 _RECEIPT = "_receipt.json"
@@ -43,14 +44,11 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame, **facts: Any) -> DataFrame:
         """Make the rows, which may come from the current ones, the content; give them as stored."""
-        current = self.receipt
-        spare = next(copy for copy in _COPIES if copy != current.get("copy"))
-        write_table(rows, str(self.folder / spare), *self.partition_by)
-        version = current.get("version", 0) + 1
-        receipt = {"copy": spare, "version": version, "schema": rows.schema.jsonValue(), **facts}
-        (self.folder / spare / _RECEIPT).create_json(receipt)
-        self._attach(str(self.folder / spare), rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(str(self.folder / spare))
+        return self._fill_spare(write_table, rows, facts)
+
+    def mirror(self, **facts: Any) -> DataFrame:
+        """:meth:`replace` the rows by themselves, so that both folders hold just them."""
+        return self._fill_spare(copy_table, self.read(), facts)
 
     def read(self) -> DataFrame:
         """The current rows, even if another table has since taken the name.
@@ -64,5 +62,15 @@ class PublishedTable:
             self._attach(folder, schema)
         return self.spark.read.schema(schema).parquet(folder)
 
+    def _fill_spare(self, write: Callable, rows: DataFrame, facts: dict[str, Any]) -> DataFrame:
+        current = self.receipt
+        spare = next(copy for copy in _COPIES if copy != current.get("copy"))
+        write(rows, str(self.folder / spare), *self.partition_by)
+        version = current.get("version", 0) + 1
+        receipt = {"copy": spare, "version": version, "schema": rows.schema.jsonValue(), **facts}
+        (self.folder / spare / _RECEIPT).create_json(receipt)
+        self._attach(str(self.folder / spare), rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(str(self.folder / spare))
+
     def _attach(self, folder: str, schema: StructType) -> None:
         attach_table(self.spark, self.name, folder, schema, *self.partition_by)
