@@ -73,6 +73,12 @@ class Ragged:
         """The rows as an Arrow list array."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
 
+    def to_bytes(self) -> pa.Array:
+        """Each row as one binary value, which Spark stores and moves much faster than a list."""
+        offsets = (self.offsets * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Zero, followed by the running totals."""
@@ -131,7 +137,7 @@ def odd_constants(count: int) -> np.ndarray:
 
 def code_points(texts: pa.Array) -> Ragged:
     """The characters of each text, as numbers."""
-    strings = texts.to_pylist()
+    strings = texts.to_numpy(zero_copy_only=False)
     values = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
     return Ragged.of_sizes(values, np.fromiter(map(len, strings), np.int64, len(strings)))
 

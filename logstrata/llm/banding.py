@@ -7,6 +7,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def alike_groups(
     """The ``id`` and smallest ``component`` id of every text that is alike to another.
 
     ``sketches`` has a unique ``id``, a ``size`` in shingles and the ``bands`` of each distinct
-    text. ``fetch`` gives the ``id`` and ``text`` for a table of ids; only candidates are fetched.
+    text, as an array of longs or as their bytes. ``fetch`` gives the ``id`` and ``text`` for a
+    table of ids; only candidates are fetched.
 
     Any two alike texts that share a bucket end up in one group. First each bucket's smallest text
     is compared with the other members, which settles a bucket of copies in linear time however
@@ -121,7 +123,7 @@ def choose_shares(buckets: np.ndarray, ids: np.ndarray, shares: int) -> np.ndarr
 def _deal_entries(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every band has shares of its own, so only one band at a time has to be sorted."""
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        keys = [batch["bands"].flatten().to_numpy().reshape(len(batch), -1) for batch in some]
+        keys = [_flat_keys(batch["bands"]).reshape(len(batch), -1) for batch in some]
         entries = np.empty(sum(map(len, some)), _ENTRY)
         for name in ("id", "size"):
             entries[name] = np.concatenate([batch[name] for batch in some])
@@ -137,12 +139,20 @@ def _deal_entries(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     return_memory()
 
 
+def _flat_keys(bands: pa.Array) -> np.ndarray:
+    if pa.types.is_nested(bands.type):
+        return bands.flatten().to_numpy()
+    return np.frombuffer(b"".join(bands.to_numpy(zero_copy_only=False)), np.int64)
+
+
 def _in_shared_buckets(share: pa.Table) -> pa.Table:
     entries = np.frombuffer(b"".join(share["entries"].to_pylist()), _ENTRY)
-    _, bucket_no, counts = np.unique(entries["bucket"], return_inverse=True, return_counts=True)
-    company = counts[bucket_no]
-    members = {name: entries[name][company > 1] for name in _ENTRY.names}
-    return pa.table(members | {"is_pair": company[company > 1] == 2})
+    buckets = np.ascontiguousarray(entries["bucket"])
+    known, counts = np.unique(buckets, return_counts=True)
+    shared_no = pc.index_in(buckets, pa.array(known[counts > 1])).fill_null(-1).to_numpy()
+    in_company = np.flatnonzero(shared_no >= 0)
+    members = {name: entries[name][in_company] for name in _ENTRY.names}
+    return pa.table(members | {"is_pair": counts[counts > 1][shared_no[in_company]] == 2})
 
 
 def _around_smallest(members: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def lines_of(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    """Whether a text holds anything but ASCII white space."""
-    return text.rlike(WORD_CHARACTER)
+    """Whether a text holds anything but ASCII white space. A pattern would decode all of it."""
+    return F.octet_length(F.ltrim(text, F.lit(string.whitespace))) > 0
 
 
 def total(numbers: Column) -> Column:

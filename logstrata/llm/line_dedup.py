@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstrata.llm.arrays import Ragged
 from logstrata.llm.banding import alike_groups
 from logstrata.llm.corpus import document_key, read_documents, spare_name, with_text
 from logstrata.llm.expressions import has_word, let, lines_of
@@ -67,11 +68,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_kept_lines(docs: DataFrame, rule: FuzzyLines) -> tuple[DataFrame, str, str]:
     """The distinct documents, and the names of two more columns: all lines and those that stay."""
     key, numbers, lines, kept = (spare_name(docs, n) for n in ("key", "numbers", "lines", "kept"))
-    survivors = (
-        _surviving_lines(docs, rule)
-        .groupBy(F.col("key").alias(key))
-        .agg(F.collect_list("line_no").alias(numbers))
-    )
+    survivors = _surviving_lines(docs, rule).toDF(key, numbers)
 
     def staying(every: Column) -> Column:
         blank = F.array_compact(F.transform(every, lambda line, no: F.when(~has_word(line), no)))
@@ -89,12 +86,12 @@ def _with_kept_lines(docs: DataFrame, rule: FuzzyLines) -> tuple[DataFrame, str,
 
 
 def _surviving_lines(docs: DataFrame, rule: FuzzyLines) -> DataFrame:
-    """The document ``key`` and ``line_no`` of each component's first line.
+    """Each document's ``key``, and the ``numbers`` of its lines that are a component's first.
 
     Equal lines are merged before the shuffle, so the commonest line costs no more than any other.
     """
     keyed = docs.select(document_key().alias("key"), "text")
-    bands = in_slices(partial(_bands, rule), "array<long>", _SLICE_BYTES)
+    bands = in_slices(partial(_bands, rule), "binary", _SLICE_BYTES)
     distinct = store(
         keyed.select("key", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
         .where(has_word(F.col("line")))
@@ -121,11 +118,19 @@ def _surviving_lines(docs: DataFrame, rule: FuzzyLines) -> DataFrame:
         return picked.toDF("id", "text").distinct()
 
     groups = alike_groups(distinct, fetch, rule.likeness)
+    grouped = distinct.frame.join(as_lookup(groups), "id", "left")
+    is_alone = F.col("component").isNull()
+    firsts = grouped.where(~is_alone).groupBy("component").agg(F.min("place").alias("place"))
+    # A document's lines are scattered over all tasks, so lists are begun only after the shuffle.
     survivors = store(
-        distinct.frame.join(as_lookup(groups), "id", "left")
-        .groupBy(F.coalesce("component", "id"))
-        .agg(F.min("place").alias("place"))
-        .select("place.*")
+        grouped.where(is_alone)
+        .select("place")
+        .union(firsts.select("place"))
+        .select("place.key.*", "place.line_no")
+        .repartition("rank", "content")
+        .groupBy("rank", "content")
+        .agg(F.collect_list("line_no").alias("numbers"))
+        .select(F.struct("rank", "content").alias("key"), "numbers")
     )
     release(distinct.frame, groups.frame)
     return survivors.frame
@@ -133,4 +138,5 @@ def _surviving_lines(docs: DataFrame, rule: FuzzyLines) -> DataFrame:
 
 def _bands(rule: FuzzyLines, lines: pa.Array) -> pa.Array:
     shingles = character_shingles(lines, rule.shingle_chars)
-    return band_keys(minhash(shingles, rule.bands * rule.slots_per_band), rule.bands)
+    keys = band_keys(minhash(shingles, rule.bands * rule.slots_per_band), rule.bands)
+    return Ragged.of_lists(keys).to_bytes()

@@ -1,5 +1,8 @@
 """Shingles of texts as 64-bit hashes, and the signatures that estimate their Jaccard similarity."""
 
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,14 +54,22 @@ def _windows(items: Ragged, width: int) -> Ragged:
 
 def minhash(sets: Ragged, length: int) -> np.ndarray:
     """Each row's minimum under ``length`` independent hash functions; all ones if it is empty."""
-    signatures = np.full((length, len(sets)), 2**32 - 1, np.uint32)
     filled = np.flatnonzero(sets.sizes)
-    starts, elements = sets.offsets[filled], (sets.values >> _HALF).astype(np.uint32)
-    permuted = np.empty_like(elements)
-    for slot, factor in enumerate(odd_constants(length).astype(np.uint32)):
-        np.multiply(elements, factor, out=permuted)
-        signatures[slot, filled] = np.minimum.reduceat(permuted, starts)
-    return signatures.T
+    starts, permuted = sets.offsets[filled], (sets.values >> _HALF).astype(np.uint32)
+    minima = np.empty((length, len(filled)), np.uint32)
+    for slot, step in zip(minima, _factor_steps(length)):
+        permuted *= step
+        np.minimum.reduceat(permuted, starts, out=slot)
+    signatures = np.full((len(sets), length), 2**32 - 1, np.uint32)
+    signatures[filled] = minima.T
+    return signatures
+
+
+@cache
+def _factor_steps(length: int) -> tuple[np.ndarray, ...]:
+    """What turns each hash function's odd factor into the next, so that one array serves all."""
+    factors = pairwise([1, *odd_constants(length).tolist()])
+    return tuple(np.array(new * pow(old, -1, 2**32) % 2**32, np.uint32) for old, new in factors)
 
 
 def superminhash(sets: Ragged, length: int) -> np.ndarray:

@@ -5,6 +5,7 @@ that is not yet in its component. No pair ever becomes a row: each text travels
 and a cell returns only the links of a spanning forest.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,8 @@ CROWDED_BLOCKS = 32
 _MEMBER_WEIGHT = 2_000
 _BYTES_AT_ONCE = 60_000
 _MEETINGS_AT_ONCE = 200_000
+# A shingle is frequent if so many probes hold it, and at least one in so many rows.
+_FREQUENT_PROBES, _FREQUENT_ONE_IN = 4, 16
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,23 @@ def confirmed_links(circles: Circles, texts: DataFrame, likeness: Likeness) -> D
     )
 
 
+def equal_shingles(sets: Ragged, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts each cell's equal shingles side by side, and a mark on every first one.
+
+    The sets are sorted and come cell by cell. With the cell's rank in the leading bits, sorting
+    only has to merge each cell's sets. A full sort follows if the bits that gave way matter.
+    """
+    ranks = np.cumsum(run_starts(cells), dtype=np.uint64)
+    bits = np.uint64(int(ranks[-1]).bit_length())
+    rough = (sets.values >> bits) | np.repeat(ranks << (np.uint64(64) - bits), sets.sizes)
+    order = np.argsort(rough, kind="stable")
+    first = run_starts(rough[order])
+    if (run_starts(sets.values[order]) & ~first).any():
+        order = np.lexsort((sets.values, rough))
+        first |= run_starts(sets.values[order])
+    return order, first
+
+
 def _is_crowded() -> Column:
     return F.col("probe_blocks") > CROWDED_BLOCKS
 
@@ -146,31 +166,45 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike_rows(
     rows: pa.RecordBatch, likeness: Likeness
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of alike rows. A probe meets a row once in the holders of each common shingle."""
+    """Positions of alike rows. A probe meets a row once in the holders of each common shingle.
+
+    Frequent shingles would cause most of the meetings, so they are counted as bits, 64 at a time.
+    """
     sets = likeness.sets(rows["text"])
     sizes, owners = sets.sizes, sets.owners
-    keys = sets.values + rows["cell"].to_numpy().view(np.uint64)[owners]
-    order = np.argsort(keys)
-    first = run_starts(keys[order])
-    holders = Ragged(owners[order], np.append(np.flatnonzero(first), len(keys)))
-    shingle = np.empty(len(keys), np.int64)
-    shingle[order] = np.cumsum(first) - 1
-
-    components, starts = rows["component"].to_numpy()[holders.values], holders.offsets[:-1]
-    shared = np.minimum.reduceat(components, starts) < np.maximum.reduceat(components, starts)
+    order, first = equal_shingles(sets, rows["cell"].to_numpy())
+    holders = Ragged(owners[order], np.append(np.flatnonzero(first), len(order)))
+    shingle = np.empty(len(order), np.int64)
+    shingle[order] = numbers = np.cumsum(first) - 1
+
+    shared = np.zeros(len(holders), bool)
+    another_component = run_starts(rows["component"].to_numpy()[holders.values]) & ~first
+    shared[numbers[np.flatnonzero(another_component)]] = True
     usable = Ragged(shingle, sets.offsets).where(shared[shingle])
     hopeful = 100 * usable.sizes >= likeness.percent * np.maximum(sizes, 1)
     holders = holders.where(hopeful[holders.values])
     probes = np.flatnonzero(hopeful & rows["probe"].to_numpy(zero_copy_only=False))
     asked = usable.take(probes)
-    answers = holders.sizes[asked.values]
+    frequent = np.bincount(asked.values, minlength=len(holders)) >= _FREQUENT_PROBES
+    frequent &= _FREQUENT_ONE_IN * holders.sizes >= len(sets)
+    bits = _bit_sets(holders.take(np.flatnonzero(frequent)), len(sets))
+    answers = (holders.sizes * ~frequent)[asked.values]
     meetings = np.add.reduceat(answers, asked.offsets[:-1])
 
-    for part in bounded_slices(meetings + len(sets), _MEETINGS_AT_ONCE):
+    for part in bounded_slices(meetings + len(sets) + bits.size, _MEETINGS_AT_ONCE):
         span = slice(asked.offsets[part.start], asked.offsets[part.stop])
         met = holders.values[ranges(holders.offsets[asked.values[span]], answers[span])]
         met += np.repeat(np.arange(part.stop - part.start) * len(sets), meetings[part])
-        pairs = np.flatnonzero(counts := np.bincount(met))
+        counts = np.bitwise_count(bits[probes[part], None] & bits).sum(2, dtype=np.int64).ravel()
+        counts += np.bincount(met, minlength=len(counts))
+        pairs = np.flatnonzero(counts)
         one, other, common = probes[part][pairs // len(sets)], pairs % len(sets), counts[pairs]
         alike = 100 * common >= likeness.percent * (sizes[one] + sizes[other] - common)
         yield one[alike], other[alike]
+
+
+def _bit_sets(holders: Ragged, row_count: int) -> np.ndarray:
+    """For each row, 64-bit words with one bit for each shingle, set if the row holds it."""
+    holds = np.zeros((row_count, 64 * math.ceil(len(holders) / 64)), bool)
+    holds[holders.values, holders.owners] = True
+    return np.packbits(holds, axis=1).view(np.uint64)

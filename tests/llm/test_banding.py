@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstrata.llm.arrays import Ragged
 from logstrata.llm.banding import bucket_members, choose_shares, join_in_lanes
 from logstrata.llm.runtime import ship_library, store
 from logstrata.session import overridden
@@ -43,6 +44,13 @@ def test_every_member_of_a_shared_bucket_is_listed_once(members):
     )
 
 
+def test_bands_given_as_bytes_fill_the_same_buckets(spark, members):
+    keys = Ragged.of_sizes(np.ravel(list(BANDS.values())), np.full(TEXTS, 3))
+    rows = [(id_, 10, bands) for id_, bands in zip(BANDS, keys.to_bytes().to_pylist())]
+    packed = bucket_members(store(summary_frame(spark, rows, "id long, size long, bands binary")))
+    assert tuples(packed) == tuples(members)
+
+
 def test_no_task_gets_much_of_a_hot_bucket(members):
     centres = members.groupBy("bucket", "lanes").agg(F.min("id").alias("circle"))
     written = members.select("bucket", "_metadata.file_name")

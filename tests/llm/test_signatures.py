@@ -39,6 +39,16 @@ def test_stopping_early_changes_no_signature():
     assert superminhash(sets, 40).tolist() == [whole_shuffles(row, 40) for row in sets]
 
 
+def test_hashing_in_place_gives_each_function_its_own_minimum():
+    sizes = np.array([0, 1, 2, 30, 0, 400, 0])
+    sets = Ragged.of_sizes(mix(np.arange(sizes.sum())), sizes)
+    for row, signature in zip(sets, minhash(sets, 40).tolist(), strict=True):
+        assert signature == [
+            min(((value >> 32) * factor % 2**32 for value in row.tolist()), default=2**32 - 1)
+            for factor in odd_constants(40).tolist()
+        ]
+
+
 def test_both_signatures_are_unbiased_and_correlated_ranks_vary_less():
     unions = mix(np.arange(2000 * 50)).reshape(2000, 50)
     one, other = (
